@@ -7,13 +7,17 @@ Three readers are offered, one per historical version of the reports: a strict l
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from lotlens.functions.parsing import parse_double, parse_int
 from lotlens.functions.text import ascii_words, content_words
 from lotlens.operators import lines as L
 from lotlens.operators import market, models
+from lotlens.operators.csv_records import typed_records
 from lotlens.plans import oracle_sql as sql
-from lotlens.schema import MARKET_COLUMNS, MARKET_HEADER, MODEL_HEADER
+from lotlens.schema import MARKET_COLUMNS, MARKET_HEADER, MODEL_COLUMNS, MODEL_HEADER
 from lotlens.sources.lines import read_extract_lines, read_lines as drop_headers
 from lotlens.sources.versions import write_version
 
@@ -144,3 +148,33 @@ def run_line_quarantine(spark: SparkSession, tables: str, records_out: str, reje
     write_version(records, records_out)
     write_version(reasons.where(F.col("reason").isNotNull()), rejects_out)
     return reasons.groupBy("reason").count()
+
+
+# --- the extracts read as CSV with a fixed positional schema ----------------------------------
+
+MARKET_TYPES = {"daysonmarket": parse_int, "price": parse_double, "year": parse_int}
+MODEL_TYPES = {"price": parse_double, "year": parse_int}
+
+
+def read_typed_csv(spark: SparkSession, tables: str) -> DataFrame:
+    """The market extract parsed as CSV: (file_id, city, daysonmarket, description, price, year)."""
+    return typed_records(market_lines(spark, tables), list(MARKET_COLUMNS), MARKET_TYPES)
+
+
+def model_report_typed_csv(spark: SparkSession, tables: str) -> DataFrame:
+    """Model report over the model extract parsed as CSV; records equal to the header are
+    dropped, a null make or model forms its own group, and a record with a null price or year
+    still counts."""
+    recs = typed_records(model_lines(spark, tables), list(MODEL_COLUMNS), MODEL_TYPES,
+                         skip_records=(MODEL_HEADER,))
+    return models.model_report(recs.drop("file_id"))
+
+
+def market_report_typed_csv(spark: SparkSession, tables: str) -> DataFrame:
+    """Market report over the market extract parsed as CSV: records without days, year or a
+    price (or with a NaN price) are dropped; words split on the space character only."""
+    recs = typed_records(market_lines(spark, tables), list(MARKET_COLUMNS), MARKET_TYPES)
+    usable = (F.col("daysonmarket").isNotNull() & F.col("year").isNotNull() & F.col("price").isNotNull()
+              & ~F.isnan("price"))
+    return market.market_report(recs.where(usable).drop("file_id"),
+                                tokenizer=functools.partial(content_words, split="space"))
