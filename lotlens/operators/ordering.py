@@ -1,93 +1,124 @@
 """Global order statistics without a single-partition window.
 
-A window ordered over a whole table sends every row to one task. These operators cut the
-order into ranges instead: rows are range-partitioned (Spark samples the keys to balance the
-ranges), each range is ranked locally, and a table with one row per range -- bounded by the
-number of ranges, so safe to broadcast -- supplies the offsets that turn local ranks into
-global ones.
+A window ordered over a whole table sends every row to one task. These operators cut the order
+into buckets instead. A bucket is a pure function of the row -- the top bits of a content hash,
+or an order-preserving, log-scaled bucket of a number -- so every branch of a plan computes the
+same buckets, whatever the partitioning, retries or exchange reuse. Per-bucket totals form a
+table bounded by the number of buckets (safe to broadcast); their running sum turns ranks
+inside a bucket into global ranks.
+
+Repeated values are first collapsed into (value, count) pairs by partial aggregation, so a value
+held by a third of all rows costs one row per task, never one overloaded task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, functions as F
+import math
 
-_LOW_BITS = (1 << 33) - 1  # monotonically_increasing_id packs the row number into the low 33 bits
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
+# Rows of one content value are expanded into positions in chunks of at most this many.
+EXPAND_CHUNK = 1 << 16
 
-def default_ranges(df: DataFrame) -> int:
-    """Number of ranges to cut an order into: the session's shuffle partition count."""
-    return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
+def bucket_bits(df: DataFrame) -> int:
+    """Enough hash buckets for several per shuffle partition, at least 64."""
+    parts = max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return max(6, math.ceil(math.log2(parts * 8)))
 
-def _offsets(sizes: DataFrame, size_col: str) -> DataFrame:
-    """Exclusive running total of ``size_col`` over ``_part``; one row per range (bounded)."""
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    return sizes.select("_part", F.coalesce(F.sum(size_col).over(before), F.lit(0)).alias("_off"))
 
+def _bucket_offsets(sizes: DataFrame, size_col: str) -> DataFrame:
+    """Exclusive running total of ``size_col`` over ``_b`` and the grand total ``_total``; one
+    row per bucket (bounded by the number of buckets)."""
+    before = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    everything = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return sizes.select("_b", F.coalesce(F.sum(size_col).over(before), F.lit(0)).alias("_off"),
+                        F.sum(size_col).over(everything).alias("_total"))
 
-def dense_positions(df: DataFrame, order_cols: list, ranges: int | None = None,
-                    name: str = "position") -> DataFrame:
-    """Add ``name`` = 1..n, the row's place in ascending order of ``order_cols``.
 
-    Rows whose order keys are all equal get consecutive positions in an arbitrary order; a long
-    run of equal keys is still split over several ranges, so a hot key cannot overload a task.
+def hash_positions(df: DataFrame, h1: Column, h2: Column, name: str = "position",
+                   total_name: str | None = None, bits: int | None = None,
+                   chunk: int = EXPAND_CHUNK) -> DataFrame:
+    """Every row of ``df`` once, plus ``name`` = 1..n in the order (h1 bucket, h1, h2, content).
+
+    ``h1``/``h2`` are hashes of the row content, so the order depends only on the rows:
+    identical rows take consecutive positions and, being interchangeable, it does not matter
+    which copy takes which. ``total_name`` also adds n as a column.
+    """
+    bits = bits or bucket_bits(df)
+    cols = df.columns
+    counted = (df.select(h1.alias("_h1"), h2.alias("_h2"), *cols)
+               .groupBy("_h1", "_h2", *cols).agg(F.count(F.lit(1)).alias("_k"))
+               .withColumn("_b", F.shiftrightunsigned("_h1", 64 - bits)))
+    offsets = _bucket_offsets(counted.groupBy("_b").agg(F.sum("_k").alias("_size")), "_size")
+    running = Window.partitionBy("_b").orderBy("_h1", "_h2", *cols).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    ranked = (counted.repartition("_b")
+              .withColumn("_run", F.sum("_k").over(running))
+              .join(F.broadcast(offsets), "_b")
+              .withColumn("_start", F.col("_off") + F.col("_run") - F.col("_k") + F.lit(1)))
+    single = ranked.where(F.col("_k") == 1).select(*cols, F.col("_start").alias(name), "_total")
+    # A value repeated k > 1 times becomes chunks of at most ``chunk`` positions; the chunks are
+    # spread over tasks before they are expanded, so a hot value does not load one task.
+    many = ranked.where(F.col("_k") > 1)
+    n_chunks = F.floor((F.col("_k") - 1) / F.lit(chunk))
+    chunks = (many.withColumn("_c", F.explode(F.sequence(F.lit(0).cast("bigint"), n_chunks)))
+              .repartition("_h1", "_h2", "_c"))
+    first = F.col("_start") + F.col("_c") * F.lit(chunk)
+    last = F.least(first + F.lit(chunk - 1), F.col("_start") + F.col("_k") - F.lit(1))
+    expanded = chunks.select(*cols, F.explode(F.sequence(first, last)).alias(name), "_total")
+    out = single.unionByName(expanded)
+    return out.withColumnRenamed("_total", total_name) if total_name else out.drop("_total")
+
+
+def value_bucket(value: Column, mantissa_bits: int = 6) -> Column:
+    """An order-preserving bucket of a double: (sign, binary exponent, leading mantissa bits).
+
+    Non-decreasing in the value, about 2^mantissa_bits buckets per doubling; zero has its own
+    bucket. Used to cut a sorted histogram into ranges without sampling.
     """
-    ranges = ranges or default_ranges(df)
-    keys = [F.col(c) if isinstance(c, str) else c for c in order_cols]
-    tagged = (df.withColumn("_tie", F.monotonically_increasing_id())
-              .repartitionByRange(ranges, *keys, F.col("_tie"))
-              .sortWithinPartitions(*keys, F.col("_tie"))
-              .withColumn("_rid", F.monotonically_increasing_id())
-              .withColumn("_part", F.shiftright(F.col("_rid"), 33))
-              .withColumn("_idx", F.col("_rid").bitwiseAND(F.lit(_LOW_BITS))))
-    sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
-    offsets = _offsets(sizes, "_size")
-    return (tagged.join(F.broadcast(offsets), "_part")
-            .withColumn(name, F.col("_off") + F.col("_idx") + F.lit(1))
-            .drop("_tie", "_rid", "_part", "_idx", "_off"))
-
-
-def weighted_prefix(df: DataFrame, order_col: str, weight_col: str, ranges: int | None = None,
-                    name: str = "before") -> DataFrame:
-    """Add ``name`` = total weight of the rows that come strictly before, in ascending
-    ``order_col``. Order keys must be distinct (for example a value histogram)."""
-    ranges = ranges or default_ranges(df)
-    parts = df.repartitionByRange(ranges, F.col(order_col)).withColumn("_part", F.spark_partition_id())
-    running = Window.partitionBy("_part").orderBy(order_col).rowsBetween(Window.unboundedPreceding,
-                                                                          Window.currentRow)
-    local = parts.withColumn("_run", F.sum(weight_col).over(running))
-    sizes = parts.groupBy("_part").agg(F.sum(weight_col).alias("_size"))
-    offsets = _offsets(sizes, "_size")
-    return (local.join(F.broadcast(offsets), "_part")
-            .withColumn(name, F.col("_off") + F.col("_run") - F.col(weight_col))
-            .drop("_part", "_run", "_off"))
-
-
-def exact_quantiles(df: DataFrame, column: str, probs: list[float],
-                    ranges: int | None = None) -> DataFrame:
+    mag = F.abs(value)
+    exp = F.floor(F.log2(mag))
+    frac = F.floor((mag / F.pow(F.lit(2.0), exp) - F.lit(1.0)) * F.lit(float(1 << mantissa_bits)))
+    key = (exp + F.lit(1100)) * F.lit(1 << mantissa_bits) + frac + F.lit(1)
+    return (F.when(value == 0, F.lit(0))
+            .when(value > 0, key)
+            .otherwise(-key)).cast("bigint")
+
+
+def exact_quantiles(df: DataFrame, column: str, probs: list[float], mantissa_bits: int = 6) -> DataFrame:
     """Exact quantiles with linear interpolation: one row, columns ``q0, q1, ...``.
 
     With the n non-null values sorted as x0..x(n-1), the quantile at p is
     ``x(i) + (x(i+1) - x(i)) * f`` where i and f are the whole and fractional parts of (n-1)*p.
-    Values are first reduced to a histogram (value, count) with partial aggregation, so heavily
-    repeated values cost nothing; ranks are then found by a distributed prefix sum.
+    Values become a histogram (value, count); per-bucket counts locate the buckets holding the
+    wanted ranks, and only those few buckets are ranked value by value.
     """
     spark = df.sparkSession
-    hist = (df.where(F.col(column).isNotNull()).groupBy(column)
-            .agg(F.count(F.lit(1)).alias("_w")))
-    ranked = weighted_prefix(hist, column, "_w", ranges, name="_before")
-    total = hist.agg(F.sum("_w").alias("_n"))
+    v = F.col(column)
+    hist = (df.where(v.isNotNull() & ~F.isnan(v)).groupBy(column).agg(F.count(F.lit(1)).alias("_w"))
+            .withColumn("_b", value_bucket(F.col(column), mantissa_bits)))
+    offsets = _bucket_offsets(hist.groupBy("_b").agg(F.sum("_w").alias("_size")), "_size")
+    sizes = hist.groupBy("_b").agg(F.sum("_w").alias("_size")).join(offsets, "_b")
     wanted = spark.createDataFrame([(i, float(p)) for i, p in enumerate(probs)], "_qi int, _p double")
+    total = offsets.agg(F.max("_total").alias("_n"))
     targets = (wanted.crossJoin(total)
                .withColumn("_pos", (F.col("_n") - 1) * F.col("_p"))
                .withColumn("_lo", F.floor("_pos"))
                .withColumn("_hi", F.least(F.col("_lo") + 1, F.col("_n") - 1))
                .withColumn("_f", F.col("_pos") - F.col("_lo")))
-    holds = lambda r: (F.col("_before") <= F.col(r)) & (F.col(r) < F.col("_before") + F.col("_w"))
-    hits = ranked.join(F.broadcast(targets), holds("_lo") | holds("_hi"))
-    per_q = (hits.groupBy("_qi", "_f")
-             .agg(F.max(F.when(holds("_lo"), F.col(column))).alias("_xlo"),
-                  F.max(F.when(holds("_hi"), F.col(column))).alias("_xhi"))
-             .withColumn("_q", F.col("_xlo") + (F.col("_xhi") - F.col("_xlo")) * F.col("_f")))
+    ranks = targets.select("_qi", F.explode(F.array("_lo", "_hi")).alias("_r"))
+    in_bucket = (F.col("_off") <= F.col("_r")) & (F.col("_r") < F.col("_off") + F.col("_size"))
+    where = ranks.join(F.broadcast(sizes), in_bucket).select("_qi", "_r", "_b", "_off")
+    running = Window.partitionBy("_b").orderBy(column).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    needed = hist.join(F.broadcast(where.select("_b").distinct()), "_b")
+    ranked = needed.withColumn("_before", F.sum("_w").over(running) - F.col("_w"))
+    hits = (ranked.join(F.broadcast(where), "_b")
+            .where((F.col("_off") + F.col("_before") <= F.col("_r"))
+                   & (F.col("_r") < F.col("_off") + F.col("_before") + F.col("_w")))
+            .select("_qi", "_r", F.col(column).alias("_x")))
+    picked = targets.join(hits.withColumnRenamed("_r", "_lo").withColumnRenamed("_x", "_xlo"), ["_qi", "_lo"]) \
+        .join(hits.withColumnRenamed("_r", "_hi").withColumnRenamed("_x", "_xhi"), ["_qi", "_hi"])
+    per_q = picked.withColumn("_q", F.col("_xlo") + (F.col("_xhi") - F.col("_xlo")) * F.col("_f"))
     return per_q.agg(*[F.max(F.when(F.col("_qi") == i, F.col("_q"))).alias(f"q{i}")
                        for i in range(len(probs))])
