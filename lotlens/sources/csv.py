@@ -29,6 +29,9 @@ CSV_READ_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "mode": "FAILFAST",
+    # The writer puts null as an empty field and '' as "". With the default null token "" the
+    # reader would turn both into null; a token that never occurs keeps '' as ''.
+    "nullValue": "\u0000",
 }
 
 
