@@ -56,3 +56,26 @@ WORK_SCHEMA = T.StructType([
 
 MARKET_SCHEMA = T.StructType([WORK_SCHEMA[c] for c in MARKET_COLUMNS])
 MODEL_SCHEMA = T.StructType([WORK_SCHEMA[c] for c in MODEL_COLUMNS])
+
+# Full schema of a listing delivery (raw scrape record), used when deliveries are streamed.
+LISTING_SCHEMA = T.StructType([
+    T.StructField("listing_id", T.LongType()),
+    T.StructField("vin", T.StringType()),
+    T.StructField("sp_id", T.LongType()),
+    T.StructField("dealer_zip", T.StringType()),
+    T.StructField("city", T.StringType()),
+    T.StructField("make_name", T.StringType()),
+    T.StructField("model_name", T.StringType()),
+    T.StructField("trim_name", T.StringType()),
+    T.StructField("body_type", T.StringType()),
+    T.StructField("fuel_type", T.StringType()),
+    T.StructField("is_new", T.BooleanType()),
+    T.StructField("year", T.IntegerType()),
+    T.StructField("mileage", T.DoubleType()),
+    T.StructField("price", T.DoubleType()),
+    T.StructField("daysonmarket", T.IntegerType()),
+    T.StructField("listed_date", T.TimestampType()),
+    T.StructField("received_at", T.TimestampType()),
+    T.StructField("major_options", T.ArrayType(T.StringType())),
+    T.StructField("description", T.StringType()),
+])
