@@ -140,3 +140,20 @@ def run_cleaning(spark: SparkSession, listings_path: str, output_path: str,
     cleaned = cleaning.clean_listings(raw)
     write_version(cleaned, output_path, "csv", CSV_WRITE_OPTIONS)
     return quality.quality_profile(raw, cleaned, quality.iqr_fences(cleaned))
+
+
+def _profile_sql() -> str:
+    cols = ("make_name", "model_name", "price", "year", "city", "daysonmarket", "description")
+    nulls = [(f"null_{c}", f"count_if({c} IS NULL" + (" OR isnan(price))" if c == "price" else ")")) for c in cols]
+    metrics = [("rows", "count(*)")] + nulls + [
+        ("incomplete", "count_if(step = 1)"), ("rejected_incomplete", "count_if(step = 1)"),
+        ("rejected_blank_name", "count_if(step = 2)"), ("rejected_price", "count_if(step = 3)"),
+        ("rejected_year", "count_if(step = 4)"), ("kept", "count_if(step = 5)")]
+    parts = [f"SELECT '{m}' AS metric, CAST({e} AS BIGINT) AS n, {e} / count(*) AS share FROM s"
+             for m, e in metrics]
+    outliers = ("SELECT 'price_outliers', CAST(o.n_outliers AS BIGINT), o.n_outliers / o.n_rows "
+                f"FROM ({OUTLIER_SUMMARY_SQL}) o")
+    return f"WITH s AS (SELECT {_STEP} AS step, * FROM listings)\n" + "\nUNION ALL ".join(parts + [outliers])
+
+
+LISTING_QUALITY_PROFILE_SQL = _profile_sql()

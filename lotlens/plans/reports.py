@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import functools
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from lotlens.functions.formatting import market_report_line, model_report_line
 from lotlens.functions.text import ascii_words, content_words
@@ -18,7 +18,8 @@ from lotlens.plans import oracle_sql as sql
 from lotlens.plans.cleaning import cleaned_listings
 from lotlens.schema import MARKET_KEYS
 from lotlens.sources.tables import read_listings
-from lotlens.sources.versions import write_version
+from lotlens.session import fresh_folder
+from lotlens.sources.versions import read_latest, write_version
 
 space_words = functools.partial(content_words, split="space")
 
@@ -65,6 +66,8 @@ PRICE_BAND_SQL = ("SELECT listing_id, price, CASE WHEN price IS NULL OR isnan(pr
 ASCII_WORDS_SQL = f"SELECT listing_id, {sql.ASCII_WORDS} AS words FROM listings WHERE description IS NOT NULL"
 CONTENT_WORDS_SQL = (f"SELECT listing_id, {sql.CONTENT_WORDS_WS} AS words FROM listings "
                      f"WHERE description IS NOT NULL")
+SORT_REPORT_SQL = f"SELECT * FROM ({MODEL_REPORT_SQL}) r ORDER BY make_name, model_name"
+PREVIEW_SQL = f"SELECT * FROM ({MODEL_REPORT_SQL}) r ORDER BY make_name, model_name LIMIT 10"
 MAKE_CATALOG_SQL = f"""
 SELECT make_name, list({{'model_name': model_name, 'num_cars': num_cars, 'min_price': min_price,
   'max_price': max_price, 'avg_price': avg_price, 'years': years}} ORDER BY model_name) AS models
@@ -103,8 +106,10 @@ def preview(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def model_report_text(spark: SparkSession, tables: str) -> DataFrame:
-    """The model report as one formatted line per make and model."""
-    return models.model_report(cleaned_listings(spark, tables)).select(model_report_line())
+    """The model report written as one formatted text line per make and model, read back."""
+    out = fresh_folder(spark, "model-report-text")
+    run_model_report(spark, f"{tables.rstrip('/')}/listings.parquet", out, as_text=True)
+    return read_latest(spark, out, "text").select(F.col("value").alias("line"))
 
 
 # --- market report ----------------------------------------------------------------------------
@@ -134,8 +139,10 @@ def market_report_space_split(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def market_report_text(spark: SparkSession, tables: str) -> DataFrame:
-    """The market report as one tab-separated line per city, year and price band."""
-    return market.market_report(cleaned_listings(spark, tables)).select(market_report_line())
+    """The market report written as one tab-separated text line per group, read back."""
+    out = fresh_folder(spark, "market-report-text")
+    run_market_report(spark, f"{tables.rstrip('/')}/listings.parquet", out, as_text=True)
+    return read_latest(spark, out, "text").select(F.col("value").alias("line"))
 
 
 def band_stats(spark: SparkSession, tables: str) -> DataFrame:

@@ -7,10 +7,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lotlens.plans import oracle_sql as sql
+from lotlens.plans.batches import APPEND_BATCH_MODEL_REPORT_SQL, CLEAN_LISTING_BATCHES_SQL
+from lotlens.plans.cleaning import CLEANING_FUNNEL_SQL
 from lotlens.schema import WORK_COLUMNS
 from lotlens.session import fresh_folder
 from lotlens.streaming import listings as S
 
+STREAM_CLEAN_LISTINGS_SQL = CLEAN_LISTING_BATCHES_SQL
+STREAM_CLEANING_FUNNEL_SQL = CLEANING_FUNNEL_SQL.replace(
+    "FROM listings", "FROM (SELECT * FROM listings UNION ALL SELECT * FROM listing_updates) u")
+STREAM_MODEL_REPORT_SQL = APPEND_BATCH_MODEL_REPORT_SQL
+STREAM_MARKET_REPORT_SQL = sql.market_report_from(CLEAN_LISTING_BATCHES_SQL)
+
 
 def deliveries(tables: str) -> str:
     """Glob matching the two listing deliveries of folder ``tables``."""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from lotlens.operators import cleaning, market, models, sampling
+from lotlens.plans import oracle_sql as sql
 from lotlens.plans.cleaning import cleaned_listings
 from lotlens.schema import DEFAULT_SEED, MARKET_COLUMNS, MARKET_SCHEMA, MODEL_COLUMNS, SUBSET_PERCENTS, WORK_COLUMNS
 from lotlens.session import fresh_folder
@@ -13,6 +14,10 @@ from lotlens.sources.tables import table_path
 from lotlens.sources.versions import read_latest, write_version
 
 ALL_PERCENTS = (*SUBSET_PERCENTS, 100)
+BENCHMARK_SUBSETS_SQL = f"""
+SELECT CAST(pct AS INTEGER) AS pct, CAST(n * pct // 100 AS BIGINT) AS n_rows
+FROM (SELECT count(*) AS n FROM ({sql.CLEANED}) c) t, (VALUES (10), (30), (50), (70)) p(pct)
+"""
 _SUBSET_SCHEMA = T.StructType([*MARKET_SCHEMA.fields, T.StructField("pct", T.IntegerType())])
 
 
