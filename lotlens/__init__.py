@@ -2,7 +2,7 @@
 
 The package is organised by what a piece of code is:
 
-* ``functions``  -- Column expressions (price bands, tokenizers, exact means, text formats).
+* ``functions``  -- Column expressions (price bands, word rules, exact means, text formats).
 * ``sources``    -- readers and writers (Parquet tables, CSV extracts, text lines, versioned outputs).
 * ``operators``  -- DataFrame -> DataFrame building blocks (cleaning rules, profiles,
                     aggregates, word counts, ordering and sampling, line parsing).

@@ -1,4 +1,4 @@
-"""Description tokenizers and white-space tests.
+"""Description words and white-space tests.
 
 Java and Python disagree on what white space is, so the class is spelled out: it holds the
 29 code points that Python's ``str.split()`` and ``str.strip()`` treat as white space
@@ -8,6 +8,8 @@ separator categories, which include the no-break space).
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, functions as F
 
 from lotlens.schema import STOPWORDS
@@ -30,29 +32,60 @@ def strip_ws(text: Column | str) -> Column:
     return F.regexp_replace(_col(text), rf"^{WS_CLASS}+|{WS_CLASS}+$", "")
 
 
-def content_words(text: Column | str, split: str = "whitespace", min_len: int = 2,
-                  stopwords: tuple[str, ...] = STOPWORDS) -> Column:
-    """Lowercased all-letter words of at least ``min_len`` letters, stopwords removed.
+@dataclass(frozen=True)
+class WordRule:
+    """How description words are cut: a pattern whose matches in the lowercased text are the
+    candidate words, in text order, and words never counted.
 
-    ``split='whitespace'`` splits on runs of white space; ``split='space'`` splits on the
-    space character only, so a token holding a tab or line break fails the letters test.
-    A token with punctuation ('car.') is dropped, not stripped. Text order and repeats stay.
+    Calling a rule gives the array of words of a text. Word counting instead explodes the
+    candidates and drops stopwords with a plain predicate, which stays in generated code.
+    """
+
+    pattern: str
+    stopwords: tuple[str, ...] = ()
+
+    def candidates(self, text: Column | str) -> Column:
+        return F.regexp_extract_all(F.lower(_col(text)), F.lit(self.pattern), 0)
+
+    def keep(self, word: Column) -> Column:
+        return ~word.isin(*self.stopwords) if self.stopwords else F.lit(True)
+
+    def __call__(self, text: Column | str) -> Column:
+        words = self.candidates(text)
+        return F.filter(words, self.keep) if self.stopwords else words
+
+
+def content_rule(split: str = "whitespace", min_len: int = 2,
+                 stopwords: tuple[str, ...] = STOPWORDS) -> WordRule:
+    """All-letter tokens of at least ``min_len`` letters between separators, minus stopwords.
+
+    ``split='whitespace'`` separates on any white space; ``split='space'`` on the space
+    character only, so a token holding a tab or line break is not all letters and drops out.
+    A token with punctuation ('car.') is dropped, not stripped.
     """
-    lowered = F.lower(_col(text))
     if split == "whitespace":
-        tokens = F.split(lowered, WS_CLASS + "+")
+        sep_free = _NON_WS
     elif split == "space":
-        tokens = F.split(lowered, " ")
+        sep_free = "[^ ]"
     else:
         raise ValueError("split must be 'whitespace' or 'space'")
-    letters = r"^\p{L}{%d,}\z" % min_len
-    stop = F.array(*[F.lit(w) for w in stopwords]) if stopwords else None
+    return WordRule(rf"(?<!{sep_free})\p{{L}}{{{min_len},}}+(?!{sep_free})", tuple(stopwords))
+
 
-    def keep(token: Column) -> Column:
-        ok = token.rlike(letters)
-        return ok & ~F.array_contains(stop, token) if stop is not None else ok
+# Lowercased runs of letters, digits and underscore made only of a-z; no stopwords.
+ASCII_RULE = WordRule(r"(?<![\p{L}\p{N}_])[a-z]++(?![\p{L}\p{N}_])")
+CONTENT_RULE = content_rule()
+SPACE_RULE = content_rule("space")
 
-    return F.filter(tokens, keep)
+
+def content_words(text: Column | str, split: str = "whitespace", min_len: int = 2,
+                  stopwords: tuple[str, ...] = STOPWORDS) -> Column:
+    """Lowercased all-letter words of at least ``min_len`` letters, stopwords removed.
+
+    Splits on runs of white space (``split='whitespace'``) or on the space character only
+    (``split='space'``). Text order and repeats stay.
+    """
+    return content_rule(split, min_len, stopwords)(text)
 
 
 def ascii_words(text: Column | str) -> Column:
@@ -60,5 +93,4 @@ def ascii_words(text: Column | str) -> Column:
 
     No stopwords and no length limit: "don't" gives 'don' and 't'; 'café' and '4x4' give nothing.
     """
-    runs = F.regexp_extract_all(F.lower(_col(text)), F.lit(r"[\p{L}\p{N}_]+"), 0)
-    return F.filter(runs, lambda t: t.rlike(r"^[a-z]+\z"))
+    return ASCII_RULE(text)

@@ -17,6 +17,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from lotlens.operators.partitioning import spread
+
 # A line that, read from outside quotes, ends inside an unterminated quoted field.
 _QUOTED = r'"(?:[^"]|"")*+'
 _FIELD = rf'(?:{_QUOTED}"[^,]*+|[^,"][^,]*+|)'
@@ -57,7 +59,7 @@ def csv_records(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
     ``start_no`` is the line number where the record begins; ``terminated`` is false only for a
     record cut off by the end of its file inside quotes.
     """
-    base = lines.select(
+    base = spread(lines).select(
         "file_id", "line_no", "line",
         F.col("line").rlike(ENDS_QUOTED).alias("_a"),
         F.concat(F.lit('"'), F.col("line")).rlike(ENDS_QUOTED).alias("_b"),
@@ -71,6 +73,10 @@ def csv_records(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
     scanned = (scanned
                .withColumn("_sa", F.max(F.when(~F.col("_xa"), F.col("line_no"))).over(upto))
                .withColumn("_sb", F.max(F.when(~F.col("_xb"), F.col("line_no"))).over(upto)))
+    # The line states feed the block summaries, the join back and both record paths; writing
+    # them once to the shared checkpoint folder keeps the scan and the windows from running
+    # again for each consumer, and survives the loss of executors.
+    scanned = scanned.checkpoint(eager=True)
     blocks = scanned.groupBy("file_id", "_blk").agg(
         F.max_by(F.struct("_in_a", "_in_b"), "line_no").alias("_t"),
         F.max("_sa").alias("_msa"), F.max("_sb").alias("_msb"))

@@ -1,19 +1,19 @@
 """Market report: per city, model year and price band, listing counts, mean days on market and
 the most frequent description words.
 
-Statistics and word counts are computed separately on the same keys and joined at the end, so
-groups without any usable word keep their row (with an empty word list) and exploded words
-never inflate the counts.
+Statistics and word counts come from one aggregation over exploded words (see
+:func:`word_and_group_counts`), so the listings are read and tokenized once, groups without any
+usable word keep their row (with an empty word list), and exploded words never inflate counts.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from lotlens.functions.bands import price_band
 from lotlens.functions.numeric import exact_mean_parts, finish_mean, rounded_mean
-from lotlens.functions.text import content_words
-from lotlens.operators.words import Tokenizer, collect_top_words, top_words, word_counts
+from lotlens.functions.text import CONTENT_RULE, WordRule
+from lotlens.operators.partitioning import spread
 from lotlens.schema import MARKET_COLUMNS, MARKET_KEYS, TOP_K
 
 REPORT_COLUMNS = ("city", "year", "price_band", "num_cars", "avg_daysonmarket", "top_words")
@@ -35,12 +35,6 @@ def band_stats(df: DataFrame, edges: str = "middle", by: tuple[str, ...] = ()) -
             .agg(F.count(F.lit(1)).alias("num_cars"), rounded_mean("daysonmarket").alias("avg_daysonmarket")))
 
 
-def band_partials(banded: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
-    """Mergeable statistics per (by..., city, year, band): num_cars and exact day-sum parts."""
-    return banded.groupBy(*by, *MARKET_KEYS).agg(F.count(F.lit(1)).alias("num_cars"),
-                                                *exact_mean_parts("daysonmarket", "days"))
-
-
 def band_model_counts(df: DataFrame, edges: str = "middle") -> DataFrame:
     """Per (city, year, band): distinct (make, model) pairs and the row count."""
     return (with_band(df, edges).groupBy(*MARKET_KEYS)
@@ -77,30 +71,45 @@ def group_descriptions(df: DataFrame, edges: str = "middle") -> DataFrame:
             .agg(F.array_join(F.array_sort(F.collect_list("description")), " ").alias("descriptions")))
 
 
-def _join_words(stats: DataFrame, words: DataFrame, keys: list[str]) -> DataFrame:
-    joined = stats.join(words, [stats[k].eqNullSafe(words[k]) for k in keys], "left")
-    return joined.select(*[stats[k] for k in keys], *[c for c in stats.columns if c not in keys],
-                         F.coalesce(words["top_words"], F.array().cast("array<string>")).alias("top_words"))
+def word_and_group_counts(banded: DataFrame, keys: list[str], words: WordRule = CONTENT_RULE) -> DataFrame:
+    """One aggregation for both halves of the report: per (keys..., word), ``cnt`` occurrences.
 
-
-def market_report(df: DataFrame, edges: str = "middle", tokenizer: Tokenizer = content_words,
+    Each listing adds its words plus one null word standing for the listing itself, so the
+    null-word row of a group holds its listing count and the exact day-sum parts, and groups
+    without any usable word still appear.
+    """
+    texts = spread(banded.select(*keys, "daysonmarket", "description"))
+    found = F.coalesce(words.candidates(F.col("description")), F.array().cast("array<string>"))
+    exploded = (texts.select(*keys, "daysonmarket", F.explode(F.concat(found, F.array(F.lit(None).cast("string"))))
+                             .alias("word"))
+                .where(F.col("word").isNull() | words.keep(F.col("word")))
+                .withColumn("daysonmarket", F.when(F.col("word").isNull(), F.col("daysonmarket"))))
+    return exploded.groupBy(*keys, "word").agg(F.count(F.lit(1)).alias("cnt"),
+                                               *exact_mean_parts("daysonmarket", "days"))
+
+
+def assemble_report(counts: DataFrame, keys: list[str], k: int = TOP_K) -> DataFrame:
+    """Report rows from (keys..., word, cnt, day-sum parts): the null-word row gives num_cars and
+    the mean days; the k most counted words (ties by word) give top_words.
+
+    The rank filter is planned as a group limit, applied before and after the shuffle, and the
+    final aggregation reuses the window's partitioning, so no further shuffle or join is needed.
+    """
+    order = Window.partitionBy(*keys).orderBy(F.col("word").isNotNull(), F.col("cnt").desc(), F.col("word"))
+    ranked = counts.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= k + 1)
+    marker = F.col("word").isNull()
+    parts = [F.max(F.when(marker, F.col(c))).alias(c) for c in ("days_sum", "days_n", "days_bad", "days_fsum")]
+    grouped = ranked.groupBy(*keys).agg(
+        F.max(F.when(marker, F.col("cnt"))).alias("num_cars"), *parts,
+        F.array_sort(F.collect_list(F.when(~marker, F.struct("_rank", "word")))).alias("_top"))
+    return grouped.select(*keys, F.col("num_cars").cast("bigint"), finish_mean("days").alias("avg_daysonmarket"),
+                          F.transform("_top", lambda s: s["word"]).alias("top_words"))
+
+
+def market_report(df: DataFrame, edges: str = "middle", words: WordRule = CONTENT_RULE,
                   k: int = TOP_K, by: tuple[str, ...] = ()) -> DataFrame:
     """Per (by..., city, year, band): num_cars, avg_daysonmarket (2 places) and the k most
     frequent description words (count descending, then word ascending; empty if none)."""
-    banded = with_band(df, edges)
-    keys = [*by, *MARKET_KEYS]
-    stats = banded.groupBy(*keys).agg(F.count(F.lit(1)).alias("num_cars"),
-                                      rounded_mean("daysonmarket").alias("avg_daysonmarket"))
-    words = collect_top_words(top_words(word_counts(banded, keys, tokenizer), keys, k), keys)
-    out = _join_words(stats, words, keys)
-    return out.select(*by, *MARKET_KEYS, F.col("num_cars").cast("bigint"), "avg_daysonmarket", "top_words")
-
-
-def finish_market_report(partials: DataFrame, counts: DataFrame, k: int = TOP_K,
-                         by: tuple[str, ...] = ()) -> DataFrame:
-    """Report rows from merged band partials and merged (keys..., word, n) counts."""
     keys = [*by, *MARKET_KEYS]
-    stats = partials.select(*keys, F.col("num_cars").cast("bigint"),
-                            finish_mean("days").alias("avg_daysonmarket"))
-    words = collect_top_words(top_words(counts, keys, k), keys)
-    return _join_words(stats, words, keys).select(*keys, "num_cars", "avg_daysonmarket", "top_words")
+    report = assemble_report(word_and_group_counts(with_band(df, edges), keys, words), keys, k)
+    return report.select(*by, *MARKET_KEYS, "num_cars", "avg_daysonmarket", "top_words")

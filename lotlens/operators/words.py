@@ -7,20 +7,18 @@ descriptions are ever gathered into one value.
 
 from __future__ import annotations
 
-from typing import Callable
+from pyspark.sql import DataFrame, Window, functions as F
 
-from pyspark.sql import Column, DataFrame, Window, functions as F
-
-from lotlens.functions.text import content_words
+from lotlens.functions.text import CONTENT_RULE, WordRule
+from lotlens.operators.partitioning import spread
 from lotlens.schema import TOP_K
 
-Tokenizer = Callable[[Column], Column]
-
 
-def word_counts(df: DataFrame, keys: list[str], tokenizer: Tokenizer = content_words,
+def word_counts(df: DataFrame, keys: list[str], rule: WordRule = CONTENT_RULE,
                 text: str = "description") -> DataFrame:
     """(keys..., word, n): occurrences of each word per group, repeats inside a text counted."""
-    words = df.select(*keys, F.explode(tokenizer(F.col(text))).alias("word"))
+    texts = spread(df.select(*keys, text))
+    words = texts.select(*keys, F.explode(rule.candidates(F.col(text))).alias("word")).where(rule.keep(F.col("word")))
     return words.groupBy(*keys, "word").agg(F.count(F.lit(1)).alias("n"))
 
 
@@ -35,14 +33,6 @@ def top_words(counts: DataFrame, keys: list[str], k: int = TOP_K) -> DataFrame:
     return ranked.where(F.col("rank") <= k).select(*keys, F.col("rank").cast("int"), "word", "n")
 
 
-def collect_top_words(top: DataFrame, keys: list[str]) -> DataFrame:
-    """(keys..., top_words): the ranked words of each group as an array in rank order."""
-    return top.groupBy(*keys).agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("rank", "word"))), lambda s: s["word"])
-        .alias("top_words"))
-
-
-def corpus_word_counts(df: DataFrame, tokenizer: Tokenizer = content_words,
-                       text: str = "description") -> DataFrame:
+def corpus_word_counts(df: DataFrame, rule: WordRule = CONTENT_RULE, text: str = "description") -> DataFrame:
     """(word, n): occurrences of each word over all texts."""
-    return word_counts(df, [], tokenizer, text)
+    return word_counts(df, [], rule, text)

@@ -7,12 +7,10 @@ Three readers are offered, one per historical version of the reports: a strict l
 
 from __future__ import annotations
 
-import functools
-
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from lotlens.functions.parsing import parse_double, parse_int
-from lotlens.functions.text import ascii_words, content_words
+from lotlens.functions.text import ASCII_RULE, CONTENT_RULE, SPACE_RULE
 from lotlens.operators import lines as L
 from lotlens.operators import market, models
 from lotlens.operators.csv_records import typed_records
@@ -127,7 +125,7 @@ def market_report_from_lines(spark: SparkSession, tables: str) -> DataFrame:
     """Market report over stripped market lines with at least five bare-comma fields; 50000 is
     high and words are plain a-z runs."""
     records = L.valid_market_records(L.split_fields(market_lines(spark, tables)))
-    return market.market_report(records, edges="up", tokenizer=ascii_words)
+    return market.market_report(records, edges="up", words=ASCII_RULE)
 
 
 def market_report_strict_lines(spark: SparkSession, tables: str) -> DataFrame:
@@ -136,7 +134,7 @@ def market_report_strict_lines(spark: SparkSession, tables: str) -> DataFrame:
     lines = drop_headers(market_lines(spark, tables), MARKET_HEADER)
     fields = L.split_fields(lines, MARKET_COLUMNS, arity="exact", strip=False)
     records = L.valid_market_records(fields, digits_only=True)
-    return market.market_report(records, edges="down", tokenizer=content_words)
+    return market.market_report(records, edges="down", words=CONTENT_RULE)
 
 
 def run_line_quarantine(spark: SparkSession, tables: str, records_out: str, rejects_out: str) -> DataFrame:
@@ -176,5 +174,4 @@ def market_report_typed_csv(spark: SparkSession, tables: str) -> DataFrame:
     recs = typed_records(market_lines(spark, tables), list(MARKET_COLUMNS), MARKET_TYPES)
     usable = (F.col("daysonmarket").isNotNull() & F.col("year").isNotNull() & F.col("price").isNotNull()
               & ~F.isnan("price"))
-    return market.market_report(recs.where(usable).drop("file_id"),
-                                tokenizer=functools.partial(content_words, split="space"))
+    return market.market_report(recs.where(usable).drop("file_id"), words=SPACE_RULE)

@@ -7,12 +7,10 @@ an output path.
 
 from __future__ import annotations
 
-import functools
-
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from lotlens.functions.formatting import market_report_line, model_report_line
-from lotlens.functions.text import ascii_words, content_words
+from lotlens.functions.text import ASCII_RULE, SPACE_RULE, ascii_words, content_words
 from lotlens.operators import cleaning, market, models, words
 from lotlens.plans import oracle_sql as sql
 from lotlens.plans.cleaning import cleaned_listings
@@ -21,7 +19,6 @@ from lotlens.sources.tables import read_listings
 from lotlens.session import fresh_folder
 from lotlens.sources.versions import read_latest, write_version
 
-space_words = functools.partial(content_words, split="space")
 
 MODEL_REPORT_SQL = sql.model_report_from(sql.CLEANED)
 MODEL_PRICE_STATS_SQL = (f"SELECT make_name, model_name, num_cars, min_price, max_price, avg_price "
@@ -124,7 +121,7 @@ def market_report(spark: SparkSession, tables: str) -> DataFrame:
 
 def market_report_all_words(spark: SparkSession, tables: str) -> DataFrame:
     """Market report with 50000 counted as high and plain a-z words, no stopword list."""
-    return market.market_report(cleaned_listings(spark, tables), edges="up", tokenizer=ascii_words)
+    return market.market_report(cleaned_listings(spark, tables), edges="up", words=ASCII_RULE)
 
 
 def market_report_strict(spark: SparkSession, tables: str) -> DataFrame:
@@ -135,7 +132,7 @@ def market_report_strict(spark: SparkSession, tables: str) -> DataFrame:
 
 def market_report_space_split(spark: SparkSession, tables: str) -> DataFrame:
     """Market report with descriptions split on the space character only."""
-    return market.market_report(cleaned_listings(spark, tables), tokenizer=space_words)
+    return market.market_report(cleaned_listings(spark, tables), words=SPACE_RULE)
 
 
 def market_report_text(spark: SparkSession, tables: str) -> DataFrame:

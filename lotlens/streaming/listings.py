@@ -18,9 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lotlens.functions.bands import price_band
 from lotlens.functions.numeric import exact_mean_parts
-from lotlens.functions.text import content_words
 from lotlens.operators import market, models
 from lotlens.operators.cleaning import RULES, clean_listings, rejection_step
 from lotlens.schema import LISTING_SCHEMA, MARKET_KEYS, MODEL_KEYS, TOP_K, WORK_COLUMNS
@@ -77,20 +75,11 @@ def start_model_report_stream(spark: SparkSession, source: str, report_out: str,
 
 def start_market_report_stream(spark: SparkSession, source: str, report_out: str, checkpoint: str,
                                available_now: bool = True) -> StreamingQuery:
-    """Keep per (city, year, band) statistics and per (city, year, band, word) counts in the
-    state store: each listing contributes one statistics row (word null) and one row per word."""
+    """Keep per (city, year, band, word) counts in the state store, the null word of a group
+    holding its listing count and day sums (the batch report's own aggregation)."""
     cleaned = clean_listings(listing_stream(spark, source))
-    banded = cleaned.withColumn("price_band", price_band("price")).where(F.col("price_band").isNotNull())
-    stat = F.struct(F.lit(None).cast("string").alias("word"), F.lit(1).alias("car"),
-                    F.col("daysonmarket").alias("days"), F.lit(0).alias("hit"))
-    hits = F.transform(content_words("description"),
-                       lambda w: F.struct(w.alias("word"), F.lit(0).alias("car"),
-                                          F.lit(None).cast("int").alias("days"), F.lit(1).alias("hit")))
-    rows = banded.select(*MARKET_KEYS, F.explode(F.concat(F.array(stat), hits)).alias("e")).select(
-        *MARKET_KEYS, "e.word", "e.car", F.col("e.days").alias("daysonmarket"), "e.hit")
-    agg = rows.groupBy(*MARKET_KEYS, "word").agg(
-        F.sum("car").alias("num_cars"), F.sum("hit").alias("n"), *exact_mean_parts("daysonmarket", "days"))
-    writer = (agg.writeStream.outputMode("complete").foreachBatch(_snapshots(report_out))
+    counts = market.word_and_group_counts(market.with_band(cleaned), list(MARKET_KEYS))
+    writer = (counts.writeStream.outputMode("complete").foreachBatch(_snapshots(report_out))
               .option("checkpointLocation", f"{checkpoint}/market"))
     return _start(writer, available_now)
 
@@ -118,9 +107,7 @@ def read_model_report(spark: SparkSession, report_out: str) -> DataFrame:
 def read_market_report(spark: SparkSession, report_out: str, k: int = TOP_K) -> DataFrame:
     """The market report from the newest snapshot of statistics and word counts."""
     snap = read_latest(spark, report_out).drop("batch_id")
-    stats = snap.where(F.col("word").isNull()).drop("word", "n")
-    counts = snap.where(F.col("word").isNotNull()).select(*MARKET_KEYS, "word", F.col("n").cast("bigint"))
-    return market.finish_market_report(stats, counts, k)
+    return market.assemble_report(snap, list(MARKET_KEYS), k)
 
 
 def run_to_end(query: StreamingQuery) -> None:

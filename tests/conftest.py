@@ -27,6 +27,7 @@ def spark() -> SparkSession:
     session = build_session("local[4]", "lotlens-tests", {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
+        "spark.ui.showConsoleProgress": "false",
     })
     if not session.sparkContext.getCheckpointDir() and not session.conf.get("spark.checkpoint.dir", None):
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="lotlens-ckpt-"))

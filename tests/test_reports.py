@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from lotlens.functions.formatting import market_report_line, model_report_line
-from lotlens.functions.text import ascii_words, content_words
+from lotlens.functions.text import ASCII_RULE
 from lotlens.operators import market, models
 from lotlens.plans import reports
 from lotlens.schema import MARKET_SCHEMA, MODEL_SCHEMA
@@ -47,7 +47,7 @@ def market_rows(spark, **kw):
 def test_market_report_golden(spark):
     assert market_rows(spark) == {"basso": (2, 15.5, ["car", "clean", "red"]), "medio": (2, 35.0, ["fast"]),
                                   "alto": (1, 50.0, ["luxury"])}
-    assert market_rows(spark, edges="up", tokenizer=ascii_words) == {
+    assert market_rows(spark, edges="up", words=ASCII_RULE) == {
         "basso": (2, 15.5, ["car", "clean", "red"]), "medio": (1, 30.0, ["fast"]), "alto": (2, 45.0, ["the", "luxury"])}
     assert market_rows(spark, edges="down") == {"basso": (3, 20.33, ["car", "clean", "fast"]),
                                                 "medio": (1, 40.0, []), "alto": (1, 50.0, ["luxury"])}
@@ -64,7 +64,7 @@ def test_top_words_ties_and_odd_cities(spark):
     # Made-up rows: case-variant and empty cities are separate groups; ties break by word.
     rows = [("", 1, "b a c d", 100.0, 2019), ("rome", 1, "zz yy", 100.0, 2019), ("Rome", 1, "d c b a", 100.0, 2019)]
     out = {r["city"]: r["top_words"] for r in
-           market.market_report(spark.createDataFrame(rows, MARKET_SCHEMA), tokenizer=content_words).collect()}
+           market.market_report(spark.createDataFrame(rows, MARKET_SCHEMA)).collect()}
     assert out == {"": [], "rome": ["yy", "zz"], "Rome": []}
     rows = [("X", 1, "bb aa cc dd bb", 1.0, 2019)]
     out = market.market_report(spark.createDataFrame(rows, MARKET_SCHEMA)).first()["top_words"]
