@@ -55,3 +55,9 @@ def union_batches(frames: list[DataFrame]) -> DataFrame:
 def read_listing_batches(spark: SparkSession, paths: list[str]) -> DataFrame:
     """All rows of several listing deliveries, in delivery order, columns matched by name."""
     return union_batches([spark.read.parquet(p) for p in paths])
+
+
+def register_views(**frames: DataFrame) -> None:
+    """Expose DataFrames to SQL under the given names (session-scoped temporary views)."""
+    for name, frame in frames.items():
+        frame.createOrReplaceTempView(name)

@@ -70,3 +70,19 @@ def test_sample_size_bound_and_repeatability(spark, sf001):
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert rows == again
+
+
+def test_register_views_and_raw_csv_reader(spark, tmp_path):
+    from lotlens.sources import read_listings, register_views
+    # Made-up raw scrape with an extra column, NA tokens, a whole-number year written as 2019.0
+    # and a quoted multi-line description.
+    text = ('listing_id,make_name,model_name,price,year,city,daysonmarket,description\n'
+            '1,Ford,Focus,100.5,2019.0,Rome,5,"two\nlines, ok"\n'
+            '2,N/A,Panda,x,2019,NA,,plain\n')
+    path = tmp_path / "raw.csv"
+    path.write_text(text)
+    df = read_listings(spark, str(path), fmt="csv")
+    register_views(raw=df)
+    rows = spark.sql("SELECT * FROM raw ORDER BY model_name").collect()
+    assert [tuple(r) for r in rows] == [("Ford", "Focus", 100.5, 2019, "Rome", 5, "two\nlines, ok"),
+                                        (None, "Panda", None, 2019, None, None, "plain")]
