@@ -1,7 +1,11 @@
 """Exact, partition-independent means rounded half away from zero.
 
 A sum of doubles depends on the order in which partitions are merged, so the mean is built
-from an exact decimal sum and a count, and rounded with integer arithmetic:
+from an exact sum and a count. Each finite value, rounded to micro-units (6 decimal places),
+enters the sum as two longs: its integer part and its fraction in micro-units. ``v - floor(v)``
+is exact in binary floating point, so below 2^33 the micro-units are exact as well; larger
+values are summed as decimals instead. Long sums stay in generated code and need no decimal
+object per row. The rounded mean then follows with integer arithmetic:
 ``round(s / n, k) = sign(s) * floor((2 * |s| * 10^k + n) / (2 * n)) / 10^k``.
 """
 
@@ -9,64 +13,72 @@ from __future__ import annotations
 
 from pyspark.sql import Column, functions as F
 
-# Each value enters the sum as a decimal with this many places (prices carry cents; days are whole).
-VALUE_DECIMAL = "decimal(24,6)"
+MICRO = 10 ** 6
+# Values below this magnitude split exactly into integer part and micro-units.
+SPLIT_LIMIT = float(2 ** 33)
+BIG_DECIMAL = "decimal(38,6)"
+PART_SUFFIXES = ("int", "micro", "big", "n", "bad", "fsum")
 
 
-def exact_mean_parts(column: str, prefix: str) -> list[Column]:
-    """Aggregate columns from which :func:`finish_mean` builds the mean; mergeable across batches.
+def _finite(c: Column) -> Column:
+    return c.isNotNull() & ~F.isnan(c) & (F.abs(c) < F.lit(float("inf")))
 
-    ``{prefix}_sum`` is the exact decimal sum of the finite values, ``{prefix}_n`` their count,
-    ``{prefix}_bad`` the count of NaN or infinite values and ``{prefix}_fsum`` a plain double
-    sum used only when such values are present (the mean is then NaN or infinite anyway).
-    """
-    c = F.col(column)
-    finite = c.isNotNull() & ~F.isnan(c) & (F.abs(c) < F.lit(float("inf")))
+
+def _part_aggregates(c: Column) -> list[Column]:
+    finite = _finite(c)
+    small = finite & (F.abs(c) < F.lit(SPLIT_LIMIT))
+    whole = F.floor(c)
+    micro = F.round((c - whole) * F.lit(float(MICRO))).cast("long")
+    special = c.isNotNull() & ~finite
     return [
-        F.sum(F.when(finite, c.try_cast(VALUE_DECIMAL))).alias(f"{prefix}_sum"),
-        F.count_if(finite).alias(f"{prefix}_n"),
-        F.count_if(c.isNotNull() & ~finite).alias(f"{prefix}_bad"),
-        F.sum(F.when(c.isNotNull() & ~finite, c)).alias(f"{prefix}_fsum"),
+        F.sum(F.when(small, whole.cast("long"))),
+        F.sum(F.when(small, micro)),
+        F.sum(F.when(finite & ~small, c.try_cast(BIG_DECIMAL))),
+        F.count_if(finite),
+        F.count_if(special),
+        F.sum(F.when(special, c)),
     ]
 
 
-def finish_mean(prefix: str, scale: int = 2) -> Column:
-    """The rounded mean from the columns made by :func:`exact_mean_parts` (after merging)."""
-    s, n = F.col(f"{prefix}_sum"), F.col(f"{prefix}_n")
-    bad, fsum = F.col(f"{prefix}_bad"), F.col(f"{prefix}_fsum")
+def _finish(int_sum: Column, micro_sum: Column, big_sum: Column, n: Column, bad: Column, fsum: Column,
+            scale: int) -> Column:
     factor = 10 ** scale
-    # Integer division of exact decimals: floor((2|s|*10^k + n) / 2n) is |s|/n rounded half up.
-    q = _int_div(F.abs(s) * F.lit(2 * factor) + n, n * F.lit(2))
-    signed = F.when(s < 0, -q).otherwise(q)
+    # The exact sum in micro-units, as an integral decimal.
+    total = (F.coalesce(int_sum, F.lit(0)).cast("decimal(38,0)") * F.lit(MICRO)
+             + F.coalesce(micro_sum, F.lit(0)).cast("decimal(38,0)")
+             + (F.coalesce(big_sum, F.lit(0)).cast(BIG_DECIMAL) * F.lit(MICRO)).cast("decimal(38,0)"))
+    n_micro = n.cast("decimal(38,0)") * F.lit(MICRO)
+    q = F.call_function("div", F.abs(total) * F.lit(2 * factor) + n_micro, n_micro * F.lit(2))
+    signed = F.when(total < 0, -q).otherwise(q)
     exact = signed.cast("double") / F.lit(float(factor))
     return (F.when(F.coalesce(bad, F.lit(0)) > 0, fsum / F.lit(1.0))
             .when(n > 0, exact)
             .otherwise(F.lit(None).cast("double")))
 
 
+def exact_mean_parts(column: str, prefix: str) -> list[Column]:
+    """Aggregate columns from which :func:`finish_mean` builds the mean; all of them are sums
+    or counts, so partials from several batches merge by adding them."""
+    return [agg.alias(f"{prefix}_{s}") for agg, s in zip(_part_aggregates(F.col(column)), PART_SUFFIXES)]
+
+
+def merge_mean_parts(prefix: str) -> list[Column]:
+    """Aggregates that merge partials made by :func:`exact_mean_parts`."""
+    return [F.sum(f"{prefix}_{s}").alias(f"{prefix}_{s}") for s in PART_SUFFIXES]
+
+
+def finish_mean(prefix: str, scale: int = 2) -> Column:
+    """The rounded mean from the columns made by :func:`exact_mean_parts` (after merging)."""
+    cols = [F.col(f"{prefix}_{s}") for s in PART_SUFFIXES]
+    return _finish(*cols, scale=scale)
+
+
 def rounded_mean(column: str, scale: int = 2) -> Column:
     """Aggregate expression: the mean of a numeric column, rounded to ``scale`` places.
 
-    Rounds halves away from zero, ignores nulls, and is null when no value is left. Finite
-    values are summed exactly as decimals, so the result does not depend on partitioning.
-    A NaN or infinite value makes the mean NaN or infinite, as IEEE arithmetic would.
+    Rounds halves away from zero, ignores nulls, and is null when no value is left. Values are
+    taken to 6 decimal places and summed exactly, so the result does not depend on
+    partitioning. A NaN or infinite value makes the mean NaN or infinite, as IEEE arithmetic
+    would.
     """
-    c = F.col(column)
-    finite = c.isNotNull() & ~F.isnan(c) & (F.abs(c) < F.lit(float("inf")))
-    dec = F.when(finite, c.try_cast(VALUE_DECIMAL))
-    s = F.sum(dec)
-    n = F.count(dec)
-    bad = F.count_if(c.isNotNull() & ~finite)
-    factor = 10 ** scale
-    num = F.abs(s) * F.lit(2 * factor) + n
-    q = _int_div(num, n * F.lit(2))
-    signed = F.when(s < 0, -q).otherwise(q)
-    exact = signed.cast("double") / F.lit(float(factor))
-    return (F.when(bad > 0, F.sum(F.when(c.isNotNull() & ~finite, c)) / F.lit(1.0))
-            .when(n > 0, exact)
-            .otherwise(F.lit(None).cast("double")))
-
-
-def _int_div(a: Column, b: Column) -> Column:
-    """SQL ``a div b``: exact integral division (truncating), also for decimal operands."""
-    return F.call_function("div", a, b)
+    return _finish(*_part_aggregates(F.col(column)), scale=scale)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from lotlens.functions.bands import price_band
-from lotlens.functions.numeric import exact_mean_parts, finish_mean, rounded_mean
+from lotlens.functions.numeric import PART_SUFFIXES, exact_mean_parts, finish_mean, rounded_mean
 from lotlens.functions.text import CONTENT_RULE, WordRule
 from lotlens.operators.partitioning import spread
 from lotlens.schema import MARKET_COLUMNS, MARKET_KEYS, TOP_K
@@ -98,7 +98,7 @@ def assemble_report(counts: DataFrame, keys: list[str], k: int = TOP_K) -> DataF
     order = Window.partitionBy(*keys).orderBy(F.col("word").isNotNull(), F.col("cnt").desc(), F.col("word"))
     ranked = counts.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= k + 1)
     marker = F.col("word").isNull()
-    parts = [F.max(F.when(marker, F.col(c))).alias(c) for c in ("days_sum", "days_n", "days_bad", "days_fsum")]
+    parts = [F.max(F.when(marker, F.col(f"days_{s}"))).alias(f"days_{s}") for s in PART_SUFFIXES]
     grouped = ranked.groupBy(*keys).agg(
         F.max(F.when(marker, F.col("cnt"))).alias("num_cars"), *parts,
         F.array_sort(F.collect_list(F.when(~marker, F.struct("_rank", "word")))).alias("_top"))

@@ -9,10 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from lotlens.functions.numeric import exact_mean_parts, finish_mean
+from lotlens.functions.numeric import PART_SUFFIXES, exact_mean_parts, finish_mean, merge_mean_parts
 from lotlens.schema import MODEL_COLUMNS, MODEL_KEYS
 
-PARTIAL_SUMS = ("price_sum", "price_n", "price_bad", "price_fsum")
 REPORT_COLUMNS = ("make_name", "model_name", "num_cars", "min_price", "max_price", "avg_price", "years")
 
 
@@ -22,14 +21,24 @@ def model_input(cleaned: DataFrame) -> DataFrame:
 
 
 def model_partials(df: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
-    """Per (by..., make, model): num_cars (all rows), min/max price, exact price sum parts and
-    the sorted distinct years. Null prices and years are ignored by all but num_cars."""
-    return df.groupBy(*by, *MODEL_KEYS).agg(
+    """Per (by..., make, model): num_cars (all rows), min/max price, exact price-sum parts and
+    the sorted distinct years. Null prices and years are ignored by all but num_cars.
+
+    Rows are first aggregated per model year -- sums and counts only, so the hash aggregation
+    runs in generated code with partial aggregation before the shuffle -- and the few year rows
+    of each model are then combined, which also yields the year list without a set per group.
+    """
+    per_year = df.groupBy(*by, *MODEL_KEYS, "year").agg(
         F.count(F.lit(1)).alias("num_cars"),
         F.min("price").alias("min_price"),
         F.max("price").alias("max_price"),
-        *exact_mean_parts("price", "price"),
-        F.array_sort(F.collect_set("year")).alias("years"))
+        *exact_mean_parts("price", "price"))
+    return per_year.groupBy(*by, *MODEL_KEYS).agg(
+        F.sum("num_cars").alias("num_cars"),
+        F.min("min_price").alias("min_price"),
+        F.max("max_price").alias("max_price"),
+        *merge_mean_parts("price"),
+        F.array_sort(F.collect_list("year")).alias("years"))
 
 
 def merge_model_partials(partials: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
@@ -39,7 +48,7 @@ def merge_model_partials(partials: DataFrame, by: tuple[str, ...] = ()) -> DataF
         F.sum("num_cars").alias("num_cars"),
         F.min("min_price").alias("min_price"),
         F.max("max_price").alias("max_price"),
-        *[F.sum(c).alias(c) for c in PARTIAL_SUMS],
+        *merge_mean_parts("price"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("years")))).alias("years"))
 
 
@@ -62,7 +71,8 @@ def model_price_stats(df: DataFrame) -> DataFrame:
 
 def model_years(df: DataFrame) -> DataFrame:
     """Per make and model: the distinct years, ascending."""
-    return df.groupBy(*MODEL_KEYS).agg(F.array_sort(F.collect_set("year")).cast("array<int>").alias("years"))
+    per_year = df.select(*MODEL_KEYS, "year").distinct()
+    return per_year.groupBy(*MODEL_KEYS).agg(F.array_sort(F.collect_list("year")).cast("array<int>").alias("years"))
 
 
 def make_catalog(report: DataFrame) -> DataFrame:

@@ -101,3 +101,19 @@ def test_no_python_in_function_plans(spark):
     df = one_col(spark, [SAMPLE], "string")
     plan = df.select(content_words("x"), ascii_words("x"), F.length("x"))._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan
+
+
+def test_rounded_mean_matches_decimal_arithmetic(spark):
+    import random
+    from decimal import ROUND_HALF_UP, Decimal
+    rnd = random.Random(11)
+    groups = {}
+    for g in range(40):
+        scale = rnd.choice([1, 100, 1e6, 3e9, 5e10])
+        groups[g] = [round(rnd.uniform(-scale, scale), rnd.choice([0, 1, 2, 3])) for _ in range(rnd.randint(1, 60))]
+    rows = [(g, v) for g, vs in groups.items() for v in vs]
+    got = {r["g"]: r["m"] for r in spark.createDataFrame(rows, "g int, v double").repartition(5)
+           .groupBy("g").agg(rounded_mean("v").alias("m")).collect()}
+    for g, vs in groups.items():
+        exact = sum(Decimal(repr(v)) for v in vs) / Decimal(len(vs))
+        assert got[g] == float(exact.quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)), g
