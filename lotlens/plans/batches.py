@@ -33,8 +33,12 @@ def union_batches(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def clean_listing_batches(spark: SparkSession, tables: str) -> DataFrame:
-    """Both deliveries cleaned into one table; repeats across deliveries stay."""
-    return cleaning.clean_listings(union_batches(spark, tables).select(*WORK_COLUMNS))
+    """Both deliveries cleaned and appended, one after the other, to one cleaned table, read
+    back; repeats across and within the deliveries stay."""
+    table = fresh_folder(spark, "cleaned-table")
+    for name in ("listings", "listing_updates"):
+        run_clean_delivery(spark, table_path(tables, name), table)
+    return spark.read.parquet(table).select(*WORK_COLUMNS)
 
 
 def run_clean_delivery(spark: SparkSession, delivery_path: str, table_out: str) -> None:

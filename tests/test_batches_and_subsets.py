@@ -6,7 +6,7 @@ import math
 
 from pyspark.sql import functions as F
 
-from lotlens.operators import models
+from lotlens.operators import cleaning, models
 from lotlens.plans import batches, subsets
 from lotlens.schema import WORK_SCHEMA
 from lotlens.sources.csv import CSV_READ_OPTIONS, write_csv
@@ -20,7 +20,8 @@ def test_union_law(spark, sf001):
 
 def test_append_equals_full_report(spark, sf001):
     merged = sorted(map(tuple, batches.append_batch_model_report(spark, sf001).collect()))
-    full = sorted(map(tuple, models.model_report(batches.clean_listing_batches(spark, sf001)).collect()))
+    both = cleaning.clean_listings(batches.union_batches(spark, sf001).select(*WORK_SCHEMA.fieldNames()))
+    full = sorted(map(tuple, models.model_report(both).collect()))
     assert merged == full
 
 
