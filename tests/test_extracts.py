@@ -102,3 +102,37 @@ def test_typed_model_report_counts_null_prices(spark):
                          skip_records=(MODEL_HEADER,))
     rep = {(r["make_name"], r["model_name"]): tuple(r)[2:] for r in models.model_report(recs.drop("file_id")).collect()}
     assert rep == {("Ford", "Focus"): (2, 100.0, 100.0, 100.0, [2019]), (None, "Focus"): (1, 5.0, 5.0, 5.0, [2018])}
+
+
+def test_csv_records_random_files_match_python_csv(spark):
+    from hypothesis import HealthCheck, given, settings, strategies as st
+
+    # Made-up CSV text assembled from fragments that stress quoting and line breaks. A CR only
+    # appears before an LF: Python's csv module also breaks records at a lone CR, which the file
+    # model here treats as an ordinary character (see test_lone_cr_is_text).
+    fragment = st.sampled_from(["a", "b c", ",", '"', '""', "\n", "\r\n", " ", "x,y", "é", ""])
+    field = st.lists(fragment, max_size=4).map("".join)
+    quoted = field.map(lambda f: '"' + f.replace('"', '""') + '"')
+    record = st.lists(st.one_of(field, quoted), min_size=1, max_size=6).map(",".join)
+    files = st.lists(st.lists(record, min_size=1, max_size=6).map("\n".join), min_size=1, max_size=3)
+
+    @settings(max_examples=25, deadline=None, suppress_health_check=list(HealthCheck))
+    @given(files, st.sampled_from([1, 2, 5, 1 << 16]))
+    def check(texts, block):
+        rows, by_file = [], {}
+        for fid, text in enumerate(texts):
+            lines = (MARKET_HEADER + "\n" + text).split("\n")
+            by_file[fid] = lines
+            rows += [(fid * 1000 + i, "market", fid, i + 1, line) for i, line in enumerate(lines)]
+        df = spark.createDataFrame(rows, "line_id long, feed string, file_id long, line_no int, line string")
+        got = typed_records(df, list(MARKET_COLUMNS), {}, block_lines=block)
+        assert Counter(tuple(r) for r in got.collect()) == python_csv(by_file)
+
+    check()
+
+
+def test_lone_cr_is_text(spark):
+    # Made-up lines: a CR inside a line is text; a CR ending a line belongs to its line break.
+    texts = [MARKET_HEADER, 'a\rb,1,"x"\ry,2,2019\r']
+    got = typed_records(lines_df(spark, texts), list(MARKET_COLUMNS), {}).collect()
+    assert [tuple(r) for r in got] == [(1, "a\rb", "1", "x\ry", "2", "2019")]
