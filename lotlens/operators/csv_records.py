@@ -31,6 +31,10 @@ _UNQUOTE = r'(?s)^"((?:[^"]|"")*+)(?:"(.*))?\z'
 BLOCK_LINES = 1 << 16
 
 
+def _odd(n: Column) -> Column:
+    return (n % 2) == 1
+
+
 def _prefix(df: DataFrame, part: list[str], order: str, a: str, b: str, out: str) -> DataFrame:
     """Inclusive prefix composition of per-row state functions.
 
@@ -45,9 +49,8 @@ def _prefix(df: DataFrame, part: list[str], order: str, a: str, b: str, out: str
     last_const = F.max(F.when(F.col(a) == F.col(b), F.struct(F.col(order).alias("o"), F.col(a).alias("v"),
                                                               F.col("_flips").alias("f")))).over(upto)
     df = df.withColumn("_last", last_const)
-    odd = lambda n: (n % 2) == 1
-    fixed = F.col("_last.v") != odd(F.col("_flips") - F.col("_last.f"))
-    free = odd(F.col("_flips"))
+    fixed = F.col("_last.v") != _odd(F.col("_flips") - F.col("_last.f"))
+    free = _odd(F.col("_flips"))
     return (df.withColumn(f"{out}_a", F.when(F.col("_last").isNotNull(), fixed).otherwise(free))
             .withColumn(f"{out}_b", F.when(F.col("_last").isNotNull(), fixed).otherwise(~free))
             .drop("_flips", "_last"))

@@ -10,6 +10,7 @@ from __future__ import annotations
 import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 
@@ -38,7 +39,7 @@ def latest_version(spark: SparkSession, out: str) -> str | None:
     try:
         log = spark.read.schema("version string, folder string").json(f"{out.rstrip('/')}/_versions")
         row = log.agg(F.max_by("folder", "version").alias("folder")).first()
-    except Exception:
+    except AnalysisException:
         return None
     return row["folder"] if row else None
 

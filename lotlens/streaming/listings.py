@@ -5,9 +5,10 @@ streaming query with its own checkpoint, so a stopped job resumes where it left
 losing or repeating rows:
 
 * cleaned rows go to a Parquet file sink (exactly once through the sink's commit log);
-* running aggregates live in the state store; after each micro-batch the full aggregate is
-  written as a new version of its output (see ``sources.versions``), so readers always see
-  the state of one committed batch, and a retried batch simply writes a newer version.
+* running aggregates live in the state store; each micro-batch appends only the groups it
+  changed, tagged with its batch id, and readers take the newest value of every group. Work
+  per batch is proportional to the batch, not to the whole state, and a retried batch appends
+  the same values under the same id, which changes nothing for readers.
 
 Late rows (old ``received_at`` or ``listed_date``) count like any other row: nothing is
 windowed by time, so no watermark drops them.
@@ -22,7 +23,6 @@ from lotlens.functions.numeric import exact_mean_parts
 from lotlens.operators import market, models
 from lotlens.operators.cleaning import RULES, clean_listings, rejection_step
 from lotlens.schema import LISTING_SCHEMA, MARKET_KEYS, MODEL_KEYS, TOP_K, WORK_COLUMNS
-from lotlens.sources.versions import read_latest, write_version
 
 
 def listing_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
@@ -35,13 +35,21 @@ def _start(writer, available_now: bool) -> StreamingQuery:
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
-def _snapshots(out: str):
-    """foreachBatch function writing each batch's complete aggregate as a new version of ``out``."""
+def _updates(out: str):
+    """foreachBatch function appending a batch's changed aggregate rows, tagged with its id."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_version(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), out)
+        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(out)
     return write
 
 
+def read_current(spark: SparkSession, out: str, keys: list[str]) -> DataFrame:
+    """The newest value of every group from the rows appended by :func:`_updates`."""
+    updates = spark.read.parquet(out)
+    values = [c for c in updates.columns if c not in keys and c != "batch_id"]
+    latest = updates.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
+    return latest.select(*keys, "_v.*")
+
+
 def start_clean_stream(spark: SparkSession, source: str, table_out: str, checkpoint: str,
                        available_now: bool = True) -> StreamingQuery:
     """Append the cleaned rows of every arriving delivery to the Parquet table ``table_out``."""
@@ -56,7 +64,7 @@ def start_funnel_stream(spark: SparkSession, source: str, funnel_out: str, check
     """Keep running counts of rows leaving at each cleaning step."""
     steps = listing_stream(spark, source).select(rejection_step().alias("step"))
     counts = steps.groupBy("step").agg(F.count(F.lit(1)).alias("n_rows"))
-    writer = (counts.writeStream.outputMode("complete").foreachBatch(_snapshots(funnel_out))
+    writer = (counts.writeStream.outputMode("update").foreachBatch(_updates(funnel_out))
               .option("checkpointLocation", f"{checkpoint}/funnel"))
     return _start(writer, available_now)
 
@@ -68,7 +76,7 @@ def start_model_report_stream(spark: SparkSession, source: str, report_out: str,
     partials = cleaned.groupBy(*MODEL_KEYS, "year").agg(
         F.count(F.lit(1)).alias("num_cars"), F.min("price").alias("min_price"),
         F.max("price").alias("max_price"), *exact_mean_parts("price", "price"))
-    writer = (partials.writeStream.outputMode("complete").foreachBatch(_snapshots(report_out))
+    writer = (partials.writeStream.outputMode("update").foreachBatch(_updates(report_out))
               .option("checkpointLocation", f"{checkpoint}/model"))
     return _start(writer, available_now)
 
@@ -79,7 +87,7 @@ def start_market_report_stream(spark: SparkSession, source: str, report_out: str
     holding its listing count and day sums (the batch report's own aggregation)."""
     cleaned = clean_listings(listing_stream(spark, source))
     counts = market.word_and_group_counts(market.with_band(cleaned), list(MARKET_KEYS))
-    writer = (counts.writeStream.outputMode("complete").foreachBatch(_snapshots(report_out))
+    writer = (counts.writeStream.outputMode("update").foreachBatch(_updates(report_out))
               .option("checkpointLocation", f"{checkpoint}/market"))
     return _start(writer, available_now)
 
@@ -87,8 +95,8 @@ def start_market_report_stream(spark: SparkSession, source: str, report_out: str
 # --- readers of the maintained outputs --------------------------------------------------------
 
 def read_funnel(spark: SparkSession, funnel_out: str) -> DataFrame:
-    """(step, rule, n_rows, share) from the newest funnel snapshot; zero counts included."""
-    counts = read_latest(spark, funnel_out)
+    """(step, rule, n_rows, share) from the newest funnel counts; zero counts included."""
+    counts = read_current(spark, funnel_out, ["step"])
     rules = spark.createDataFrame(list(RULES), "step int, rule string")
     joined = rules.join(counts, "step", "left").select(
         F.col("step").cast("int"), "rule", F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows"))
@@ -98,15 +106,15 @@ def read_funnel(spark: SparkSession, funnel_out: str) -> DataFrame:
 
 
 def read_model_report(spark: SparkSession, report_out: str) -> DataFrame:
-    """The model report from the newest per-year snapshot."""
-    snap = read_latest(spark, report_out).drop("batch_id")
+    """The model report from the newest per-year partials."""
+    snap = read_current(spark, report_out, [*MODEL_KEYS, "year"])
     years = snap.withColumn("years", F.array("year")).drop("year")
     return models.finish_model_report(models.merge_model_partials(years))
 
 
 def read_market_report(spark: SparkSession, report_out: str, k: int = TOP_K) -> DataFrame:
-    """The market report from the newest snapshot of statistics and word counts."""
-    snap = read_latest(spark, report_out).drop("batch_id")
+    """The market report from the newest statistics and word counts."""
+    snap = read_current(spark, report_out, [*MARKET_KEYS, "word"])
     return market.assemble_report(snap, list(MARKET_KEYS), k)
 
 
