@@ -60,6 +60,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Run one job from command-line arguments."""
     args = _parser().parse_args(argv)
     spark = build_session(args.master, f"lotlens-{args.job}")
     from lotlens.operators import cleaning

@@ -45,9 +45,11 @@ class WordRule:
     stopwords: tuple[str, ...] = ()
 
     def candidates(self, text: Column | str) -> Column:
+        """The words of the lowercased text in order, stopwords not yet removed."""
         return F.regexp_extract_all(F.lower(_col(text)), F.lit(self.pattern), 0)
 
     def keep(self, word: Column) -> Column:
+        """True for a word that is counted (not a stopword)."""
         return ~word.isin(*self.stopwords) if self.stopwords else F.lit(True)
 
     def __call__(self, text: Column | str) -> Column:

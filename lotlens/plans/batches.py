@@ -95,5 +95,6 @@ def run_prepare_extracts(cleaned: DataFrame, model_out: str, market_out: str) ->
 
 
 def prepare_extracts(spark: SparkSession, tables: str) -> DataFrame:
+    """(extract, n_rows): both CSV extracts written from the cleaned listings, counted from the files."""
     root = fresh_folder(spark, "extracts")
     return run_prepare_extracts(cleaned_listings(spark, tables), f"{root}/model", f"{root}/market")

@@ -72,42 +72,52 @@ def cleaned_listings(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def drop_incomplete(spark: SparkSession, tables: str) -> DataFrame:
+    """Listings with all seven working columns present (and a price that is not NaN)."""
     return cleaning.drop_incomplete(raw_listings(spark, tables))
 
 
 def drop_blank_names(spark: SparkSession, tables: str) -> DataFrame:
+    """Listings without an empty or white-space-only make or model name; null names stay."""
     return cleaning.drop_blank_names(raw_listings(spark, tables))
 
 
 def keep_positive_price(spark: SparkSession, tables: str) -> DataFrame:
+    """Listings priced above zero; null and NaN prices go."""
     return cleaning.keep_positive_price(raw_listings(spark, tables))
 
 
 def keep_year_range(spark: SparkSession, tables: str) -> DataFrame:
+    """Listings whose model year lies in 1950..2025."""
     return cleaning.keep_year_range(raw_listings(spark, tables))
 
 
 def null_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """(column_name, n_null): missing values per working column of the raw listings."""
     return quality.null_counts(raw_listings(spark, tables))
 
 
 def incomplete_rows(spark: SparkSession, tables: str) -> DataFrame:
+    """(n_total, n_incomplete, share): raw listings missing at least one working column."""
     return quality.incomplete_rows(raw_listings(spark, tables))
 
 
 def cleaning_funnel(spark: SparkSession, tables: str) -> DataFrame:
+    """(step, rule, n_rows, share): rows leaving at each cleaning rule, then the rows kept."""
     return quality.cleaning_funnel(raw_listings(spark, tables))
 
 
 def iqr_fences(spark: SparkSession, tables: str) -> DataFrame:
+    """Exact price quartiles of the cleaned listings and the 1.5 IQR outlier fences."""
     return quality.iqr_fences(cleaned_listings(spark, tables))
 
 
 def approx_iqr_fences(spark: SparkSession, tables: str) -> DataFrame:
+    """Price quartiles from a mergeable sketch, for tables too large for exact ranks."""
     return quality.approx_iqr_fences(cleaned_listings(spark, tables))
 
 
 def outlier_summary(spark: SparkSession, tables: str) -> DataFrame:
+    """(n_rows, n_outliers, share): cleaned listings priced outside the exact fences."""
     cleaned = cleaned_listings(spark, tables)
     return quality.outlier_summary(cleaned, quality.iqr_fences(cleaned))
 
@@ -121,11 +131,13 @@ def approx_outlier_summary(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def price_outliers(spark: SparkSession, tables: str) -> DataFrame:
+    """The cleaned listings priced outside the exact fences, for review (they stay in the table)."""
     cleaned = cleaned_listings(spark, tables)
     return quality.price_outliers(cleaned, quality.iqr_fences(cleaned))
 
 
 def listing_quality_profile(spark: SparkSession, tables: str) -> DataFrame:
+    """Every figure of the cleaning step in one long (metric, n, share) table."""
     raw = raw_listings(spark, tables)
     cleaned = cleaning.clean_listings(raw)
     return quality.quality_profile(raw, cleaned, quality.iqr_fences(cleaned))

@@ -86,10 +86,12 @@ WHERE daysonmarket IS NOT NULL AND price IS NOT NULL AND year IS NOT NULL""", sq
 
 
 def market_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """Lines of the market extract."""
     return read_extract_lines(spark, tables, "market")
 
 
 def model_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """Lines of the model extract."""
     return read_extract_lines(spark, tables, "model")
 
 
@@ -99,18 +101,22 @@ def read_lines(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def split_fields(spark: SparkSession, tables: str) -> DataFrame:
+    """Stripped market lines with at least five bare-comma fields, as text."""
     return L.split_fields(market_lines(spark, tables))
 
 
 def valid_market_records(spark: SparkSession, tables: str) -> DataFrame:
+    """Split market lines whose days, price and year parse."""
     return L.valid_market_records(L.split_fields(market_lines(spark, tables)))
 
 
 def valid_model_records(spark: SparkSession, tables: str) -> DataFrame:
+    """Model lines of exactly four bare-comma fields whose price and year parse."""
     return L.valid_model_records(model_lines(spark, tables))
 
 
 def market_line_rejects(spark: SparkSession, tables: str) -> DataFrame:
+    """(line_id, reason): market lines that do not become records, with the first rule failed."""
     return L.market_line_rejects(market_lines(spark, tables))
 
 

@@ -75,30 +75,37 @@ FROM ({MODEL_REPORT_SQL}) r GROUP BY make_name
 # --- model report -----------------------------------------------------------------------------
 
 def model_input(spark: SparkSession, tables: str) -> DataFrame:
+    """The cleaned listings projected to make, model, price and year."""
     return models.model_input(cleaned_listings(spark, tables))
 
 
 def model_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Per make and model: count, min, max and mean price, and the years present."""
     return models.model_report(cleaned_listings(spark, tables))
 
 
 def model_price_stats(spark: SparkSession, tables: str) -> DataFrame:
+    """The model report without the years."""
     return models.model_price_stats(cleaned_listings(spark, tables))
 
 
 def model_years(spark: SparkSession, tables: str) -> DataFrame:
+    """Per make and model: the distinct model years, ascending."""
     return models.model_years(cleaned_listings(spark, tables))
 
 
 def make_catalog(spark: SparkSession, tables: str) -> DataFrame:
+    """One row per make with its models and their statistics, ordered by model name."""
     return models.make_catalog(models.model_report(cleaned_listings(spark, tables)))
 
 
 def sort_report(spark: SparkSession, tables: str) -> DataFrame:
+    """The model report in make and model order."""
     return models.sort_report(models.model_report(cleaned_listings(spark, tables)))
 
 
 def preview(spark: SparkSession, tables: str) -> DataFrame:
+    """The first ten model report rows in make and model order."""
     return models.preview(models.model_report(cleaned_listings(spark, tables)))
 
 
@@ -112,10 +119,12 @@ def model_report_text(spark: SparkSession, tables: str) -> DataFrame:
 # --- market report ----------------------------------------------------------------------------
 
 def market_input(spark: SparkSession, tables: str) -> DataFrame:
+    """The cleaned listings projected to city, days on market, description, price and year."""
     return market.market_input(cleaned_listings(spark, tables))
 
 
 def market_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Per city, year and price band: count, mean days on market and the top three words."""
     return market.market_report(cleaned_listings(spark, tables))
 
 
@@ -143,48 +152,58 @@ def market_report_text(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def band_stats(spark: SparkSession, tables: str) -> DataFrame:
+    """Per city, year and price band: listing count and mean days on market."""
     return market.band_stats(cleaned_listings(spark, tables))
 
 
 def band_model_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Per city, year and price band: distinct (make, model) pairs and listing count."""
     return market.band_model_counts(cleaned_listings(spark, tables))
 
 
 def approx_band_model_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """As band_model_counts, with sketch-based distinct counts (exact when small)."""
     return market.approx_band_model_counts(cleaned_listings(spark, tables))
 
 
 def group_descriptions(spark: SparkSession, tables: str) -> DataFrame:
+    """Per city, year and price band: all descriptions, sorted, joined with spaces."""
     return market.group_descriptions(cleaned_listings(spark, tables))
 
 
 def word_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Per city, year and price band: occurrences of each description word."""
     return words.word_counts(market.with_band(cleaned_listings(spark, tables)), list(MARKET_KEYS))
 
 
 def top_words(spark: SparkSession, tables: str) -> DataFrame:
+    """Per city, year and price band: the three most frequent words with rank and count."""
     counts = words.word_counts(market.with_band(cleaned_listings(spark, tables)), list(MARKET_KEYS))
     return words.top_words(counts, list(MARKET_KEYS))
 
 
 def corpus_word_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Occurrences of each description word over all cleaned listings."""
     return words.corpus_word_counts(cleaned_listings(spark, tables))
 
 
 # --- per-listing columns ----------------------------------------------------------------------
 
 def price_band(spark: SparkSession, tables: str) -> DataFrame:
+    """Each raw listing with its price band (null for a missing or NaN price)."""
     from lotlens.functions.bands import price_band as band
     raw = spark.read.parquet(f"{tables.rstrip('/')}/listings.parquet")
     return raw.select("listing_id", "price", band("price").alias("price_band"))
 
 
 def ascii_words_of_listings(spark: SparkSession, tables: str) -> DataFrame:
+    """Each raw listing with a description and its plain a-z words."""
     raw = spark.read.parquet(f"{tables.rstrip('/')}/listings.parquet")
     return raw.where("description IS NOT NULL").select("listing_id", ascii_words("description").alias("words"))
 
 
 def content_words_of_listings(spark: SparkSession, tables: str) -> DataFrame:
+    """Each raw listing with a description and its counted words (letters only, 2+, no stopwords)."""
     raw = spark.read.parquet(f"{tables.rstrip('/')}/listings.parquet")
     return raw.where("description IS NOT NULL").select("listing_id", content_words("description").alias("words"))
 

@@ -27,6 +27,7 @@ def deliveries(tables: str) -> str:
 
 
 def stream_clean_listings(spark: SparkSession, tables: str) -> DataFrame:
+    """Cleaned rows of both deliveries, appended by a streaming job (with its running funnel)."""
     root = fresh_folder(spark, "stream-clean")
     S.run_to_end(S.start_clean_stream(spark, deliveries(tables), f"{root}/cleaned", f"{root}/checkpoint"))
     S.run_to_end(S.start_funnel_stream(spark, deliveries(tables), f"{root}/funnel", f"{root}/checkpoint"))
@@ -34,18 +35,21 @@ def stream_clean_listings(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def stream_cleaning_funnel(spark: SparkSession, tables: str) -> DataFrame:
+    """The cleaning funnel over both deliveries, kept by a streaming job."""
     root = fresh_folder(spark, "stream-funnel")
     S.run_to_end(S.start_funnel_stream(spark, deliveries(tables), f"{root}/funnel", f"{root}/checkpoint"))
     return S.read_funnel(spark, f"{root}/funnel")
 
 
 def stream_model_report(spark: SparkSession, tables: str) -> DataFrame:
+    """The model report over both deliveries, kept by a streaming job."""
     root = fresh_folder(spark, "stream-model")
     S.run_to_end(S.start_model_report_stream(spark, deliveries(tables), f"{root}/report", f"{root}/checkpoint"))
     return S.read_model_report(spark, f"{root}/report")
 
 
 def stream_market_report(spark: SparkSession, tables: str) -> DataFrame:
+    """The market report over both deliveries, kept by a streaming job."""
     root = fresh_folder(spark, "stream-market")
     S.run_to_end(S.start_market_report_stream(spark, deliveries(tables), f"{root}/report", f"{root}/checkpoint"))
     return S.read_market_report(spark, f"{root}/report")

@@ -22,6 +22,7 @@ _SUBSET_SCHEMA = T.StructType([*MARKET_SCHEMA.fields, T.StructField("pct", T.Int
 
 
 def market_extract(spark: SparkSession, tables: str) -> DataFrame:
+    """The market extract: cleaned listings projected to the five market columns."""
     return market.market_input(cleaned_listings(spark, tables))
 
 
