@@ -10,9 +10,10 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from lotlens.functions.parsing import parse_digits, parse_finite_double, parse_int
 from lotlens.functions.text import strip_ws
-from lotlens.schema import MARKET_COLUMNS, MARKET_HEADER, MODEL_COLUMNS
+from lotlens.schema import MARKET_COLUMNS, MARKET_HEADER, MODEL_COLUMNS, MODEL_HEADER
 
 REJECT_REASONS = ("header", "blank", "few_fields", "bad_days", "bad_price", "bad_year")
+MODEL_REJECT_REASONS = ("header", "field_count", "bad_price", "bad_year")
 
 
 def _parts(text: Column) -> Column:
@@ -71,3 +72,15 @@ def market_line_reasons(lines: DataFrame, digits_only: bool = False) -> DataFram
 def market_line_rejects(lines: DataFrame, digits_only: bool = False) -> DataFrame:
     """(line_id, reason) for the lines that do not become market records."""
     return market_line_reasons(lines, digits_only).where(F.col("reason").isNotNull())
+
+
+def model_line_rejects(lines: DataFrame) -> DataFrame:
+    """(line_id, reason) for model-extract lines that the line-based model report cannot use:
+    'header' (the line equals the header), 'field_count' (not exactly four bare-comma fields),
+    'bad_price' or 'bad_year' (the field does not parse), whichever applies first."""
+    p = _parts(F.col("line"))
+    reason = (F.when(F.col("line") == MODEL_HEADER, "header")
+              .when(F.size(p) != len(MODEL_COLUMNS), "field_count")
+              .when(parse_finite_double(p[2]).isNull(), "bad_price")
+              .when(parse_int(p[3]).isNull(), "bad_year"))
+    return lines.select("line_id", reason.alias("reason")).where(F.col("reason").isNotNull())

@@ -7,7 +7,7 @@ returns the quality profile. The other functions expose each figure on its own.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from lotlens.operators import cleaning, quality
 from lotlens.plans import oracle_sql as sql
@@ -169,3 +169,20 @@ def _profile_sql() -> str:
 
 
 LISTING_QUALITY_PROFILE_SQL = _profile_sql()
+
+
+DELIVERY_QUALITY_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{d}' AS delivery, * FROM ({LISTING_QUALITY_PROFILE_SQL.replace('FROM listings', f'FROM {d}')}) p"
+    for d in ("listings", "listing_updates"))
+
+
+def delivery_quality_profile(spark: SparkSession, tables: str) -> DataFrame:
+    """(delivery, metric, n, share): the quality profile of each delivery, side by side, to spot
+    a bad delivery before it is merged. Fences are those of the delivery itself."""
+    frames = []
+    for name in ("listings", "listing_updates"):
+        raw = read_listings(spark, table_path(tables, name))
+        cleaned = cleaning.clean_listings(raw)
+        profile = quality.quality_profile(raw, cleaned, quality.iqr_fences(cleaned))
+        frames.append(profile.select(F.lit(name).alias("delivery"), "*"))
+    return frames[0].unionByName(frames[1])

@@ -72,6 +72,15 @@ SELECT line_id, reason FROM (
   FROM extract_lines WHERE feed = 'market') r
 WHERE reason IS NOT NULL
 """
+MODEL_LINE_REJECTS_SQL = f"""
+SELECT line_id, reason FROM (
+  SELECT line_id, CASE WHEN line = '{MODEL_HEADER}' THEN 'header'
+    WHEN len(string_split(line, ',')) <> 4 THEN 'field_count'
+    WHEN {_dec("string_split(line, ',')[3]")} IS NULL THEN 'bad_price'
+    WHEN {_int("string_split(line, ',')[4]")} IS NULL THEN 'bad_year' END AS reason
+  FROM extract_lines WHERE feed = 'model') r
+WHERE reason IS NOT NULL
+"""
 MODEL_REPORT_FROM_LINES_SQL = sql.model_report_from(
     f"SELECT make_name, model_name, price, year FROM ({VALID_MODEL_RECORDS_SQL}) v")
 MARKET_REPORT_FROM_LINES_SQL = sql.market_report_from(
@@ -120,6 +129,11 @@ def market_line_rejects(spark: SparkSession, tables: str) -> DataFrame:
     return L.market_line_rejects(market_lines(spark, tables))
 
 
+def model_line_rejects(spark: SparkSession, tables: str) -> DataFrame:
+    """(line_id, reason): model lines the line-based model report cannot use, first rule failed."""
+    return L.model_line_rejects(model_lines(spark, tables))
+
+
 def model_report_from_lines(spark: SparkSession, tables: str) -> DataFrame:
     """Model report over model-extract lines: header lines dropped, exactly four bare-comma
     fields, strictly typed price and year, no other cleaning."""

@@ -46,6 +46,8 @@ PAIRS = {
     "valid_model_records": (extracts.valid_model_records, extracts.VALID_MODEL_RECORDS_SQL),
     "valid_market_records": (extracts.valid_market_records, extracts.VALID_MARKET_RECORDS_SQL),
     "market_line_rejects": (extracts.market_line_rejects, extracts.MARKET_LINE_REJECTS_SQL),
+    "model_line_rejects": (extracts.model_line_rejects, extracts.MODEL_LINE_REJECTS_SQL),
+    "delivery_quality_profile": (cleaning.delivery_quality_profile, cleaning.DELIVERY_QUALITY_PROFILE_SQL),
     "model_report_from_lines": (extracts.model_report_from_lines, extracts.MODEL_REPORT_FROM_LINES_SQL),
     "market_report_from_lines": (extracts.market_report_from_lines, extracts.MARKET_REPORT_FROM_LINES_SQL),
     "market_report_strict_lines": (extracts.market_report_strict_lines, extracts.MARKET_REPORT_STRICT_LINES_SQL),
