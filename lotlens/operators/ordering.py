@@ -32,7 +32,8 @@ def _bucket_offsets(sizes: DataFrame, size_col: str) -> DataFrame:
     row per bucket (bounded by the number of buckets)."""
     before = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     everything = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return sizes.select("_b", F.coalesce(F.sum(size_col).over(before), F.lit(0)).alias("_off"),
+    return sizes.select("_b", F.col(size_col).alias("_size"),
+                        F.coalesce(F.sum(size_col).over(before), F.lit(0)).alias("_off"),
                         F.sum(size_col).over(everything).alias("_total"))
 
 
@@ -99,26 +100,25 @@ def exact_quantiles(df: DataFrame, column: str, probs: list[float], mantissa_bit
     hist = (df.where(v.isNotNull() & ~F.isnan(v)).groupBy(column).agg(F.count(F.lit(1)).alias("_w"))
             .withColumn("_b", value_bucket(F.col(column), mantissa_bits)))
     offsets = _bucket_offsets(hist.groupBy("_b").agg(F.sum("_w").alias("_size")), "_size")
-    sizes = hist.groupBy("_b").agg(F.sum("_w").alias("_size")).join(offsets, "_b")
     wanted = spark.createDataFrame([(i, float(p)) for i, p in enumerate(probs)], "_qi int, _p double")
-    total = offsets.agg(F.max("_total").alias("_n"))
-    targets = (wanted.crossJoin(total)
+    targets = (wanted.crossJoin(offsets.agg(F.max("_total").alias("_n")))
                .withColumn("_pos", (F.col("_n") - 1) * F.col("_p"))
                .withColumn("_lo", F.floor("_pos"))
                .withColumn("_hi", F.least(F.col("_lo") + 1, F.col("_n") - 1))
                .withColumn("_f", F.col("_pos") - F.col("_lo")))
-    ranks = targets.select("_qi", F.explode(F.array("_lo", "_hi")).alias("_r"))
+    ranks = targets.select("_qi", "_lo", "_hi", "_f", F.explode(F.array("_lo", "_hi")).alias("_r"))
     in_bucket = (F.col("_off") <= F.col("_r")) & (F.col("_r") < F.col("_off") + F.col("_size"))
-    where = ranks.join(F.broadcast(sizes), in_bucket).select("_qi", "_r", "_b", "_off")
+    # Which bucket holds each wanted rank; a few rows, so broadcast.
+    where = ranks.join(F.broadcast(offsets), in_bucket).select("_qi", "_lo", "_hi", "_f", "_r", "_b", "_off")
     running = Window.partitionBy("_b").orderBy(column).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     needed = hist.join(F.broadcast(where.select("_b").distinct()), "_b")
     ranked = needed.withColumn("_before", F.sum("_w").over(running) - F.col("_w"))
     hits = (ranked.join(F.broadcast(where), "_b")
             .where((F.col("_off") + F.col("_before") <= F.col("_r"))
-                   & (F.col("_r") < F.col("_off") + F.col("_before") + F.col("_w")))
-            .select("_qi", "_r", F.col(column).alias("_x")))
-    picked = targets.join(hits.withColumnRenamed("_r", "_lo").withColumnRenamed("_x", "_xlo"), ["_qi", "_lo"]) \
-        .join(hits.withColumnRenamed("_r", "_hi").withColumnRenamed("_x", "_xhi"), ["_qi", "_hi"])
-    per_q = picked.withColumn("_q", F.col("_xlo") + (F.col("_xhi") - F.col("_xlo")) * F.col("_f"))
+                   & (F.col("_r") < F.col("_off") + F.col("_before") + F.col("_w"))))
+    per_q = (hits.groupBy("_qi", "_f")
+             .agg(F.max(F.when(F.col("_r") == F.col("_lo"), F.col(column))).alias("_xlo"),
+                  F.max(F.when(F.col("_r") == F.col("_hi"), F.col(column))).alias("_xhi"))
+             .withColumn("_q", F.col("_xlo") + (F.col("_xhi") - F.col("_xlo")) * F.col("_f")))
     return per_q.agg(*[F.max(F.when(F.col("_qi") == i, F.col("_q"))).alias(f"q{i}")
                        for i in range(len(probs))])
