@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from lotlens.functions.formatting import market_report_line, model_report_line
 from lotlens.functions.text import ASCII_RULE
 from lotlens.operators import market, models
-from lotlens.plans import reports
+from lotlens.plans import cleaning as cleaning_plans, reports
 from lotlens.schema import MARKET_SCHEMA, MODEL_SCHEMA
 
 
@@ -96,3 +96,15 @@ def test_market_report_never_gathers_descriptions(spark, sf001):
     plan = reports.market_report(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "collect_list(description" not in plan and "Python" not in plan
     assert "WindowGroupLimit" in plan or "RankLimit" in plan or "row_number" in plan
+
+
+def test_partitioning_never_changes_reports(spark, sf001):
+    results = []
+    for parts in ("3", "17"):
+        spark.conf.set("spark.sql.shuffle.partitions", parts)
+        try:
+            results.append([sorted(map(tuple, fn(spark, sf001).collect())) for fn in
+                            (reports.model_report, reports.market_report, reports.top_words, cleaning_plans.iqr_fences)])
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert results[0] == results[1]
