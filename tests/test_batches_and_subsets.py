@@ -87,3 +87,9 @@ def test_register_views_and_raw_csv_reader(spark, tmp_path):
     rows = spark.sql("SELECT * FROM raw ORDER BY model_name").collect()
     assert [tuple(r) for r in rows] == [("Ford", "Focus", 100.5, 2019, "Rome", 5, "two\nlines, ok"),
                                         (None, "Panda", None, 2019, None, None, "plain")]
+
+
+def test_market_report_by_subset_whole_equals_report(spark, sf001):
+    from lotlens.plans import reports
+    rep = subsets.market_report_by_subset(spark, sf001).where("pct = 100").drop("pct")
+    assert sorted(map(tuple, rep.collect())) == sorted(map(tuple, reports.market_report(spark, sf001).collect()))

@@ -136,3 +136,81 @@ def test_lone_cr_is_text(spark):
     texts = [MARKET_HEADER, 'a\rb,1,"x"\ry,2,2019\r']
     got = typed_records(lines_df(spark, texts), list(MARKET_COLUMNS), {}).collect()
     assert [tuple(r) for r in got] == [(1, "a\rb", "1", "x\ry", "2", "2019")]
+
+
+def _py_records(spark, folder, feed, width):
+    """Records of one extract feed parsed by Python's csv module (header and blank lines skipped)."""
+    lines = spark.read.parquet(f"{folder}/extract_lines.parquet").where(f"feed = '{feed}'")
+    by_file = {}
+    for r in sorted(lines.select("file_id", "line_no", "line").collect()):
+        by_file.setdefault(r["file_id"], []).append(r["line"])
+    out = []
+    for texts in by_file.values():
+        for i, rec in enumerate(csv.reader(io.StringIO("\n".join(texts), newline=""))):
+            if i and rec:
+                out.append([(v if v != "" else None) for v in rec[:width]] + [None] * max(0, width - len(rec)))
+    return out
+
+
+def _py_int(text):
+    import re
+    if text is None or not re.fullmatch(r"\s*[+-]?[0-9]+\s*", text):
+        return None
+    value = int(text)
+    return value if -2 ** 31 <= value < 2 ** 31 else None
+
+
+def _py_float(text):
+    import re
+    if text is None:
+        return None
+    if re.fullmatch(r"\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*", text) or \
+            re.fullmatch(r"(?i)\s*[+-]?(nan|inf|infinity)\s*", text):
+        return float(text)
+    return None
+
+
+def _py_mean(values):
+    from decimal import ROUND_HALF_UP, Decimal
+    exact = sum(Decimal(repr(v)) for v in values) / Decimal(len(values))
+    return float(exact.quantize(Decimal("0.01"), rounding=ROUND_HALF_UP))
+
+
+def test_typed_csv_model_report_brute_force(spark, sf001):
+    from lotlens.schema import MODEL_HEADER
+    groups = {}
+    for make, model, price, year in _py_records(spark, sf001, "model", 4):
+        if [make, model, price, year] == MODEL_HEADER.split(","):
+            continue
+        groups.setdefault((make, model), []).append((_py_float(price), _py_int(year)))
+    expected = set()
+    for (make, model), rows in groups.items():
+        prices = [p for p, _ in rows if p is not None]
+        assert all(p == p and abs(p) != float("inf") for p in prices)
+        years = tuple(sorted({y for _, y in rows if y is not None}))
+        expected.add((make, model, len(rows), min(prices) if prices else None, max(prices) if prices else None,
+                      _py_mean(prices) if prices else None, years))
+    got = {tuple(r[:6]) + (tuple(r[6]),) for r in extracts.model_report_typed_csv(spark, sf001).collect()}
+    assert got == expected
+
+
+def test_typed_csv_market_report_brute_force(spark, sf001):
+    from collections import Counter as Bag
+    stop = {"the", "and", "with", "for", "from", "this", "that", "your", "you", "all", "are"}
+    groups = {}
+    for city, days, desc, price, year in _py_records(spark, sf001, "market", 5):
+        days, price, year = _py_int(days), _py_float(price), _py_int(year)
+        if days is None or year is None or price is None or price != price:
+            continue
+        band = "basso" if price < 20000 else "alto" if price > 50000 else "medio"
+        g = groups.setdefault((city, year, band), [[], Bag()])
+        g[0].append(days)
+        for t in (desc or "").lower().split(" "):
+            if len(t) > 1 and t.isalpha() and t not in stop:
+                g[1][t] += 1
+    expected = set()
+    for key, (days, words) in groups.items():
+        top = tuple(w for w, _ in sorted(words.items(), key=lambda kv: (-kv[1], kv[0]))[:3])
+        expected.add(key + (len(days), _py_mean(days), top))
+    got = {tuple(r[:5]) + (tuple(r[5]),) for r in extracts.market_report_typed_csv(spark, sf001).collect()}
+    assert got == expected
