@@ -71,14 +71,17 @@ def group_descriptions(df: DataFrame, edges: str = "middle") -> DataFrame:
             .agg(F.array_join(F.array_sort(F.collect_list("description")), " ").alias("descriptions")))
 
 
-def word_and_group_counts(banded: DataFrame, keys: list[str], words: WordRule = CONTENT_RULE) -> DataFrame:
+def word_and_group_counts(banded: DataFrame, keys: list[str], words: WordRule = CONTENT_RULE,
+                          spread_input: bool = True) -> DataFrame:
     """One aggregation for both halves of the report: per (keys..., word), ``cnt`` occurrences.
 
     Each listing adds its words plus one null word standing for the listing itself, so the
     null-word row of a group holds its listing count and the exact day-sum parts, and groups
-    without any usable word still appear.
+    without any usable word still appear. ``spread_input`` spreads an under-split scan over the
+    task slots before tokenizing; pass False for input that comes out of a shuffle.
     """
-    texts = spread(banded.select(*keys, "daysonmarket", "description"))
+    texts = banded.select(*keys, "daysonmarket", "description")
+    texts = spread(texts) if spread_input else texts
     found = F.coalesce(words.candidates(F.col("description")), F.array().cast("array<string>"))
     exploded = (texts.select(*keys, "daysonmarket", F.explode(F.concat(found, F.array(F.lit(None).cast("string"))))
                              .alias("word"))
@@ -107,9 +110,10 @@ def assemble_report(counts: DataFrame, keys: list[str], k: int = TOP_K) -> DataF
 
 
 def market_report(df: DataFrame, edges: str = "middle", words: WordRule = CONTENT_RULE,
-                  k: int = TOP_K, by: tuple[str, ...] = ()) -> DataFrame:
+                  k: int = TOP_K, by: tuple[str, ...] = (), spread_input: bool = True) -> DataFrame:
     """Per (by..., city, year, band): num_cars, avg_daysonmarket (2 places) and the k most
     frequent description words (count descending, then word ascending; empty if none)."""
     keys = [*by, *MARKET_KEYS]
-    report = assemble_report(word_and_group_counts(with_band(df, edges), keys, words), keys, k)
+    counts = word_and_group_counts(with_band(df, edges), keys, words, spread_input)
+    report = assemble_report(counts, keys, k)
     return report.select(*by, *MARKET_KEYS, "num_cars", "avg_daysonmarket", "top_words")

@@ -12,7 +12,11 @@ from pyspark.sql import DataFrame
 
 
 def spread(df: DataFrame, slots: int | None = None) -> DataFrame:
-    """``df`` spread over at least ``slots`` partitions (default: the cluster's parallelism)."""
+    """``df`` spread over at least ``slots`` partitions (default: the cluster's parallelism).
+
+    Meant for DataFrames read straight from files: finding the partition count of a plan that
+    contains a shuffle would run that shuffle early.
+    """
     if df.isStreaming:
         return df
     slots = slots or df.sparkSession.sparkContext.defaultParallelism

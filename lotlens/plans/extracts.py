@@ -194,4 +194,5 @@ def market_report_typed_csv(spark: SparkSession, tables: str) -> DataFrame:
     recs = typed_records(market_lines(spark, tables), list(MARKET_COLUMNS), MARKET_TYPES)
     usable = (F.col("daysonmarket").isNotNull() & F.col("year").isNotNull() & F.col("price").isNotNull()
               & ~F.isnan("price"))
-    return market.market_report(recs.where(usable).drop("file_id"), words=SPACE_RULE)
+    # The records come out of a shuffle, so they are already spread over the task slots.
+    return market.market_report(recs.where(usable).drop("file_id"), words=SPACE_RULE, spread_input=False)
