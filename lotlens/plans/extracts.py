@@ -1,8 +1,8 @@
 """Jobs over the raw text lines of the CSV extracts (table ``extract_lines``).
 
-Three readers are offered, one per historical version of the reports: a strict line reader
-(exactly N bare-comma fields), a lenient one (strip, at least N fields) and a real CSV reader
-(quoted fields, multi-line records, fixed positional schema; see ``operators.csv_records``).
+Three readers are offered for feeds of different quality: a strict line reader (exactly N
+bare-comma fields), a lenient one (strip, at least N fields) and a real CSV reader (quoted
+fields, multi-line records, fixed positional schema; see ``operators.csv_records``).
 """
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""SQL fragments shared by the reference queries (DuckDB dialect) that tests compare jobs with.
+"""DuckDB statements of what each query returns; tests compare the Spark jobs with them.
 
 The views are named after the tables: ``listings``, ``listing_updates`` and ``extract_lines``.
 """

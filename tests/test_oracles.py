@@ -1,4 +1,4 @@
-"""Every query that reference SQL can state, compared with DuckDB over the same tables."""
+"""Every query that SQL can state, compared with its DuckDB statement over the same tables."""
 
 from __future__ import annotations
 
@@ -63,7 +63,7 @@ PAIRS = {
 
 
 @pytest.mark.parametrize("name", sorted(PAIRS))
-def test_query_matches_reference_sql(spark, name):
+def test_query_matches_duckdb_sql(spark, name):
     fn, sql = PAIRS[name]
     folder = data_dir("sf0.01")
     compare_with_sql(fn(spark, folder), folder, sql)
@@ -75,7 +75,7 @@ ODD = ["clean_listings", "cleaning_funnel", "null_counts", "model_report", "mark
 
 
 @pytest.mark.parametrize("name", ODD)
-def test_query_matches_reference_sql_on_odd_tables(spark, name):
+def test_query_matches_duckdb_sql_on_odd_tables(spark, name):
     import os
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     fn, sql = PAIRS[name]
