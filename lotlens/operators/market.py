@@ -98,11 +98,15 @@ def assemble_report(counts: DataFrame, keys: list[str], k: int = TOP_K) -> DataF
     The rank filter is planned as a group limit, applied before and after the shuffle, and the
     final aggregation reuses the window's partitioning, so no further shuffle or join is needed.
     """
-    order = Window.partitionBy(*keys).orderBy(F.col("word").isNotNull(), F.col("cnt").desc(), F.col("word"))
-    ranked = counts.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= k + 1)
+    # A 64-bit hash of the group leads the partitioning and therefore the sort, so the sort's
+    # prefix compares a long instead of strings; the keys follow, so groups whose hashes
+    # collide are still told apart.
+    hashed = counts.withColumn("_g", F.xxhash64(*keys))
+    order = Window.partitionBy("_g", *keys).orderBy(F.col("word").isNotNull(), F.col("cnt").desc(), F.col("word"))
+    ranked = hashed.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= k + 1)
     marker = F.col("word").isNull()
     parts = [F.max(F.when(marker, F.col(f"days_{s}"))).alias(f"days_{s}") for s in PART_SUFFIXES]
-    grouped = ranked.groupBy(*keys).agg(
+    grouped = ranked.groupBy("_g", *keys).agg(
         F.max(F.when(marker, F.col("cnt"))).alias("num_cars"), *parts,
         F.array_sort(F.collect_list(F.when(~marker, F.struct("_rank", "word")))).alias("_top"))
     return grouped.select(*keys, F.col("num_cars").cast("bigint"), finish_mean("days").alias("avg_daysonmarket"),
