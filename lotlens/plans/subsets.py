@@ -101,10 +101,10 @@ def sample_listings(spark: SparkSession, tables: str, fraction: float = 0.1,
                     seed: int = DEFAULT_SEED) -> DataFrame:
     """Cleaned listings, each kept independently with probability ``fraction``.
 
-    Identical rows are told apart by their place in the stored files (file path and row index),
-    which does not change with partitioning."""
+    Identical rows are told apart by their place in the stored files (file name and row index),
+    which changes neither with partitioning nor when the table is moved."""
     raw = spark.read.parquet(table_path(tables, "listings")).select(
-        *WORK_COLUMNS, F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+        *WORK_COLUMNS, F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row"))
     cleaned = raw.where(cleaning.complete() & cleaning.named() & cleaning.positive_price()
                         & cleaning.year_in_range())
     kept = sampling.bernoulli_sample(cleaned.select(*WORK_COLUMNS, "_file", "_row"), fraction, seed)
