@@ -93,3 +93,13 @@ def test_market_report_by_subset_whole_equals_report(spark, sf001):
     from lotlens.plans import reports
     rep = subsets.market_report_by_subset(spark, sf001).where("pct = 100").drop("pct")
     assert sorted(map(tuple, rep.collect())) == sorted(map(tuple, reports.market_report(spark, sf001).collect()))
+
+
+def test_sample_survives_moving_the_table(spark, sf001, tmp_path):
+    import shutil
+    moved = tmp_path / "elsewhere"
+    moved.mkdir()
+    shutil.copy(f"{sf001}/listings.parquet", moved / "listings.parquet")
+    here = sorted(map(tuple, subsets.sample_listings(spark, sf001, 0.2).collect()))
+    there = sorted(map(tuple, subsets.sample_listings(spark, str(moved), 0.2).collect()))
+    assert here == there
