@@ -140,3 +140,23 @@ def typed_records(lines: DataFrame, names: list[str], types: dict, skip_records:
         parser = types.get(name)
         cols.append((parser(value) if parser else value).alias(name))
     return fields.select("file_id", *cols)
+
+
+def unparsed_fields(lines: DataFrame, names: list[str], types: dict, skip_records: tuple[str, ...] = (),
+                    block_lines: int = BLOCK_LINES) -> DataFrame:
+    """(file_id, start_no, field, text): fields of ``types`` that hold text but do not parse,
+    one row per such field, for the records :func:`typed_records` would return."""
+    recs = csv_records(lines, block_lines)
+    recs = recs.where((F.col("start_no") != 1) & (F.col("record") != ""))
+    if skip_records:
+        recs = recs.where(~F.col("record").isin(*skip_records))
+    fields = recs.select("file_id", "start_no", record_fields(F.col("record")).alias("_f"))
+    checks = []
+    for i, name in enumerate(names):
+        if name in types:
+            raw = F.get(F.col("_f"), i)
+            bad = raw.isNotNull() & types[name](raw).isNull()
+            checks.append(F.when(bad, F.struct(F.lit(name).alias("field"), raw.alias("text"))))
+    found = F.filter(F.array(*checks), lambda c: c.isNotNull())
+    return fields.select("file_id", "start_no", F.explode(found).alias("_c")).select(
+        "file_id", "start_no", "_c.field", "_c.text")

@@ -13,7 +13,7 @@ from lotlens.functions.parsing import parse_double, parse_int
 from lotlens.functions.text import ASCII_RULE, CONTENT_RULE, SPACE_RULE
 from lotlens.operators import lines as L
 from lotlens.operators import market, models
-from lotlens.operators.csv_records import typed_records
+from lotlens.operators.csv_records import typed_records, unparsed_fields
 from lotlens.plans import oracle_sql as sql
 from lotlens.schema import MARKET_COLUMNS, MARKET_HEADER, MODEL_COLUMNS, MODEL_HEADER
 from lotlens.sources.lines import read_extract_lines, read_lines as drop_headers
@@ -196,3 +196,14 @@ def market_report_typed_csv(spark: SparkSession, tables: str) -> DataFrame:
               & ~F.isnan("price"))
     # The records come out of a shuffle, so they are already spread over the task slots.
     return market.market_report(recs.where(usable).drop("file_id"), words=SPACE_RULE, spread_input=False)
+
+
+def typed_csv_rejects(spark: SparkSession, tables: str) -> DataFrame:
+    """(feed, file_id, start_no, field, text): numeric fields of both CSV extracts that hold text
+    which does not parse, so the owners of a feed can fix it. Header and blank records are
+    skipped as the readers skip them."""
+    market_bad = unparsed_fields(market_lines(spark, tables), list(MARKET_COLUMNS), MARKET_TYPES)
+    model_bad = unparsed_fields(model_lines(spark, tables), list(MODEL_COLUMNS), MODEL_TYPES,
+                                skip_records=(MODEL_HEADER,))
+    return (market_bad.select(F.lit("market").alias("feed"), "*")
+            .unionByName(model_bad.select(F.lit("model").alias("feed"), "*")))

@@ -214,3 +214,20 @@ def test_typed_csv_market_report_brute_force(spark, sf001):
         expected.add(key + (len(days), _py_mean(days), top))
     got = {tuple(r[:5]) + (tuple(r[5]),) for r in extracts.market_report_typed_csv(spark, sf001).collect()}
     assert got == expected
+
+
+def test_typed_csv_rejects_brute_force(spark, sf001):
+    from lotlens.schema import MODEL_HEADER
+    expected = Counter()
+    for feed, names, width in (("market", ("daysonmarket", "price", "year"), 5), ("model", ("price", "year"), 4)):
+        cols = list(MARKET_COLUMNS) if feed == "market" else ["make_name", "model_name", "price", "year"]
+        for rec in _py_records(spark, sf001, feed, width):
+            if feed == "model" and rec == MODEL_HEADER.split(","):
+                continue
+            for name in names:
+                text = rec[cols.index(name)]
+                parsed = _py_int(text) if name in ("daysonmarket", "year") else _py_float(text)
+                if text is not None and parsed is None:
+                    expected[(feed, name, text)] += 1
+    got = Counter((r["feed"], r["field"], r["text"]) for r in extracts.typed_csv_rejects(spark, sf001).collect())
+    assert got == expected and sum(got.values()) > 0
