@@ -8,6 +8,7 @@ under-split input is spread round-robin over the slots before the expensive step
 
 from __future__ import annotations
 
+from pyspark.errors import PySparkNotImplementedError
 from pyspark.sql import DataFrame
 
 
@@ -19,7 +20,9 @@ def spread(df: DataFrame, slots: int | None = None) -> DataFrame:
     """
     if df.isStreaming:
         return df
-    slots = slots or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= slots:
-        return df
-    return df.repartition(slots)
+    try:
+        slots = slots or df.sparkSession.sparkContext.defaultParallelism
+        parts = df.rdd.getNumPartitions()
+    except PySparkNotImplementedError:
+        return df  # a Spark Connect session exposes no partition count; leave the plan as is
+    return df if parts >= slots else df.repartition(slots)

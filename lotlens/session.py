@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import PySparkNotImplementedError
 from pyspark.sql import SparkSession
 
 # Settings every job assumes: adaptive execution (coalesces small shuffles, splits skewed
@@ -37,7 +38,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     Jobs that must materialise intermediate results or write their own outputs put them here,
     so that the files survive the loss of any executor.
     """
-    folder = spark.sparkContext.getCheckpointDir()
+    try:
+        folder = spark.sparkContext.getCheckpointDir()
+    except PySparkNotImplementedError:
+        folder = None  # a Spark Connect session has no SparkContext; the setting still applies
     if not folder:
         folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
