@@ -67,7 +67,8 @@ def raw_listings(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def cleaned_listings(spark: SparkSession, tables: str) -> DataFrame:
-    """Listings of folder ``tables`` cleaned by the four rules."""
+    """Listings of folder ``tables`` cleaned by the four rules. :func:`run_cleaning` is the job
+    that takes input and output paths, writes this table as CSV and reports the profile."""
     return cleaning.clean_listings(raw_listings(spark, tables))
 
 

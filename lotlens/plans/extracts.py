@@ -125,7 +125,8 @@ def valid_model_records(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def market_line_rejects(spark: SparkSession, tables: str) -> DataFrame:
-    """(line_id, reason): market lines that do not become records, with the first rule failed."""
+    """(line_id, reason): market lines that do not become records, with the first rule failed.
+    :func:`run_line_quarantine` writes them apart from the accepted records."""
     return L.market_line_rejects(market_lines(spark, tables))
 
 

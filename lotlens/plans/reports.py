@@ -80,7 +80,8 @@ def model_input(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def model_report(spark: SparkSession, tables: str) -> DataFrame:
-    """Per make and model: count, min, max and mean price, and the years present."""
+    """Per make and model: count, min, max and mean price, and the years present.
+    :func:`run_model_report` writes the full report from an input path to an output path."""
     return models.model_report(cleaned_listings(spark, tables))
 
 
@@ -124,7 +125,8 @@ def market_input(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def market_report(spark: SparkSession, tables: str) -> DataFrame:
-    """Per city, year and price band: count, mean days on market and the top three words."""
+    """Per city, year and price band: count, mean days on market and the top three words.
+    :func:`run_market_report` writes the full report from an input path to an output path."""
     return market.market_report(cleaned_listings(spark, tables))
 
 
