@@ -103,3 +103,25 @@ def test_sample_survives_moving_the_table(spark, sf001, tmp_path):
     here = sorted(map(tuple, subsets.sample_listings(spark, sf001, 0.2).collect()))
     there = sorted(map(tuple, subsets.sample_listings(spark, str(moved), 0.2).collect()))
     assert here == there
+
+
+def test_writing_jobs(spark, sf001, tmp_path):
+    from lotlens.plans import cleaning as cleaning_plans, extracts, reports
+    from lotlens.sources.versions import read_latest
+    out = str(tmp_path)
+    profile = {r["metric"]: r["n"] for r in
+               cleaning_plans.run_cleaning(spark, f"{sf001}/listings.parquet", f"{out}/cleaned").collect()}
+    cleaned = cleaning_plans.cleaned_listings(spark, sf001)
+    written = read_latest(spark, f"{out}/cleaned", "csv", CSV_READ_OPTIONS, schema=WORK_SCHEMA)
+    assert sorted(map(tuple, written.collect())) == sorted(map(tuple, cleaned.collect()))
+    assert profile["kept"] == cleaned.count()
+    reports.run_model_report(spark, f"{sf001}/listings.parquet", f"{out}/model")
+    reports.run_model_report(spark, f"{sf001}/listings.parquet", f"{out}/model")
+    assert sorted(map(tuple, read_latest(spark, f"{out}/model").collect())) == \
+        sorted(map(tuple, reports.model_report(spark, sf001).collect()))
+    counts = {r["reason"]: r["count"] for r in
+              extracts.run_line_quarantine(spark, sf001, f"{out}/records", f"{out}/rejects").collect()}
+    lines = extracts.market_lines(spark, sf001).count()
+    assert sum(counts.values()) == lines
+    assert read_latest(spark, f"{out}/records").count() == counts[None]
+    assert read_latest(spark, f"{out}/rejects").count() == lines - counts[None]
