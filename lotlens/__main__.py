@@ -17,6 +17,10 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument("--master", default=None, help="Spark master (default: from spark-submit)")
     sub = p.add_subparsers(dest="job", required=True)
 
+    i = sub.add_parser("ingest", help="convert a raw CSV scrape to a Parquet listing table (seven typed columns)")
+    i.add_argument("--csv", required=True)
+    i.add_argument("--out", required=True)
+
     c = sub.add_parser("clean", help="clean raw listings, write them as CSV, print the quality profile")
     c.add_argument("--listings", required=True)
     c.add_argument("--out", required=True)
@@ -67,7 +71,10 @@ def main(argv: list[str] | None = None) -> int:
     from lotlens.plans import batches, extracts, reports, subsets
     from lotlens.sources.tables import read_listings
 
-    if args.job == "clean":
+    if args.job == "ingest":
+        from lotlens.sources.versions import write_version
+        print(write_version(read_listings(spark, args.csv, "csv"), args.out))
+    elif args.job == "clean":
         from lotlens.plans.cleaning import run_cleaning
         run_cleaning(spark, args.listings, args.out, args.format).show(30, truncate=False)
     elif args.job == "model-report":
