@@ -55,6 +55,7 @@ def _parser() -> argparse.ArgumentParser:
     st.add_argument("--out", required=True)
     st.add_argument("--checkpoint", required=True)
     st.add_argument("--continuous", action="store_true", help="keep running instead of stopping when caught up")
+    st.add_argument("--files-per-batch", type=int, default=1, help="delivery files read per micro-batch")
 
     q = sub.add_parser("quarantine", help="split market extract lines into records and rejected lines")
     q.add_argument("--tables", required=True, help="folder holding extract_lines.parquet")
@@ -94,11 +95,11 @@ def main(argv: list[str] | None = None) -> int:
         print(batches.run_append_delivery(spark, args.delivery, args.report))
     elif args.job == "stream":
         from lotlens.streaming import listings as S
-        now = not args.continuous
-        started = [S.start_clean_stream(spark, args.source, f"{args.out}/cleaned", args.checkpoint, now),
-                   S.start_funnel_stream(spark, args.source, f"{args.out}/funnel", args.checkpoint, now),
-                   S.start_model_report_stream(spark, args.source, f"{args.out}/model", args.checkpoint, now),
-                   S.start_market_report_stream(spark, args.source, f"{args.out}/market", args.checkpoint, now)]
+        now, per = not args.continuous, args.files_per_batch
+        started = [S.start_clean_stream(spark, args.source, f"{args.out}/cleaned", args.checkpoint, now, per),
+                   S.start_funnel_stream(spark, args.source, f"{args.out}/funnel", args.checkpoint, now, per),
+                   S.start_model_report_stream(spark, args.source, f"{args.out}/model", args.checkpoint, now, per),
+                   S.start_market_report_stream(spark, args.source, f"{args.out}/market", args.checkpoint, now, per)]
         for query in started:
             S.run_to_end(query)
     elif args.job == "quarantine":

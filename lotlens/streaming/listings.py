@@ -51,18 +51,18 @@ def read_current(spark: SparkSession, out: str, keys: list[str]) -> DataFrame:
 
 
 def start_clean_stream(spark: SparkSession, source: str, table_out: str, checkpoint: str,
-                       available_now: bool = True) -> StreamingQuery:
+                       available_now: bool = True, files_per_batch: int = 1) -> StreamingQuery:
     """Append the cleaned rows of every arriving delivery to the Parquet table ``table_out``."""
-    cleaned = clean_listings(listing_stream(spark, source))
+    cleaned = clean_listings(listing_stream(spark, source, files_per_batch))
     writer = (cleaned.writeStream.format("parquet").option("path", table_out)
               .option("checkpointLocation", f"{checkpoint}/clean").outputMode("append"))
     return _start(writer, available_now)
 
 
 def start_funnel_stream(spark: SparkSession, source: str, funnel_out: str, checkpoint: str,
-                        available_now: bool = True) -> StreamingQuery:
+                        available_now: bool = True, files_per_batch: int = 1) -> StreamingQuery:
     """Keep running counts of rows leaving at each cleaning step."""
-    steps = listing_stream(spark, source).select(rejection_step().alias("step"))
+    steps = listing_stream(spark, source, files_per_batch).select(rejection_step().alias("step"))
     counts = steps.groupBy("step").agg(F.count(F.lit(1)).alias("n_rows"))
     writer = (counts.writeStream.outputMode("update").foreachBatch(_updates(funnel_out))
               .option("checkpointLocation", f"{checkpoint}/funnel"))
@@ -70,9 +70,9 @@ def start_funnel_stream(spark: SparkSession, source: str, funnel_out: str, check
 
 
 def start_model_report_stream(spark: SparkSession, source: str, report_out: str, checkpoint: str,
-                              available_now: bool = True) -> StreamingQuery:
+                              available_now: bool = True, files_per_batch: int = 1) -> StreamingQuery:
     """Keep per (make, model, year) partials of the model report in the state store."""
-    cleaned = clean_listings(listing_stream(spark, source))
+    cleaned = clean_listings(listing_stream(spark, source, files_per_batch))
     partials = cleaned.groupBy(*MODEL_KEYS, "year").agg(
         F.count(F.lit(1)).alias("num_cars"), F.min("price").alias("min_price"),
         F.max("price").alias("max_price"), *exact_mean_parts("price", "price"))
@@ -82,10 +82,10 @@ def start_model_report_stream(spark: SparkSession, source: str, report_out: str,
 
 
 def start_market_report_stream(spark: SparkSession, source: str, report_out: str, checkpoint: str,
-                               available_now: bool = True) -> StreamingQuery:
+                               available_now: bool = True, files_per_batch: int = 1) -> StreamingQuery:
     """Keep per (city, year, band, word) counts in the state store, the null word of a group
     holding its listing count and day sums (the batch report's own aggregation)."""
-    cleaned = clean_listings(listing_stream(spark, source))
+    cleaned = clean_listings(listing_stream(spark, source, files_per_batch))
     counts = market.word_and_group_counts(market.with_band(cleaned), list(MARKET_KEYS))
     writer = (counts.writeStream.outputMode("update").foreachBatch(_updates(report_out))
               .option("checkpointLocation", f"{checkpoint}/market"))
