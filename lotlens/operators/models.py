@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from lotlens.functions.numeric import PART_SUFFIXES, exact_mean_parts, finish_mean, merge_mean_parts
+from lotlens.functions.numeric import exact_mean_parts, finish_mean, merge_mean_parts
 from lotlens.schema import MODEL_COLUMNS, MODEL_KEYS
 
 REPORT_COLUMNS = ("make_name", "model_name", "num_cars", "min_price", "max_price", "avg_price", "years")

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import bisect
 
-from pyspark.sql import functions as F
 
 from lotlens.operators import market, models, quality
 from lotlens.plans import cleaning, reports

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
-
 from lotlens.operators import cleaning, quality
 from lotlens.schema import WORK_SCHEMA
 
