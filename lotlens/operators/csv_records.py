@@ -18,7 +18,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from lotlens.operators.partitioning import spread
 
 # A line that, read from outside quotes, ends inside an unterminated quoted field.
 _QUOTED = r'"(?:[^"]|"")*+'
@@ -100,11 +99,15 @@ def csv_records(lines: DataFrame, block_lines: int = BLOCK_LINES, group_blocks:
     ``start_no`` is the line number where the record begins; ``terminated`` is false only for a
     record cut off by the end of its file inside quotes.
     """
-    base = spread(lines).select(
-        "file_id", "line_no", "line",
+    # Lines move once, to their block's partition; the regular expressions then run there, in
+    # parallel over blocks, and the scans below need no further shuffle.
+    blocked = (lines.select("file_id", "line_no", "line",
+                            F.floor(F.col("line_no") / F.lit(block_lines)).alias("_blk"))
+               .repartition("file_id", "_blk"))
+    base = blocked.select(
+        "file_id", "line_no", "line", "_blk",
         F.col("line").rlike(ENDS_QUOTED).alias("_a"),
-        F.concat(F.lit('"'), F.col("line")).rlike(ENDS_QUOTED).alias("_b"),
-        F.floor(F.col("line_no") / F.lit(block_lines)).alias("_blk"))
+        F.concat(F.lit('"'), F.col("line")).rlike(ENDS_QUOTED).alias("_b"))
     part, prev = ["file_id", "_blk"], Window.partitionBy("file_id", "_blk").orderBy("line_no")
     scanned = _prefix(base, part, "line_no", "_a", "_b", "_in")
     scanned = (scanned
