@@ -108,3 +108,9 @@ def test_partitioning_never_changes_reports(spark, sf001):
         finally:
             spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert results[0] == results[1]
+
+
+def test_model_report_group_without_prices(spark):
+    rows = [("Fiat", "Uno", None, 2001), ("Fiat", "Uno", None, None), ("Fiat", "Punto", 5.0, 2003)]
+    report = {r["model_name"]: tuple(r)[2:] for r in models.model_report(spark.createDataFrame(rows, MODEL_SCHEMA)).collect()}
+    assert report == {"Uno": (2, None, None, None, [2001]), "Punto": (1, 5.0, 5.0, 5.0, [2003])}
