@@ -92,13 +92,21 @@ def exact_quantiles(df: DataFrame, column: str, probs: list[float], mantissa_bit
 
     With the n non-null values sorted as x0..x(n-1), the quantile at p is
     ``x(i) + (x(i+1) - x(i)) * f`` where i and f are the whole and fractional parts of (n-1)*p.
-    Values become a histogram (value, count); per-bucket counts locate the buckets holding the
-    wanted ranks, and only those few buckets are ranked value by value.
     """
-    spark = df.sparkSession
     v = F.col(column)
-    hist = (df.where(v.isNotNull() & ~F.isnan(v)).groupBy(column).agg(F.count(F.lit(1)).alias("_w"))
-            .withColumn("_b", value_bucket(F.col(column), mantissa_bits)))
+    hist = df.where(v.isNotNull() & ~F.isnan(v)).groupBy(column).agg(F.count(F.lit(1)).alias("_w"))
+    # Several steps read the histogram; writing it once keeps the input from being scanned again.
+    return histogram_quantiles(hist.checkpoint(eager=True), column, "_w", probs, mantissa_bits)
+
+
+def histogram_quantiles(hist: DataFrame, column: str, weight: str, probs: list[float],
+                        mantissa_bits: int = 6) -> DataFrame:
+    """Exact quantiles (as :func:`exact_quantiles`) from a histogram of distinct values and their
+    counts. Repeated values cost nothing here; per-bucket counts locate the buckets holding the
+    wanted ranks, and only those few buckets are ranked value by value. The histogram is read
+    several times, so it should be materialised (checkpointed) rather than a deep lineage."""
+    spark = hist.sparkSession
+    hist = hist.select(column, F.col(weight).alias("_w")).withColumn("_b", value_bucket(F.col(column), mantissa_bits))
     offsets = _bucket_offsets(hist.groupBy("_b").agg(F.sum("_w").alias("_size")), "_size")
     wanted = spark.createDataFrame([(i, float(p)) for i, p in enumerate(probs)], "_qi int, _p double")
     targets = (wanted.crossJoin(offsets.agg(F.max("_total").alias("_n")))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from lotlens.operators.cleaning import RULES, complete, missing, rejection_step
-from lotlens.operators.ordering import exact_quantiles
+from lotlens.operators.ordering import histogram_quantiles
 from lotlens.schema import WORK_COLUMNS
 
 IQR_K = 1.5
@@ -53,10 +53,43 @@ def fences_from_quartiles(q: DataFrame, k: float = IQR_K) -> DataFrame:
             .select("q1", "q3", "iqr", "lower_fence", "upper_fence"))
 
 
+def price_histogram(cleaned: DataFrame, column: str = "price") -> DataFrame:
+    """(price, n): each distinct value of ``column`` with its number of rows (partial
+    aggregation, so a value held by a third of the rows costs one row per task)."""
+    v = F.col(column)
+    hist = cleaned.where(v.isNotNull() & ~F.isnan(v)).groupBy(column).agg(F.count(F.lit(1)).alias("n"))
+    # The fences and the outlier count both read it; writing it once keeps the listings from
+    # being scanned again for each (the histogram is far smaller than the rows).
+    return hist.checkpoint(eager=True)
+
+
+def fences_from_histogram(hist: DataFrame, column: str = "price", weight: str = "n",
+                          k: float = IQR_K) -> DataFrame:
+    """Exact, linearly interpolated quartiles and fences from a (value, count) histogram."""
+    q = histogram_quantiles(hist, column, weight, [0.25, 0.75])
+    return fences_from_quartiles(q.select(F.col("q0").alias("q1"), F.col("q1").alias("q3")), k)
+
+
+def outliers_from_histogram(hist: DataFrame, fences: DataFrame, column: str = "price",
+                            weight: str = "n") -> DataFrame:
+    """(n_rows, n_outliers, share) from a histogram and one row of fences (broadcast)."""
+    joined = hist.crossJoin(F.broadcast(fences.select("lower_fence", "upper_fence")))
+    return (joined.agg(F.sum(weight).alias("n_rows"),
+                       F.coalesce(F.sum(F.when(_outside(fences, column), F.col(weight))), F.lit(0)).alias("n_outliers"))
+            .select(F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows"),
+                    F.col("n_outliers").cast("bigint").alias("n_outliers"))
+            .withColumn("share", F.try_divide(F.col("n_outliers"), F.col("n_rows")).cast("double")))
+
+
 def iqr_fences(cleaned: DataFrame, column: str = "price", k: float = IQR_K) -> DataFrame:
     """Exact, linearly interpolated quartiles of ``column`` and the outlier fences (one row)."""
-    q = exact_quantiles(cleaned.select(column), column, [0.25, 0.75])
-    return fences_from_quartiles(q.select(F.col("q0").alias("q1"), F.col("q1").alias("q3")), k)
+    return fences_from_histogram(price_histogram(cleaned, column), column, "n", k)
+
+
+def exact_outlier_summary(cleaned: DataFrame, column: str = "price", k: float = IQR_K) -> DataFrame:
+    """(n_rows, n_outliers, share) against the exact fences, from one scan of the rows."""
+    hist = price_histogram(cleaned, column)
+    return outliers_from_histogram(hist, fences_from_histogram(hist, column, "n", k), column)
 
 
 def approx_iqr_fences(cleaned: DataFrame, column: str = "price", k: float = IQR_K,
@@ -86,29 +119,40 @@ def price_outliers(cleaned: DataFrame, fences: DataFrame, column: str = "price")
     return joined.where(_outside(fences, column)).select(*cols)
 
 
-def quality_profile(raw: DataFrame, cleaned: DataFrame, fences: DataFrame) -> DataFrame:
-    """(metric, n, share): every figure of the cleaning step in one long table.
+def quality_profile(raw: DataFrame, column: str = "price", k: float = IQR_K) -> DataFrame:
+    """(metric, n, share): every figure of the cleaning step in one long table, from one scan.
 
     Metrics: rows, null_<column> for the seven columns, incomplete, rejected_incomplete,
     rejected_blank_name, rejected_price, rejected_year, kept and price_outliers. Shares divide by
     the input rows, except price_outliers, which divides by the kept rows.
+
+    One aggregation grouped by the kept price (null for rejected rows) yields everything: its
+    rows add up to the counts, and its non-null rows are the price histogram of the cleaned
+    table, from which the fences and the outliers follow. That aggregate is checkpointed, so the
+    listings are scanned exactly once.
     """
     step = rejection_step()
-    aggs = [F.count(F.lit(1)).alias("rows")]
-    aggs += [F.count_if(missing(c)).alias(f"null_{c}") for c in WORK_COLUMNS]
-    aggs += [F.count_if(~complete()).alias("incomplete")]
     names = {1: "rejected_incomplete", 2: "rejected_blank_name", 3: "rejected_price",
              4: "rejected_year", 5: "kept"}
-    aggs += [F.count_if(step == s).alias(n) for s, n in names.items()]
-    wide = raw.agg(*aggs)
-    metrics = ["rows"] + [f"null_{c}" for c in WORK_COLUMNS] + ["incomplete"] + list(names.values())
-    counts = wide.crossJoin(outlier_summary(cleaned, fences).select(F.col("n_outliers").alias("price_outliers")))
-    order = {m: i for i, m in enumerate(metrics + ["price_outliers"])}
-    long = counts.unpivot([F.col("rows").alias("_rows"), F.col("kept").alias("_kept")],
-                          metrics + ["price_outliers"], "metric", "n")
-    share = F.when(F.col("metric") == "price_outliers", F.try_divide(F.col("n"), F.col("_kept"))) \
-        .otherwise(F.try_divide(F.col("n"), F.col("_rows")))
-    ordinal = F.create_map(*[x for m, i in order.items() for x in (F.lit(m), F.lit(i))])
+    counts = {"rows": F.lit(True)}
+    counts.update({f"null_{c}": missing(c) for c in WORK_COLUMNS})
+    counts["incomplete"] = ~complete()
+    counts.update({n: step == s for s, n in names.items()})
+    per_price = raw.groupBy(F.when(step == 5, F.col(column)).alias("_kept_price")).agg(
+        *[F.count_if(cond).alias(name) for name, cond in counts.items()])
+    # Read by the totals, the fences and the outlier count: written once, so the listings are
+    # scanned once.
+    per_price = per_price.checkpoint(eager=True)
+    wide = per_price.agg(*[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts])
+    hist = per_price.where(F.col("_kept_price").isNotNull()).select(F.col("_kept_price").alias(column),
+                                                                     F.col("kept").alias("n"))
+    outliers = outliers_from_histogram(hist, fences_from_histogram(hist, column, "n", k), column)
+    metrics = list(counts) + ["price_outliers"]
+    both = wide.crossJoin(outliers.select(F.col("n_outliers").alias("price_outliers")))
+    long = both.unpivot([F.col("rows").alias("_rows"), F.col("kept").alias("_kept")], metrics, "metric", "n")
+    share = (F.when(F.col("metric") == "price_outliers", F.try_divide(F.col("n"), F.col("_kept")))
+             .otherwise(F.try_divide(F.col("n"), F.col("_rows"))))
+    ordinal = F.create_map(*[x for i, m in enumerate(metrics) for x in (F.lit(m), F.lit(i))])
     return (long.select("metric", F.col("n").cast("bigint").alias("n"), share.cast("double").alias("share"),
                         ordinal[F.col("metric")].alias("_o"))
             .orderBy("_o").drop("_o"))

@@ -120,7 +120,7 @@ def approx_iqr_fences(spark: SparkSession, tables: str) -> DataFrame:
 def outlier_summary(spark: SparkSession, tables: str) -> DataFrame:
     """(n_rows, n_outliers, share): cleaned listings priced outside the exact fences."""
     cleaned = cleaned_listings(spark, tables)
-    return quality.outlier_summary(cleaned, quality.iqr_fences(cleaned))
+    return quality.exact_outlier_summary(cleaned)
 
 
 def approx_outlier_summary(spark: SparkSession, tables: str) -> DataFrame:
@@ -139,9 +139,7 @@ def price_outliers(spark: SparkSession, tables: str) -> DataFrame:
 
 def listing_quality_profile(spark: SparkSession, tables: str) -> DataFrame:
     """Every figure of the cleaning step in one long (metric, n, share) table."""
-    raw = raw_listings(spark, tables)
-    cleaned = cleaning.clean_listings(raw)
-    return quality.quality_profile(raw, cleaned, quality.iqr_fences(cleaned))
+    return quality.quality_profile(raw_listings(spark, tables))
 
 
 def run_cleaning(spark: SparkSession, listings_path: str, output_path: str,
@@ -152,7 +150,7 @@ def run_cleaning(spark: SparkSession, listings_path: str, output_path: str,
     raw = read_listings(spark, listings_path, fmt)
     cleaned = cleaning.clean_listings(raw)
     write_version(cleaned, output_path, "csv", CSV_WRITE_OPTIONS)
-    return quality.quality_profile(raw, cleaned, quality.iqr_fences(cleaned))
+    return quality.quality_profile(raw)
 
 
 def _profile_sql() -> str:
@@ -182,8 +180,6 @@ def delivery_quality_profile(spark: SparkSession, tables: str) -> DataFrame:
     a bad delivery before it is merged. Fences are those of the delivery itself."""
     frames = []
     for name in ("listings", "listing_updates"):
-        raw = read_listings(spark, table_path(tables, name))
-        cleaned = cleaning.clean_listings(raw)
-        profile = quality.quality_profile(raw, cleaned, quality.iqr_fences(cleaned))
+        profile = quality.quality_profile(read_listings(spark, table_path(tables, name)))
         frames.append(profile.select(F.lit(name).alias("delivery"), "*"))
     return frames[0].unionByName(frames[1])

@@ -62,15 +62,13 @@ def test_fences_and_outliers(spark):
     assert (fences["q1"], fences["q3"], fences["lower_fence"], fences["upper_fence"]) == (12000, 16000, 6000, 22000)
     summary = quality.outlier_summary(cleaned, quality.iqr_fences(cleaned)).first()
     assert (summary["n_rows"], summary["n_outliers"], summary["share"]) == (5, 1, 0.2)
+    assert tuple(quality.exact_outlier_summary(cleaned).first()) == (5, 1, 0.2)
     out = quality.price_outliers(cleaned, quality.iqr_fences(cleaned)).collect()
     assert [r["price"] for r in out] == [100000.0]
 
 
 def test_profile(spark):
-    raw = golden(spark)
-    cleaned = cleaning.clean_listings(raw)
-    prof = {r["metric"]: (r["n"], r["share"]) for r in
-            quality.quality_profile(raw, cleaned, quality.iqr_fences(cleaned)).collect()}
+    prof = {r["metric"]: (r["n"], r["share"]) for r in quality.quality_profile(golden(spark)).collect()}
     assert prof["rows"] == (12, 1.0)
     assert prof["kept"][0] == 5 and prof["rejected_year"][0] == 2
     assert prof["price_outliers"] == (1, 0.2)
