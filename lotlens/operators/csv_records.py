@@ -152,10 +152,20 @@ def unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), F.concat(F.replace(body, F.lit('""'), F.lit('"')), tail)).otherwise(field)
 
 
+def raw_fields(record: Column) -> Column:
+    """The raw text of a record's fields, in order, quotes still in place."""
+    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(FIELD_RE), 1)
+
+
+def field_value(raw: Column, i: int) -> Column:
+    """The value of field ``i`` (0-based) of :func:`raw_fields`; null when missing or empty.
+    Plain expressions per bound field keep the unquoting in generated code."""
+    return F.nullif(unquote(F.get(raw, i)), F.lit(""))
+
+
 def record_fields(record: Column) -> Column:
-    """The values of a record's fields, in order; empty values are null."""
-    raw = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(FIELD_RE), 1)
-    return F.transform(raw, lambda f: F.nullif(unquote(f), F.lit("")))
+    """The values of all of a record's fields, in order; empty values are null."""
+    return F.transform(raw_fields(record), lambda f: F.nullif(unquote(f), F.lit("")))
 
 
 def typed_records(lines: DataFrame, names: list[str], types: dict, skip_records: tuple[str, ...] = (),
@@ -168,10 +178,10 @@ def typed_records(lines: DataFrame, names: list[str], types: dict, skip_records:
     recs = recs.where((F.col("start_no") != 1) & (F.col("record") != ""))
     if skip_records:
         recs = recs.where(~F.col("record").isin(*skip_records))
-    fields = recs.select("file_id", record_fields(F.col("record")).alias("_f"))
+    fields = recs.select("file_id", raw_fields(F.col("record")).alias("_f"))
     cols = []
     for i, name in enumerate(names):
-        value = F.get(F.col("_f"), i)
+        value = field_value(F.col("_f"), i)
         parser = types.get(name)
         cols.append((parser(value) if parser else value).alias(name))
     return fields.select("file_id", *cols)
@@ -185,11 +195,11 @@ def unparsed_fields(lines: DataFrame, names: list[str], types: dict, skip_record
     recs = recs.where((F.col("start_no") != 1) & (F.col("record") != ""))
     if skip_records:
         recs = recs.where(~F.col("record").isin(*skip_records))
-    fields = recs.select("file_id", "start_no", record_fields(F.col("record")).alias("_f"))
+    fields = recs.select("file_id", "start_no", raw_fields(F.col("record")).alias("_f"))
     checks = []
     for i, name in enumerate(names):
         if name in types:
-            raw = F.get(F.col("_f"), i)
+            raw = field_value(F.col("_f"), i)
             bad = raw.isNotNull() & types[name](raw).isNull()
             checks.append(F.when(bad, F.struct(F.lit(name).alias("field"), raw.alias("text"))))
     found = F.filter(F.array(*checks), lambda c: c.isNotNull())
