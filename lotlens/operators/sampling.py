@@ -41,12 +41,22 @@ def subset_of(position: Column, n: Column, percents=SUBSET_PERCENTS) -> Column:
     return tier
 
 
+def subsets_holding(position: Column, n: Column, percents=SUBSET_PERCENTS) -> Column:
+    """The ascending percents whose prefix subset holds ``position``: every percent from the
+    smallest one holding it upwards (an empty array if none does)."""
+    ordered = sorted(percents)
+    first = F.lit(None).cast("int")
+    for i, pct in reversed(list(enumerate(ordered, start=1))):
+        first = F.when(position <= F.floor(n * F.lit(pct) / F.lit(100)), F.lit(i)).otherwise(first)
+    pcts = F.array(*[F.lit(p) for p in ordered])
+    start = F.coalesce(first, F.lit(len(ordered) + 1))
+    return F.slice(pcts, F.least(start, F.lit(len(ordered))), F.lit(len(ordered) + 1) - start)
+
+
 def nested_samples(positioned: DataFrame, n: Column, percents=SUBSET_PERCENTS) -> DataFrame:
     """Rows of every nested prefix subset, tagged ``pct``: a row appears once per subset that
     holds it (position <= floor(n * pct / 100))."""
-    pcts = F.array(*[F.lit(p) for p in sorted(percents)])
-    member = F.filter(pcts, lambda p: positioned["position"] <= F.floor(n * p / F.lit(100)))
-    return positioned.withColumn("pct", F.explode(member))
+    return positioned.withColumn("pct", F.explode(subsets_holding(positioned["position"], n, percents)))
 
 
 def bernoulli_sample(df: DataFrame, fraction: float, seed: int = DEFAULT_SEED,
