@@ -4,8 +4,9 @@ A file is its lines in ``line_no`` order joined by line feeds. Whether a line br
 record depends on whether it falls inside a quoted field, which depends on everything before it
 in the file. Instead of reading a file in one task, each line is summarised as a function of
 its entry state (outside or inside quotes) to its exit state. Such functions compose, so a
-prefix scan gives every line's entry state: inside fixed-size blocks of lines, then inside
-groups of blocks, then across the group summaries of a file (one per 2^32 lines by default).
+prefix scan gives every line's entry state: inside fixed-size blocks of lines, then across the
+block summaries of a file -- or, for a file with more blocks than a group, inside groups of
+blocks and then across the group summaries (one per 2^32 lines by default).
 Only records that span lines are grouped.
 
 Field rules: a field that starts with a double quote runs to the matching closing quote and
