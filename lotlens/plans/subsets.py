@@ -91,8 +91,12 @@ def model_report_by_subset(spark: SparkSession, tables: str, seed: int = DEFAULT
     shuffled = sampling.seeded_shuffle(cleaned_listings(spark, tables), seed, total_name="_n")
     tiered = shuffled.withColumn("_tier", sampling.subset_of(F.col("position"), F.col("_n"), ALL_PERCENTS))
     partials = models.model_partials(tiered.select("_tier", *MODEL_COLUMNS), by=("_tier",))
-    pcts = F.array(*[F.lit(p) for p in ALL_PERCENTS])
-    expanded = partials.withColumn("pct", F.explode(F.filter(pcts, lambda p: p >= F.col("_tier")))).drop("_tier")
+    ordered = sorted(ALL_PERCENTS)
+    start = F.lit(None).cast("int")
+    for i, pct in reversed(list(enumerate(ordered, start=1))):
+        start = F.when(F.col("_tier") == pct, F.lit(i)).otherwise(start)
+    holding = F.slice(F.array(*[F.lit(p) for p in ordered]), start, F.lit(len(ordered) + 1) - start)
+    expanded = partials.withColumn("pct", F.explode(holding)).drop("_tier")
     merged = models.merge_model_partials(expanded, by=("pct",))
     return models.finish_model_report(merged, by=("pct",)).withColumn("pct", F.col("pct").cast("int"))
 
