@@ -67,3 +67,11 @@ def test_nested_samples_sizes_and_nesting(spark):
         by_pct.setdefault(r["pct"], set()).add(r["v"])
     assert {p: len(s) for p, s in by_pct.items()} == {10: 9, 30: 27, 50: 45, 70: 63}
     assert by_pct[10] <= by_pct[30] <= by_pct[50] <= by_pct[70]
+
+
+def test_subsets_holding_edges(spark):
+    from lotlens.operators.sampling import subsets_holding
+    df = spark.range(1, 8).select(F.col("id").alias("p"))
+    got = {r["p"]: r["s"] for r in df.select("p", subsets_holding(F.col("p"), F.lit(7)).alias("s")).collect()}
+    # 10 % of 7 rows holds none, 30 % holds 2, 50 % holds 3 and 70 % holds 4 rows.
+    assert got == {1: [30, 50, 70], 2: [30, 50, 70], 3: [50, 70], 4: [70], 5: [], 6: [], 7: []}
