@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from zstandard import ZstdCompressor, ZstdDecompressor
 
 PRIME = (1 << 61) - 1
 _P = np.uint64(PRIME)
@@ -155,15 +156,16 @@ def window_hashes(values: np.ndarray, width: int, base: int) -> np.ndarray:
 
 
 def pack(values: np.ndarray) -> bytes:
-    """Integers as bytes that compress well: differences, with the bytes of equal weight together."""
+    """64-bit integers as few bytes: differences, bytes of equal weight together, compressed."""
     values = np.ascontiguousarray(values).view(np.uint64)
     steps = np.diff(values, prepend=np.uint64(0))
-    return steps.view(np.uint8).reshape(-1, 8).T.tobytes()
+    return ZstdCompressor(level=1).compress(steps.view(np.uint8).reshape(-1, 8).T.tobytes())
 
 
 def unpack(data: bytes) -> np.ndarray:
     """The signed integers that `pack` was given."""
-    steps = np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
+    steps = np.frombuffer(ZstdDecompressor().decompress(data), np.uint8)
+    steps = np.ascontiguousarray(steps.reshape(8, -1).T).view(np.uint64).ravel()
     return np.cumsum(steps, dtype=np.uint64).view(np.int64)
 
 

@@ -26,7 +26,7 @@ from .storage import rows_by_part, shuffle_partitions
 WINDOW_BASE = 0x0F1E2D3C4B5A6978
 _PACKED = "part int, docs binary, places binary, hashes binary"
 _WORD = re.compile(rb"[^\x20\x09-\x0D]+")
-_MERGE = 1 << 20
+_MERGE = 1 << 19
 
 
 def _packed(rows: list[tuple]) -> pa.RecordBatch:
@@ -46,7 +46,7 @@ def _later(hashes: np.ndarray, docs: np.ndarray) -> np.ndarray:
 
 def _windows(batches: Iterator[pa.RecordBatch], window: int, parts: int) -> Iterator[pa.RecordBatch]:
     """Hashes of all windows by hash range; those settled within the slice have no hash."""
-    for part in text_slices(batches, "text"):
+    for part in text_slices(batches, "text", 2 << 20):
         words = hash_words(part.column("text"))
         hashes = window_hashes(words.hashes, window, WINDOW_BASE)
         text = words.text_of
