@@ -54,12 +54,11 @@ class ExampleIndex:
     prior: float
 
     @classmethod
-    def fit(cls, texts: pa.Array, toxic: np.ndarray, ids: np.ndarray, max_terms: int, cover: int = 3) -> ExampleIndex:
+    def fit(cls, texts: pa.Array, toxic: np.ndarray, ids: np.ndarray, max_terms: int, cover: int = 2) -> ExampleIndex:
         """Choose the terms and index the examples."""
-        text, term = word_beginnings(texts)
-        pairs = np.unique(np.stack([term, text.astype(np.uint64)]), axis=1) if len(term) else np.zeros((2, 0), np.uint64)
-        terms = _marking_terms(pairs[0], pairs[1].astype(np.int64), toxic, max_terms, cover)
-        counts = _count_terms(text, term, terms, len(toxic))
+        text, term, times = _distinct_terms(texts)
+        terms = _marking_terms(term, text, toxic, max_terms, cover)
+        counts = _count_terms(text, term, terms, len(toxic), times)
         idf = np.log1p(len(toxic) / np.maximum(1, (counts > 0).sum(0)))
         vectors = _unit_vectors(counts, idf)
         order = np.lexsort(vectors.T)
@@ -90,6 +89,23 @@ class ExampleIndex:
         return float((weights @ self.toxic[near] + 0.1 * self.prior) / (weights.sum() + 0.1)), self.ids[near].tolist()
 
 
+def _distinct_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text number, term and count of the different terms of each text, sorted by term. Texts are
+    taken a megabyte at a time, so long ones need little more memory than short ones."""
+    found, before = [(np.zeros(0, np.int32), np.zeros(0, np.uint64), np.zeros(0, np.int32))], 0
+    for part in text_slices([pa.RecordBatch.from_arrays([texts], ["text"])], "text", 1 << 20):
+        text, term = word_beginnings(part.column("text"))
+        order = np.lexsort((text, term))
+        text, term = text[order], term[order]
+        new = np.flatnonzero(np.concatenate([[True], (term[1:] != term[:-1]) | (text[1:] != text[:-1])])) if len(term) else []
+        times = np.diff(np.append(new, len(term)))
+        found.append(((text[new] + before).astype(np.int32), term[new], times.astype(np.int32)))
+        before += part.num_rows
+    text, term, times = map(np.concatenate, zip(*found))
+    order = np.argsort(term, kind="stable")
+    return text[order], term[order], times[order]
+
+
 def _marking_terms(term: np.ndarray, text: np.ndarray, toxic: np.ndarray, most: int, cover: int) -> np.ndarray:
     """Terms that nearly only toxic examples hold, each new one for examples that still have few.
 
@@ -120,13 +136,13 @@ def _marking_terms(term: np.ndarray, text: np.ndarray, toxic: np.ndarray, most:
     return np.sort(np.array(chosen, np.uint64))
 
 
-def _count_terms(text: np.ndarray, term: np.ndarray, terms: np.ndarray, texts: int) -> np.ndarray:
+def _count_terms(text: np.ndarray, term: np.ndarray, terms: np.ndarray, texts: int, times: np.ndarray | None = None) -> np.ndarray:
     """How often each text has each of the given terms."""
     counts = np.zeros((texts, len(terms)), np.int32)
     if len(terms):
         at = np.minimum(np.searchsorted(terms, term), len(terms) - 1)
         hit = terms[at] == term
-        np.add.at(counts, (text[hit], at[hit]), 1)
+        np.add.at(counts, (text[hit], at[hit]), 1 if times is None else times[hit])
     return counts
 
 
