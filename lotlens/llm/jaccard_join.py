@@ -11,6 +11,8 @@ How the work is spread:
   per slice of the input.
 * Shingles are counted in hash ranges; only those in two or more different sets return to their
   sets. A set that has too few of them cannot have a partner and is out.
+* Shingles that exactly the same sets hold are bundled, so a passage that two documents share is one
+  item with a weight, however long it is.
 * Within a group that shares a prefix shingle, every set is first compared with one centre only.
   What remains between sets that are still in different components is compared in a second step, so
   no link is lost, and a family of copies costs about one comparison for each member.
@@ -109,38 +111,51 @@ def _count(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordB
         new = np.ones(len(value), bool)
         new[1:] = (value[1:] != value[:-1]) | (key[1:] != key[:-1])
         value, key, size = value[new], key[new], size[new]
-        _, run, count = np.unique(value, return_inverse=True, return_counts=True)
-        count = count[run]
+        start = np.flatnonzero(np.concatenate([[True], value[1:] != value[:-1]])) if len(value) else np.zeros(0, np.int64)
+        count = np.diff(np.append(start, len(value)))
+        owners = mix(np.add.reduceat(mix(key.view(np.uint64)), start)) if len(start) else np.zeros(0, np.uint64)
+        owners, count = np.repeat(owners, count), np.repeat(count, count)
         keep = np.flatnonzero(count > 1)
         keep = keep[np.lexsort((key[keep], key[keep] % parts))]
         ends = np.searchsorted(key[keep] % parts, np.arange(parts + 1))
-        out = [(1, int(p), None, pack(key[at]), pack(size[at]), planes(value[at]), pack(count[at])) for p in np.flatnonzero(np.diff(ends)) for at in [keep[ends[p] : ends[p + 1]]]]
+        out = [(1, int(p), None, pack(key[at]), pack(size[at]), planes(owners[at]), pack(count[at])) for p in np.flatnonzero(np.diff(ends)) for at in [keep[ends[p] : ends[p + 1]]]]
         if out:
             yield _packed(out)
 
 
 def _prefixes(batches: Iterator[pa.RecordBatch], percent: int, orders: int) -> Iterator[pa.RecordBatch]:
-    """Sets that can have a partner: size, shared shingles, and the shared part of each prefix."""
+    """Sets that can have a partner: size, shared shingles, their bundles, and the prefixes.
+
+    Shingles that the same sets hold form a bundle, which stands for all of them: two sets share
+    either the whole bundle or none of it. Bundles stay together in every order; one that the end of
+    a prefix would cut belongs to it."""
     for _, rows in rows_by_part(batches):
         rows = list(rows)
-        value = np.concatenate([from_planes(r["shingles"]) for r in rows])
+        owners = np.concatenate([from_planes(r["shingles"]) for r in rows])
         key = np.concatenate([unpack(r["sets"]) for r in rows])
         size = np.concatenate([unpack(r["sizes"]) for r in rows])
         count = np.concatenate([unpack(r["counts"]) for r in rows])
-        order = np.lexsort((value, key))
-        key, value, size, count = key[order], value[order], size[order], count[order]
+        order = np.lexsort((owners, key))
+        key, owners = key[order], owners[order]
+        new = np.flatnonzero(np.concatenate([[True], (key[1:] != key[:-1]) | (owners[1:] != owners[:-1])]))
+        times = np.diff(np.append(new, len(key)))
+        key, owners, size, count = key[new], owners[new], size[order][new], count[order][new]
         starts = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
         out = []
         for a, b in zip(starts.tolist(), [*starts[1:].tolist(), len(key)]):
-            n, shared = int(size[a]), b - a
+            n, shared = int(size[a]), int(times[a:b].sum())
             if 100 * shared < percent * n:
                 continue
             length = n - -(-percent * n // 100) + 1 - (n - shared)
-            own, rare = value[a:b], count[a:b]
-            heads = [own[np.lexsort((mix(own + np.uint64(k)), rare))[:length]].view(np.int64) for k in range(orders)]
-            out.append((int(key[a]), n, shared, own.view(np.int64), heads))
+            own, heads = owners[a:b], []
+            for k in range(orders):
+                by = np.lexsort((mix(own + np.uint64(k)), count[a:b]))
+                before = np.cumsum(times[a:b][by]) - times[a:b][by]
+                heads.append(own[by[before < length]].view(np.int64))
+            out.append((int(key[a]), n, shared, [{"owners": o, "times": t} for o, t in zip(own.view(np.int64).tolist(), times[a:b].tolist())], heads))
         if out:
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), [pa.int64(), pa.int32(), pa.int32(), pa.list_(pa.int64()), pa.list_(pa.list_(pa.int64()))])], ["key", "n", "shared", "shingles", "heads"])
+            bundle = pa.list_(pa.struct([("owners", pa.int64()), ("times", pa.int32())]))
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), [pa.int64(), pa.int32(), pa.int32(), bundle, pa.list_(pa.list_(pa.int64()))])], ["key", "n", "shared", "bundles", "heads"])
 
 
 def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,16 +170,16 @@ def _possible(percent: int) -> str:
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    left = sets.select(F.col("key").alias("a"), F.col("n").alias("n_a"), F.col("shingles").alias("of_a"))
-    right = sets.select(F.col("key").alias("b"), F.col("n").alias("n_b"), F.col("shingles").alias("of_b"))
-    both = pairs.join(left, "a").join(right, "b").select("a", "b", (F.col("n_a") + F.col("n_b")).alias("sizes"), F.size(F.array_intersect("of_a", "of_b")).alias("common"))
+    left = sets.select(F.col("key").alias("a"), F.col("n").alias("n_a"), F.col("bundles").alias("of_a"))
+    right = sets.select(F.col("key").alias("b"), F.col("n").alias("n_b"), F.col("bundles").alias("of_b"))
+    both = pairs.join(left, "a").join(right, "b").select("a", "b", (F.col("n_a") + F.col("n_b")).alias("sizes"), F.expr("aggregate(array_intersect(of_a, of_b), 0, (total, bundle) -> total + bundle.times)").alias("common"))
     return both.where(f"100L * common >= {percent}L * (sizes - common)").select("a", "b")
 
 
 def similar_sets(sets: DataFrame, percent: int, orders: int) -> DataFrame:
     """Links (a, b) that connect all sets with the wanted similarity, directly or over others."""
     heads = sets.select("key", "n", "shared", F.posexplode("heads").alias("in_order", "head"))
-    heads = heads.select("key", "n", "shared", "in_order", F.explode("head").alias("shingle"))
+    heads = heads.select("key", "n", "shared", "in_order", F.explode("head").alias("bundle"))
     in_all = (1 << orders) - 1
 
     def under_all(pairs: DataFrame) -> DataFrame:
@@ -173,20 +188,20 @@ def similar_sets(sets: DataFrame, percent: int, orders: int) -> DataFrame:
         return marks.where(f"under = {in_all}").select("a", "b")
 
     centre = F.min(F.struct((F.col("n") - F.col("shared")).alias("own"), "key", "n", "shared")).alias("c")
-    centres = heads.groupBy("in_order", "shingle").agg(centre, F.count("*").alias("sets")).where("sets > 1")
-    centres = centres.select("in_order", "shingle", F.col("c.key").alias("b"), F.col("c.n").alias("n_b"), F.col("c.shared").alias("shared_b"))
-    near = heads.join(centres, ["in_order", "shingle"]).where("key != b").where(_possible(percent))
+    centres = heads.groupBy("in_order", "bundle").agg(centre, F.count("*").alias("sets")).where("sets > 1")
+    centres = centres.select("in_order", "bundle", F.col("c.key").alias("b"), F.col("c.n").alias("n_b"), F.col("c.shared").alias("shared_b"))
+    near = heads.join(centres, ["in_order", "bundle"]).where("key != b").where(_possible(percent))
     links = store(_verified(under_all(near.withColumnRenamed("key", "a")), sets, percent), "near-centre")
 
     label = connected_components(links).withColumnRenamed("node", "key")
     heads = heads.join(label, "key", "left").withColumn("component", F.coalesce("component", "key"))
-    members = heads.select("in_order", "shingle", F.col("key").alias("b"), F.col("n").alias("n_b"), F.col("shared").alias("shared_b"), F.col("component").alias("component_b"))
-    main = heads.groupBy("in_order", "shingle").agg(F.min(F.struct((F.col("n") - F.col("shared")).alias("own"), "key", "component")).alias("c"), F.min("component").alias("low"), F.max("component").alias("high"))
-    main = main.where("low != high").select("in_order", "shingle", F.col("c.component").alias("main"))
-    others = heads.join(main, ["in_order", "shingle"]).where("component != main")
-    rest = others.join(members, ["in_order", "shingle"]).where("component != component_b").where(_possible(percent))
+    members = heads.select("in_order", "bundle", F.col("key").alias("b"), F.col("n").alias("n_b"), F.col("shared").alias("shared_b"), F.col("component").alias("component_b"))
+    main = heads.groupBy("in_order", "bundle").agg(F.min(F.struct((F.col("n") - F.col("shared")).alias("own"), "key", "component")).alias("c"), F.min("component").alias("low"), F.max("component").alias("high"))
+    main = main.where("low != high").select("in_order", "bundle", F.col("c.component").alias("main"))
+    others = heads.join(main, ["in_order", "bundle"]).where("component != main")
+    rest = others.join(members, ["in_order", "bundle"]).where("component != component_b").where(_possible(percent))
     rest = rest.select(F.least("key", "b").alias("a"), F.greatest("key", "b").alias("b"), "in_order")
-    return links.unionByName(_verified(under_all(rest), sets, percent))
+    return store(links.unionByName(_verified(under_all(rest), sets, percent)), "links")
 
 
 def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 75, orders: int = 3) -> DataFrame:
@@ -208,7 +223,7 @@ def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 75, order
     counted = store(counted, "shingles")
     members = counted.where("kind = 0").select("docs", "sets", "sizes").mapInArrow(_members, "doc_id long, key long, n_shingles long")
     shared = counted.where("kind = 1").repartition(shuffle_partitions(spark), "part").sortWithinPartitions("part")
-    sets = store(shared.mapInArrow(partial(_prefixes, percent=percent, orders=orders), "key long, n int, shared int, shingles array<long>, heads array<array<long>>"), "sets")
+    sets = store(shared.mapInArrow(partial(_prefixes, percent=percent, orders=orders), "key long, n int, shared int, bundles array<struct<owners: long, times: int>>, heads array<array<long>>"), "sets")
     label = connected_components(similar_sets(sets, percent, orders)).withColumnRenamed("node", "key")
     members = members.join(label, "key", "left").withColumn("component", F.coalesce("component", "key"))
     smallest = members.where("n_shingles > 0").groupBy("component").agg(F.min("doc_id").alias("smallest"))
