@@ -25,7 +25,8 @@ def plain_double(value: Column | str) -> Column:
     as_dec = v.try_cast("decimal(38,18)").cast("string")
     trimmed = F.regexp_replace(as_dec, r"0+$", "")
     plain = F.when(trimmed.endswith("."), F.concat(trimmed, F.lit("0"))).otherwise(trimmed)
-    return F.coalesce(plain, v.cast("string"))
+    large = F.abs(v).between(1e15, 1.8e308)
+    return F.when(large, F.format_string("%.1f", v.cast("double"))).otherwise(F.coalesce(plain, v.cast("string")))
 
 
 def model_report_line() -> Column:

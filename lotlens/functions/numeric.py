@@ -4,7 +4,7 @@ A sum of doubles depends on the order in which partitions are merged, so the mea
 from an exact sum and a count. Each finite value, rounded to micro-units (6 decimal places),
 enters the sum as two longs: its integer part and its fraction in micro-units. ``v - floor(v)``
 is exact in binary floating point, so below 2^33 the micro-units are exact as well; larger
-values are summed as decimals instead. Long sums stay in generated code and need no decimal
+values are summed as doubles, which no rounding to a few places can notice. Long sums stay in generated code and need no decimal
 object per row. The rounded mean then follows with integer arithmetic:
 ``round(s / n, k) = sign(s) * floor((2 * |s| * 10^k + n) / (2 * n)) / 10^k``.
 """
@@ -16,7 +16,6 @@ from pyspark.sql import Column, functions as F
 MICRO = 10 ** 6
 # Values below this magnitude split exactly into integer part and micro-units.
 SPLIT_LIMIT = float(2 ** 33)
-BIG_DECIMAL = "decimal(38,6)"
 PART_SUFFIXES = ("int", "micro", "big", "n", "bad", "fsum")
 
 
@@ -33,7 +32,7 @@ def _part_aggregates(c: Column) -> list[Column]:
     return [
         F.sum(F.when(small, whole.cast("long"))),
         F.sum(F.when(small, micro)),
-        F.sum(F.when(finite & ~small, c.try_cast(BIG_DECIMAL))),
+        F.sum(F.when(finite & ~small, c.cast("double"))),
         F.count_if(finite),
         F.count_if(special),
         F.sum(F.when(special, c)),
@@ -45,13 +44,14 @@ def _finish(int_sum: Column, micro_sum: Column, big_sum: Column, n: Column, bad:
     factor = 10 ** scale
     # The exact sum in micro-units, as an integral decimal.
     total = (F.coalesce(int_sum, F.lit(0)).cast("decimal(38,0)") * F.lit(MICRO)
-             + F.coalesce(micro_sum, F.lit(0)).cast("decimal(38,0)")
-             + (F.coalesce(big_sum, F.lit(0)).cast(BIG_DECIMAL) * F.lit(MICRO)).cast("decimal(38,0)"))
+             + F.coalesce(micro_sum, F.lit(0)).cast("decimal(38,0)"))
     n_micro = n.cast("decimal(38,0)") * F.lit(MICRO)
     q = F.call_function("div", F.abs(total) * F.lit(2 * factor) + n_micro, n_micro * F.lit(2))
     signed = F.when(total < 0, -q).otherwise(q)
     exact = signed.cast("double") / F.lit(float(factor))
+    with_big = F.round((big_sum + total.cast("double") / F.lit(float(MICRO))) / n, scale)
     return (F.when(F.coalesce(bad, F.lit(0)) > 0, fsum / F.lit(1.0))
+            .when(big_sum.isNotNull(), with_big)
             .when(n > 0, exact)
             .otherwise(F.lit(None).cast("double")))
 

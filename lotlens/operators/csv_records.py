@@ -160,7 +160,7 @@ def csv_records(lines: DataFrame, block_lines: int = BLOCK_LINES, group_blocks:
              .select("file_id", "start_no", F.array_join(F.transform("_ls", lambda s: s["line"]), "\n")
                      .alias("record"), "terminated"))
     records = single.unionByName(multi)
-    text = F.when(F.col("terminated"), F.regexp_replace("record", "\r$", "")).otherwise(F.col("record"))
+    text = F.when(F.col("terminated"), F.regexp_replace("record", r"\r\z", "")).otherwise(F.col("record"))
     return records.withColumn("record", text)
 
 

@@ -42,23 +42,13 @@ def band_model_counts(df: DataFrame, edges: str = "middle") -> DataFrame:
                  F.count(F.lit(1)).alias("num_cars")))
 
 
-def approx_band_model_counts(df: DataFrame, edges: str = "middle", rsd: float = 0.01,
-                             exact_below: int = 64) -> DataFrame:
-    """Like :func:`band_model_counts`, with the distinct count from a HyperLogLog++ sketch.
+def approx_band_model_counts(df: DataFrame, edges: str = "middle") -> DataFrame:
+    """Like :func:`band_model_counts`, with the distinct count from a theta sketch.
 
-    Groups whose estimate is below ``exact_below`` are recounted exactly (their distinct pairs
-    are few by definition), so small counts carry no sketch error.
-    """
-    banded = with_band(df, edges).withColumn("_model", F.xxhash64("make_name", "model_name"))
-    est = banded.groupBy(*MARKET_KEYS).agg(F.approx_count_distinct("_model", rsd).alias("_est"),
-                                           F.count(F.lit(1)).alias("num_cars"))
-    small = est.where(F.col("_est") < exact_below).select(*MARKET_KEYS)
-    exact = (banded.join(small, [banded[k].eqNullSafe(small[k]) for k in MARKET_KEYS], "left_semi")
-             .groupBy(*MARKET_KEYS).agg(F.count_distinct("make_name", "model_name").alias("_exact")))
-    joined = est.join(exact, [est[k].eqNullSafe(exact[k]) for k in MARKET_KEYS], "left")
-    return joined.select(*[est[k] for k in MARKET_KEYS],
-                         F.coalesce(exact["_exact"], est["_est"]).cast("bigint").alias("num_models"),
-                         F.col("num_cars").cast("bigint"))
+    One aggregation of small sketches; counts up to about 4,096 are exact."""
+    model = F.to_json(F.array("make_name", "model_name"))
+    estimate = F.theta_sketch_estimate(F.theta_sketch_agg(model))
+    return with_band(df, edges).groupBy(*MARKET_KEYS).agg(estimate.cast("bigint").alias("num_models"), F.count(F.lit(1)).alias("num_cars"))
 
 
 def group_descriptions(df: DataFrame, edges: str = "middle") -> DataFrame:

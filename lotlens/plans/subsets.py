@@ -66,8 +66,9 @@ def benchmark_subsets(spark: SparkSession, tables: str, seed: int = DEFAULT_SEED
     """(pct, n_rows): sizes of the written subsets, counted from the files."""
     out = fresh_folder(spark, "benchmark-subsets")
     run_benchmark_subsets(market_extract(spark, tables), out, seed)
-    return (read_benchmark_subsets(spark, out).groupBy("pct").agg(F.count(F.lit(1)).alias("n_rows"))
-            .select(F.col("pct").cast("int"), F.col("n_rows").cast("bigint")))
+    sizes = read_benchmark_subsets(spark, out).groupBy(F.col("pct").cast("int").alias("pct")).agg(F.count(F.lit(1)).alias("n_rows"))
+    every = spark.createDataFrame([(p,) for p in SUBSET_PERCENTS], "pct int")
+    return every.join(sizes, "pct", "left").select("pct", F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows"))
 
 
 def market_report_by_subset(spark: SparkSession, tables: str, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -105,11 +106,9 @@ def sample_listings(spark: SparkSession, tables: str, fraction: float = 0.1,
                     seed: int = DEFAULT_SEED) -> DataFrame:
     """Cleaned listings, each kept independently with probability ``fraction``.
 
-    Identical rows are told apart by their place in the stored files (file name and row index),
-    which changes neither with partitioning nor when the table is moved."""
-    raw = spark.read.parquet(table_path(tables, "listings")).select(
-        *WORK_COLUMNS, F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row"))
-    cleaned = raw.where(cleaning.complete() & cleaning.named() & cleaning.positive_price()
-                        & cleaning.year_in_range())
-    kept = sampling.bernoulli_sample(cleaned.select(*WORK_COLUMNS, "_file", "_row"), fraction, seed)
-    return kept.select(*WORK_COLUMNS)
+    Identical rows are numbered and drawn one by one, so the sample depends on the rows, the seed
+    and the fraction only, not on how the table is stored or partitioned."""
+    cleaned = cleaned_listings(spark, tables).select(*WORK_COLUMNS)
+    counted = cleaned.groupBy(*WORK_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
+    copies = counted.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("bigint"), "_n"))).drop("_n")
+    return sampling.bernoulli_sample(copies, fraction, seed).select(*WORK_COLUMNS)

@@ -117,3 +117,14 @@ def test_rounded_mean_matches_decimal_arithmetic(spark):
     for g, vs in groups.items():
         exact = sum(Decimal(repr(v)) for v in vs) / Decimal(len(vs))
         assert got[g] == float(exact.quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)), g
+
+
+@pytest.mark.parametrize("prices, mean", [([1e20, 1e20], 1e20), ([1e27], 1e27), ([1e33, 10.0], 5e32), ([10.0, 10.01], 10.01)])
+def test_means_of_very_large_prices(spark, prices, mean):
+    table = spark.createDataFrame([(p,) for p in prices], "price double")
+    assert table.agg(rounded_mean("price")).first()[0] == pytest.approx(mean, rel=1e-12)
+
+
+def test_very_large_prices_print_in_plain_digits(spark):
+    row = spark.createDataFrame([(1e20, 12500000.0)], "a double, b double").select(plain_double("a"), plain_double("b")).first()
+    assert tuple(row) == ("100000000000000000000.0", "12500000.0")

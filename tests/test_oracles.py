@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import compare_with_sql, data_dir
 from lotlens.plans import batches, cleaning, extracts, reports, streams, subsets
+from table_comparison import compare_with_sql, data_dir
 
 PAIRS = {
     "read_listings": (cleaning.raw_listings, cleaning.READ_LISTINGS_SQL),

@@ -95,7 +95,7 @@ def test_sort_report_and_preview_order(spark, sf001):
 def test_market_report_never_gathers_descriptions(spark, sf001):
     plan = reports.market_report(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "collect_list(description" not in plan and "Python" not in plan
-    assert "WindowGroupLimit" in plan or "RankLimit" in plan or "row_number" in plan
+    assert "WindowGroupLimit" in plan
 
 
 def test_partitioning_never_changes_reports(spark, sf001):
