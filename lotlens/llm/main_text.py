@@ -1,8 +1,8 @@
 """Main text of web pages by composite text density.
 
-The density of a node is its characters outside links per tag outside links. The node whose
-children have the largest sum of densities holds the article, provided it is no thinner than the
-thinnest node between it and the body. Elements that are never part of an article (menus, footers,
+The density of a node is its characters outside links per tag outside links. The article is in the
+node whose children have the largest sum of densities, among nodes no thinner than the thinnest one
+between the densest node and the body. Elements that are never part of an article (menus, footers,
 adverts, forms, reader comments, ...) are taken out first.
 """
 
@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from html import unescape
+from itertools import takewhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -72,9 +73,11 @@ def parse(html: str) -> Node:
                 here = node.parent
         if name in ("html", "body") and any(n.name == name for n in _path(here)):
             continue
-        marks = {w for names in _NAMES.findall(m[4]) for w in re.split(r"[^a-z]+", "".join(names).lower())} if m[4] else ()
+        # an article is apart only by a whole name: class="comment", but not class="comments-open"
+        between = r"\s+" if name in ("article", "main") else r"[^a-z]+"
+        marks = {w for names in _NAMES.findall(m[4]) for w in re.split(between, "".join(names).lower())} if m[4] else ()
         header = name == "header" and not any(n.name in ("article", "main") for n in _path(here))
-        node = Node(name, here, name in _APART or header or (name not in ("html", "body", "article", "main") and not _APART_NAMES.isdisjoint(marks)))
+        node = Node(name, here, name in _APART or header or (name not in ("html", "body") and not _APART_NAMES.isdisjoint(marks)))
         here.parts.append(node)
         if name not in _VOID and not m[4].endswith("/"):
             here = node
@@ -109,11 +112,15 @@ def densest(root: Node) -> Node:
         else:
             node.link_chars, node.link_tags = sum(c.link_chars for c in children), sum(c.link_tags for c in children)
     body = next((n for n in nodes if n.name == "body"), root)
+    peak = max(_in_order(body), key=lambda n: n.density)
+    threshold = min(n.density for n in takewhile(lambda n: n is not body.parent, _path(peak)))
     for node in nodes:
         total = sum(p.density for p in node.parts if isinstance(p, Node) and not p.apart)
-        if total > most and node.density >= min(n.density for n in (node, body)):
+        if total > most and node.density >= threshold:
             best, most = node, total
-    # a part of an article stands for the whole of it
+    # a paragraph stands for the block that holds it, and a part of an article for the whole of it
+    while best.parent and (best.name not in _BLOCKS or best.name in _INLINE_CLOSED_BY_BLOCK):
+        best = best.parent
     return next((n for n in _path(best) if n.name in ("article", "main")), best)
 
 
@@ -146,8 +153,8 @@ def blocks(node: Node) -> list[str]:
 
 
 def main_text(html: str | None) -> str:
-    """The article of a page, one block a line; empty if the page has no text."""
-    return "\n".join(blocks(densest(parse(html)))) if html else ""
+    """The article of a page, with an empty line between blocks; empty if the page has no text."""
+    return "\n\n".join(blocks(densest(parse(html)))) if html else ""
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -157,7 +164,7 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
-    """The main text of every page: page_id, url and text, with blocks joined by line feeds.
+    """The main text of every page: page_id, url and text, with an empty line between blocks.
 
     A null or empty page, or one without an article, has an empty text. Every row gets a row, with
     null or repeated ids and urls too; other columns are ignored."""

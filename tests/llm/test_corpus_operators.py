@@ -141,5 +141,7 @@ def test_edited_texts_and_fingerprints(spark):
 
 def test_main_text_leaves_out_what_is_not_article():
     page = "<html><body><nav><a href=x>Home</a></nav><div class='ad'>Buy</div><article><h1>Title &amp; more</h1><p>First   one.<p>Second<br>two.</article><div id=comments><p>Nice text indeed, thanks a lot</div><footer>me</footer>"
-    assert main_text.main_text(page) == "Title & more\nFirst one.\nSecond two."
+    assert main_text.main_text(page) == "Title & more\n\nFirst one.\n\nSecond two."
+    plain = "<body><div class=top><a href=x>Home</a></div><div><p>A long first paragraph.</p><p>And a second one.</p></div><article class='comment'><p>What a long and winding comment this is, by a reader.</p></article>"
+    assert main_text.main_text(plain) == "A long first paragraph.\n\nAnd a second one."
     assert main_text.main_text(None) == main_text.main_text("") == main_text.main_text("<script>x</script>") == ""
