@@ -64,7 +64,7 @@ def _shingles(part: pa.RecordBatch, width: int) -> tuple[np.ndarray, np.ndarray]
     return text[new], value[new]
 
 
-def _split(batches: Iterator[pa.RecordBatch], width: int, parts: int) -> Iterator[pa.RecordBatch]:
+def _split(batches: Iterator[pa.RecordBatch], width: int, ranges: int, parts: int) -> Iterator[pa.RecordBatch]:
     """Per slice of texts: one row of (document, set, size), and the shingles by hash range."""
     for part in text_slices(batches, "text"):
         text, value = _shingles(part, width)
@@ -78,9 +78,9 @@ def _split(batches: Iterator[pa.RecordBatch], width: int, parts: int) -> Iterato
         only[np.unique(key, return_index=True)[1]] = True
         keep = only[text]
         text, value = text[keep], value[keep]
-        where = ((value >> np.uint64(29)) * np.uint64(parts) >> np.uint64(32)).astype(np.int32)
+        where = ((value >> np.uint64(29)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int32)
         order = np.argsort(where, kind="stable")
-        ends = np.searchsorted(where[order], np.arange(parts + 1))
+        ends = np.searchsorted(where[order], np.arange(ranges + 1))
         for p in np.flatnonzero(np.diff(ends)):
             at = order[ends[p] : ends[p + 1]]
             rows.append((1, int(p), None, pack(key[text[at]]), pack(size[text[at]]), planes(value[at]), None))
@@ -201,7 +201,8 @@ def similar_sets(sets: DataFrame, percent: int, orders: int) -> DataFrame:
     others = heads.join(main, ["in_order", "bundle"]).where("component != main")
     rest = others.join(members, ["in_order", "bundle"]).where("component != component_b").where(_possible(percent))
     rest = rest.select(F.least("key", "b").alias("a"), F.greatest("key", "b").alias("b"), "in_order")
-    return store(links.unionByName(_verified(under_all(rest), sets, percent)), "links")
+    known = label.where("key != component").select(F.col("key").alias("a"), F.col("component").alias("b"))
+    return store(known.unionByName(_verified(under_all(rest), sets, percent)), "links")
 
 
 def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 75, orders: int = 3) -> DataFrame:
@@ -216,9 +217,11 @@ def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 75, order
     that repeat a doc_id each get a row. Other columns are ignored.
     """
     spark = docs.sparkSession
-    parts = 4 * shuffle_partitions(spark)
+    # a slice of texts sends a row to each hash range, and a range one to each part of the sets
+    parts = shuffle_partitions(spark)
+    ranges = 2 * parts
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).where("doc_id is not null")
-    split = texts.mapInArrow(partial(_split, width=width, parts=parts), _PACKED)
+    split = texts.mapInArrow(partial(_split, width=width, ranges=ranges, parts=parts), _PACKED)
     counted = split.repartition(shuffle_partitions(spark), "part").sortWithinPartitions("part").mapInArrow(partial(_count, parts=parts), _PACKED)
     counted = store(counted, "shingles")
     members = counted.where("kind = 0").select("docs", "sets", "sizes").mapInArrow(_members, "doc_id long, key long, n_shingles long")
