@@ -151,11 +151,13 @@ def _prefixes(batches: Iterator[pa.RecordBatch], percent: int, orders: int) -> I
             for k in range(orders):
                 by = np.lexsort((mix(own + np.uint64(k)), count[a:b]))
                 before = np.cumsum(times[a:b][by]) - times[a:b][by]
-                heads.append(own[by[before < length]].view(np.int64))
+                inside = before < length
+                heads.append([{"bundle": o, "before": t} for o, t in zip(own[by[inside]].view(np.int64).tolist(), before[inside].tolist())])
             out.append((int(key[a]), n, shared, [{"owners": o, "times": t} for o, t in zip(own.view(np.int64).tolist(), times[a:b].tolist())], heads))
         if out:
             bundle = pa.list_(pa.struct([("owners", pa.int64()), ("times", pa.int32())]))
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), [pa.int64(), pa.int32(), pa.int32(), bundle, pa.list_(pa.list_(pa.int64()))])], ["key", "n", "shared", "bundles", "heads"])
+            head = pa.struct([("bundle", pa.int64()), ("before", pa.int32())])
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), [pa.int64(), pa.int32(), pa.int32(), bundle, pa.list_(pa.list_(head))])], ["key", "n", "shared", "bundles", "heads"])
 
 
 def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -165,8 +167,8 @@ def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _possible(percent: int) -> str:
-    """Whether the sizes and shared shingles of two sets allow the wanted similarity."""
-    return f"100L * least(shared, shared_b) >= {percent}L * (n + n_b - least(shared, shared_b))"
+    """Whether two sets can be similar if nothing before the bundle at hand is common to them."""
+    return f"100L * least(rest, rest_b) >= {percent}L * (n + n_b - least(rest, rest_b))"
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -179,7 +181,9 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 def similar_sets(sets: DataFrame, percent: int, orders: int) -> DataFrame:
     """Links (a, b) that connect all sets with the wanted similarity, directly or over others."""
     heads = sets.select("key", "n", "shared", F.posexplode("heads").alias("in_order", "head"))
-    heads = heads.select("key", "n", "shared", "in_order", F.explode("head").alias("bundle"))
+    heads = heads.select("key", "n", "shared", "in_order", F.explode("head").alias("h"))
+    # from the first common bundle on, both sets must hold enough: what comes before it is not common
+    heads = heads.select("key", "n", "shared", "in_order", "h.bundle", (F.col("shared") - F.col("h.before")).alias("rest"))
     in_all = (1 << orders) - 1
 
     def under_all(pairs: DataFrame) -> DataFrame:
@@ -187,15 +191,15 @@ def similar_sets(sets: DataFrame, percent: int, orders: int) -> DataFrame:
         marks = pairs.groupBy("a", "b").agg(F.bit_or(F.expr("shiftleft(1, in_order)")).alias("under"))
         return marks.where(f"under = {in_all}").select("a", "b")
 
-    centre = F.min(F.struct((F.col("n") - F.col("shared")).alias("own"), "key", "n", "shared")).alias("c")
+    centre = F.min(F.struct((F.col("n") - F.col("shared")).alias("own"), "key", "n", "rest")).alias("c")
     centres = heads.groupBy("in_order", "bundle").agg(centre, F.count("*").alias("sets")).where("sets > 1")
-    centres = centres.select("in_order", "bundle", F.col("c.key").alias("b"), F.col("c.n").alias("n_b"), F.col("c.shared").alias("shared_b"))
+    centres = centres.select("in_order", "bundle", F.col("c.key").alias("b"), F.col("c.n").alias("n_b"), F.col("c.rest").alias("rest_b"))
     near = heads.join(centres, ["in_order", "bundle"]).where("key != b").where(_possible(percent))
     links = store(_verified(under_all(near.withColumnRenamed("key", "a")), sets, percent), "near-centre")
 
     label = connected_components(links).withColumnRenamed("node", "key")
     heads = heads.join(label, "key", "left").withColumn("component", F.coalesce("component", "key"))
-    members = heads.select("in_order", "bundle", F.col("key").alias("b"), F.col("n").alias("n_b"), F.col("shared").alias("shared_b"), F.col("component").alias("component_b"))
+    members = heads.select("in_order", "bundle", F.col("key").alias("b"), F.col("n").alias("n_b"), F.col("rest").alias("rest_b"), F.col("component").alias("component_b"))
     main = heads.groupBy("in_order", "bundle").agg(F.min(F.struct((F.col("n") - F.col("shared")).alias("own"), "key", "component")).alias("c"), F.min("component").alias("low"), F.max("component").alias("high"))
     main = main.where("low != high").select("in_order", "bundle", F.col("c.component").alias("main"))
     others = heads.join(main, ["in_order", "bundle"]).where("component != main")
@@ -226,7 +230,7 @@ def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 75, order
     counted = store(counted, "shingles")
     members = counted.where("kind = 0").select("docs", "sets", "sizes").mapInArrow(_members, "doc_id long, key long, n_shingles long")
     shared = counted.where("kind = 1").repartition(shuffle_partitions(spark), "part").sortWithinPartitions("part")
-    sets = store(shared.mapInArrow(partial(_prefixes, percent=percent, orders=orders), "key long, n int, shared int, bundles array<struct<owners: long, times: int>>, heads array<array<long>>"), "sets")
+    sets = store(shared.mapInArrow(partial(_prefixes, percent=percent, orders=orders), "key long, n int, shared int, bundles array<struct<owners: long, times: int>>, heads array<array<struct<bundle: long, before: int>>>"), "sets")
     label = connected_components(similar_sets(sets, percent, orders)).withColumnRenamed("node", "key")
     members = members.join(label, "key", "left").withColumn("component", F.coalesce("component", "key"))
     smallest = members.where("n_shingles > 0").groupBy("component").agg(F.min("doc_id").alias("smallest"))
