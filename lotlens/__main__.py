@@ -30,8 +30,13 @@ def _parser() -> argparse.ArgumentParser:
         r = sub.add_parser(name, help=f"write the full {name.replace('-', ' ')}")
         r.add_argument("--listings", required=True)
         r.add_argument("--out", required=True)
-        r.add_argument("--format", default="parquet", choices=["parquet", "csv"])
+        r.add_argument("--format", default="parquet", choices=["parquet", "csv", "extract"],
+                       help="raw listings as Parquet or CSV, or an extract written by the extracts job")
         r.add_argument("--text", action="store_true", help="write one formatted text line per group")
+        if name == "market-report":
+            r.add_argument("--edges", default="middle", choices=["middle", "up", "down"],
+                           help="band of a price of exactly 20000 or 50000")
+            r.add_argument("--words", default="content", choices=["content", "space", "ascii"], help="word rule")
 
     e = sub.add_parser("extracts", help="write the model and market CSV extracts of cleaned listings")
     e.add_argument("--listings", required=True)
@@ -57,6 +62,15 @@ def _parser() -> argparse.ArgumentParser:
     st.add_argument("--continuous", action="store_true", help="keep running instead of stopping when caught up")
     st.add_argument("--files-per-batch", type=int, default=1, help="delivery files read per micro-batch")
 
+    v = sub.add_parser("market-version", help="write the market report of extract text files under one rule set")
+    v.add_argument("--files", required=True, help="folder of market extract text files")
+    v.add_argument("--version", required=True, choices=["script", "rdd", "sql"])
+    v.add_argument("--out", required=True)
+
+    u = sub.add_parser("update-listings", help="merge a delivery into the stored table of current listings")
+    u.add_argument("--delivery", required=True)
+    u.add_argument("--table", required=True)
+
     q = sub.add_parser("quarantine", help="split market extract lines into records and rejected lines")
     q.add_argument("--tables", required=True, help="folder holding extract_lines.parquet")
     q.add_argument("--records-out", required=True)
@@ -81,7 +95,9 @@ def main(argv: list[str] | None = None) -> int:
     elif args.job == "model-report":
         print(reports.run_model_report(spark, args.listings, args.out, args.format, args.text))
     elif args.job == "market-report":
-        print(reports.run_market_report(spark, args.listings, args.out, args.format, args.text))
+        from lotlens.functions import text
+        rule = {"content": text.CONTENT_RULE, "space": text.SPACE_RULE, "ascii": text.ASCII_RULE}[args.words]
+        print(reports.run_market_report(spark, args.listings, args.out, args.format, args.text, args.edges, rule))
     elif args.job == "extracts":
         cleaned = cleaning.clean_listings(read_listings(spark, args.listings))
         batches.run_prepare_extracts(cleaned, args.model_out, args.market_out).show()
@@ -102,6 +118,11 @@ def main(argv: list[str] | None = None) -> int:
                    S.start_market_report_stream(spark, args.source, f"{args.out}/market", args.checkpoint, now, per)]
         for query in started:
             S.run_to_end(query)
+    elif args.job == "market-version":
+        print(extracts.run_market_version(spark, args.files, args.version, args.out))
+    elif args.job == "update-listings":
+        from lotlens.plans.history import run_update_listings
+        print(run_update_listings(spark, args.delivery, args.table))
     elif args.job == "quarantine":
         extracts.run_line_quarantine(spark, args.tables, args.records_out, args.rejects_out).show()
     return 0

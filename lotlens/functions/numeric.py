@@ -1,11 +1,13 @@
 """Exact, partition-independent means rounded half away from zero.
 
 A sum of doubles depends on the order in which partitions are merged, so the mean is built
-from an exact sum and a count. Each finite value, rounded to micro-units (6 decimal places),
-enters the sum as two longs: its integer part and its fraction in micro-units. ``v - floor(v)``
-is exact in binary floating point, so below 2^33 the micro-units are exact as well; larger
-values are summed as doubles, which no rounding to a few places can notice. Long sums stay in generated code and need no decimal
-object per row. The rounded mean then follows with integer arithmetic:
+from an exact sum and a count. Each finite value enters the sum as three longs: its integer part,
+its fraction in micro-units (6 decimal places) and, if it has further digits, what is left in
+pico-units (12 places). ``v - floor(v)`` is exact in binary floating point; what is left counts as
+digits only if it exceeds the distance between neighbouring doubles, so 27995.99 is summed as
+exactly that. Values of 2^33 and more are summed as doubles, which no rounding to a few places can
+notice. Long sums stay in generated code and need no decimal object per row. The rounded mean then
+follows with integer arithmetic:
 ``round(s / n, k) = sign(s) * floor((2 * |s| * 10^k + n) / (2 * n)) / 10^k``.
 """
 
@@ -14,9 +16,10 @@ from __future__ import annotations
 from pyspark.sql import Column, functions as F
 
 MICRO = 10 ** 6
+PICO = 10 ** 12
 # Values below this magnitude split exactly into integer part and micro-units.
 SPLIT_LIMIT = float(2 ** 33)
-PART_SUFFIXES = ("int", "micro", "big", "n", "bad", "fsum")
+PART_SUFFIXES = ("int", "micro", "pico", "big", "n", "bad", "fsum")
 
 
 def _finite(c: Column) -> Column:
@@ -27,11 +30,17 @@ def _part_aggregates(c: Column) -> list[Column]:
     finite = _finite(c)
     small = finite & (F.abs(c) < F.lit(SPLIT_LIMIT))
     whole = F.floor(c)
-    micro = F.round((c - whole) * F.lit(float(MICRO))).cast("long")
+    fraction = (c - whole) * F.lit(float(MICRO))
+    micro = F.round(fraction)
+    left = fraction - micro
+    # Twice the gap between doubles near c, in micro-units: less than that is no digit of c.
+    noise = (F.abs(c) + F.lit(1.0)) * F.lit(2.0 ** -51 * MICRO)
+    pico = F.round(F.when(F.abs(left) > noise, left).otherwise(F.lit(0.0)) * F.lit(float(MICRO))).cast("long")
     special = c.isNotNull() & ~finite
     return [
         F.sum(F.when(small, whole.cast("long"))),
-        F.sum(F.when(small, micro)),
+        F.sum(F.when(small, micro.cast("long"))),
+        F.sum(F.when(small, pico)),
         F.sum(F.when(finite & ~small, c.cast("double"))),
         F.count_if(finite),
         F.count_if(special),
@@ -39,17 +48,21 @@ def _part_aggregates(c: Column) -> list[Column]:
     ]
 
 
-def _finish(int_sum: Column, micro_sum: Column, big_sum: Column, n: Column, bad: Column, fsum: Column,
-            scale: int) -> Column:
+def rounded_ratio(total: Column, n: Column, scale: int = 2) -> Column:
+    """``total / n`` of two whole numbers, rounded to ``scale`` places, halves away from zero."""
     factor = 10 ** scale
-    # The exact sum in micro-units, as an integral decimal.
-    total = (F.coalesce(int_sum, F.lit(0)).cast("decimal(38,0)") * F.lit(MICRO)
-             + F.coalesce(micro_sum, F.lit(0)).cast("decimal(38,0)"))
-    n_micro = n.cast("decimal(38,0)") * F.lit(MICRO)
-    q = F.call_function("div", F.abs(total) * F.lit(2 * factor) + n_micro, n_micro * F.lit(2))
-    signed = F.when(total < 0, -q).otherwise(q)
-    exact = signed.cast("double") / F.lit(float(factor))
-    with_big = F.round((big_sum + total.cast("double") / F.lit(float(MICRO))) / n, scale)
+    total, n = total.cast("decimal(38,0)"), n.cast("decimal(38,0)")
+    q = F.call_function("div", F.abs(total) * F.lit(2 * factor) + n, n * F.lit(2))
+    return F.when(total < 0, -q).otherwise(q).cast("double") / F.lit(float(factor))
+
+
+def _finish(int_sum: Column, micro_sum: Column, pico_sum: Column, big_sum: Column, n: Column, bad: Column,
+            fsum: Column, scale: int) -> Column:
+    # The exact sum in pico-units, as an integral decimal.
+    whole, micro, pico = (F.coalesce(s, F.lit(0)).cast("decimal(20,0)") for s in (int_sum, micro_sum, pico_sum))
+    total = (whole * F.lit(PICO) + micro * F.lit(MICRO) + pico).cast("decimal(38,0)")
+    exact = rounded_ratio(total, n.cast("decimal(20,0)") * F.lit(PICO), scale)
+    with_big = F.round((big_sum + total.cast("double") / F.lit(float(PICO))) / n, scale)
     return (F.when(F.coalesce(bad, F.lit(0)) > 0, fsum / F.lit(1.0))
             .when(big_sum.isNotNull(), with_big)
             .when(n > 0, exact)
@@ -77,7 +90,7 @@ def rounded_mean(column: str, scale: int = 2) -> Column:
     """Aggregate expression: the mean of a numeric column, rounded to ``scale`` places.
 
     Rounds halves away from zero, ignores nulls, and is null when no value is left. Values are
-    taken to 6 decimal places and summed exactly, so the result does not depend on
+    taken to 12 decimal places and summed exactly, so the result does not depend on
     partitioning. A NaN or infinite value makes the mean NaN or infinite, as IEEE arithmetic
     would.
     """

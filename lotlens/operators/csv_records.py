@@ -5,8 +5,7 @@ record depends on whether it falls inside a quoted field, which depends on every
 in the file. Instead of reading a file in one task, each line is summarised as a function of
 its entry state (outside or inside quotes) to its exit state. Such functions compose, so a
 prefix scan gives every line's entry state: inside fixed-size blocks of lines, then across the
-block summaries of a file -- or, for a file with more blocks than a group, inside groups of
-blocks and then across the group summaries (one per 2^32 lines by default).
+block summaries of a file (a few numbers for every 65,536 lines).
 Only records that span lines are grouped.
 
 Field rules: a field that starts with a double quote runs to the matching closing quote and
@@ -29,9 +28,8 @@ ENDS_QUOTED = rf"^(?:{_FIELD},)*+{_QUOTED}\z"
 FIELD_RE = rf',({_QUOTED}"[^,]*+|{_QUOTED}\z|[^,]*+)'
 _UNQUOTE = r'(?s)^"((?:[^"]|"")*+)(?:"(.*))?\z'
 
-# Lines per block, and blocks per group, of the two-level scan of quote states.
+# Lines per block of the two-level scan of quote states.
 BLOCK_LINES = 1 << 16
-GROUP_BLOCKS = 1 << 16
 
 
 def _odd(n: Column) -> Column:
@@ -59,8 +57,13 @@ def _prefix(df: DataFrame, part: list[str], order: str, a: str, b: str, out: str
             .drop("_flips", "_last"))
 
 
-def _file_block_entries(blocks: DataFrame) -> DataFrame:
-    """As :func:`_block_entries`, scanning all blocks of a file in one window (few blocks)."""
+def _block_entries(blocks: DataFrame) -> DataFrame:
+    """For each block of a file, the quote state it is entered with (``_entry``) and the line of
+    the last record start before it (``_carry``).
+
+    A block is summarised by its state function (``_ta``, ``_tb``) and by the last record start
+    inside it when entered outside (``_msa``) or inside (``_msb``) quotes.
+    """
     b = _prefix(blocks, ["file_id"], "_blk", "_ta", "_tb", "_p")
     by_block = Window.partitionBy("file_id").orderBy("_blk")
     b = b.withColumn("_entry", F.coalesce(F.lag("_p_a").over(by_block), F.lit(False)))
@@ -69,42 +72,7 @@ def _file_block_entries(blocks: DataFrame) -> DataFrame:
     return b.select("file_id", "_blk", "_entry", "_carry")
 
 
-def _block_entries(blocks: DataFrame, group_blocks: int) -> DataFrame:
-    """For each block of a file, the quote state it is entered with (``_entry``) and the line of
-    the last record start before it (``_carry``).
-
-    A block is summarised by its state function (``_ta``, ``_tb``) and by the last record start
-    inside it when entered outside (``_msa``) or inside (``_msb``) quotes. These summaries
-    compose, so blocks are scanned inside groups of ``group_blocks`` and then the group
-    summaries across each file: no task holds more than one group, or one file's groups.
-    """
-    b = blocks.withColumn("_grp", F.floor(F.col("_blk") / F.lit(group_blocks)))
-    in_group = Window.partitionBy("file_id", "_grp").orderBy("_blk")
-    b = _prefix(b, ["file_id", "_grp"], "_blk", "_ta", "_tb", "_g")
-    b = (b.withColumn("_ea", F.coalesce(F.lag("_g_a").over(in_group), F.lit(False)))
-         .withColumn("_eb", F.coalesce(F.lag("_g_b").over(in_group), F.lit(True))))
-    # The last start inside each block when its group is entered outside (a) or inside (b) quotes.
-    b = (b.withColumn("_ma", F.when(F.col("_ea"), F.col("_msb")).otherwise(F.col("_msa")))
-         .withColumn("_mb", F.when(F.col("_eb"), F.col("_msb")).otherwise(F.col("_msa"))))
-    before = in_group.rowsBetween(Window.unboundedPreceding, -1)
-    b = b.withColumn("_ca", F.max("_ma").over(before)).withColumn("_cb", F.max("_mb").over(before))
-    groups = b.groupBy("file_id", "_grp").agg(
-        F.max_by(F.struct("_g_a", "_g_b"), "_blk").alias("_t"), F.max("_ma").alias("_gma"),
-        F.max("_mb").alias("_gmb"))
-    groups = groups.select("file_id", "_grp", F.col("_t._g_a").alias("_fa"), F.col("_t._g_b").alias("_fb"),
-                           "_gma", "_gmb")
-    groups = _prefix(groups, ["file_id"], "_grp", "_fa", "_fb", "_p")
-    by_group = Window.partitionBy("file_id").orderBy("_grp")
-    groups = groups.withColumn("_gin", F.coalesce(F.lag("_p_a").over(by_group), F.lit(False)))
-    groups = groups.withColumn("_gm", F.when(F.col("_gin"), F.col("_gmb")).otherwise(F.col("_gma")))
-    groups = groups.withColumn("_gc", F.max("_gm").over(by_group.rowsBetween(Window.unboundedPreceding, -1)))
-    out = b.join(groups.select("file_id", "_grp", "_gin", "_gc"), ["file_id", "_grp"])
-    entry = F.when(F.col("_gin"), F.col("_eb")).otherwise(F.col("_ea"))
-    carry = F.when(F.col("_gin"), F.col("_cb")).otherwise(F.col("_ca"))
-    return out.select("file_id", "_blk", entry.alias("_entry"), F.greatest(F.col("_gc"), carry).alias("_carry"))
-
-
-def csv_records(lines: DataFrame, block_lines: int = BLOCK_LINES, group_blocks: int = GROUP_BLOCKS) -> DataFrame:
+def csv_records(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
     """(file_id, start_no, record, terminated) from (file_id, line_no, line).
 
     ``start_no`` is the line number where the record begins; ``terminated`` is false only for a
@@ -128,23 +96,13 @@ def csv_records(lines: DataFrame, block_lines: int = BLOCK_LINES, group_blocks:
     scanned = (scanned
                .withColumn("_sa", F.max(F.when(~F.col("_xa"), F.col("line_no"))).over(upto))
                .withColumn("_sb", F.max(F.when(~F.col("_xb"), F.col("line_no"))).over(upto)))
-    # The line states feed the block summaries, the join back and both record paths; writing
-    # them once to the shared checkpoint folder keeps the scan and the windows from running
-    # again for each consumer, and survives the loss of executors.
-    scanned = scanned.checkpoint(eager=True)
     blocks = scanned.groupBy("file_id", "_blk").agg(
         F.max_by(F.struct("_in_a", "_in_b"), "line_no").alias("_t"),
         F.max("_sa").alias("_msa"), F.max("_sb").alias("_msb"))
     blocks = blocks.select("file_id", "_blk", F.col("_t._in_a").alias("_ta"), F.col("_t._in_b").alias("_tb"),
                            "_msa", "_msb")
-    # Blocks of a file are scanned in one window when a file has at most ``group_blocks`` of them
-    # (2^32 lines by default); only larger files need the group level. The check is one small job
-    # over the checkpointed line states.
-    widest = blocks.agg(F.max("_blk")).first()[0]
-    if widest is not None and widest >= group_blocks:
-        entries = _block_entries(blocks, group_blocks)
-    else:
-        entries = _file_block_entries(blocks)
+    # Only these summaries are stored; the lines are read again for the second pass.
+    entries = _block_entries(blocks).checkpoint(eager=True)
     tagged = scanned.join(entries, ["file_id", "_blk"])
     state_in = F.when(F.col("_entry"), F.col("_xb")).otherwise(F.col("_xa"))
     own_start = F.when(F.col("_entry"), F.col("_sb")).otherwise(F.col("_sa"))
@@ -183,12 +141,12 @@ def record_fields(record: Column) -> Column:
 
 
 def typed_records(lines: DataFrame, names: list[str], types: dict, skip_records: tuple[str, ...] = (),
-                  block_lines: int = BLOCK_LINES, group_blocks: int = GROUP_BLOCKS) -> DataFrame:
+                  block_lines: int = BLOCK_LINES) -> DataFrame:
     """(file_id, names...) with fields bound by position; the first line of each file is its
     header, blank records and records equal to one of ``skip_records`` are skipped, missing
     fields are null and surplus ones ignored. ``types`` maps a column to a parser (a
     Column -> Column function)."""
-    recs = csv_records(lines, block_lines, group_blocks)
+    recs = csv_records(lines, block_lines)
     recs = recs.where((F.col("start_no") != 1) & (F.col("record") != ""))
     if skip_records:
         recs = recs.where(~F.col("record").isin(*skip_records))
@@ -202,10 +160,10 @@ def typed_records(lines: DataFrame, names: list[str], types: dict, skip_records:
 
 
 def unparsed_fields(lines: DataFrame, names: list[str], types: dict, skip_records: tuple[str, ...] = (),
-                    block_lines: int = BLOCK_LINES, group_blocks: int = GROUP_BLOCKS) -> DataFrame:
+                    block_lines: int = BLOCK_LINES) -> DataFrame:
     """(file_id, start_no, field, text): fields of ``types`` that hold text but do not parse,
     one row per such field, for the records :func:`typed_records` would return."""
-    recs = csv_records(lines, block_lines, group_blocks)
+    recs = csv_records(lines, block_lines)
     recs = recs.where((F.col("start_no") != 1) & (F.col("record") != ""))
     if skip_records:
         recs = recs.where(~F.col("record").isin(*skip_records))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from lotlens.functions.bands import price_band
-from lotlens.functions.numeric import PART_SUFFIXES, exact_mean_parts, finish_mean, rounded_mean
+from lotlens.functions.numeric import rounded_mean, rounded_ratio
 from lotlens.functions.text import CONTENT_RULE, WordRule
 from lotlens.operators.partitioning import spread
 from lotlens.schema import MARKET_COLUMNS, MARKET_KEYS, TOP_K
@@ -66,7 +66,7 @@ def word_and_group_counts(banded: DataFrame, keys: list[str], words: WordRule =
     """One aggregation for both halves of the report: per (keys..., word), ``cnt`` occurrences.
 
     Each listing adds its words plus one null word standing for the listing itself, so the
-    null-word row of a group holds its listing count and the exact day-sum parts, and groups
+    null-word row of a group holds its listing count and the sum of its days, and groups
     without any usable word still appear. ``spread_input`` spreads an under-split scan over the
     task slots before tokenizing; pass False for input that comes out of a shuffle.
     """
@@ -77,12 +77,12 @@ def word_and_group_counts(banded: DataFrame, keys: list[str], words: WordRule =
                              .alias("word"))
                 .where(F.col("word").isNull() | words.keep(F.col("word")))
                 .withColumn("daysonmarket", F.when(F.col("word").isNull(), F.col("daysonmarket"))))
-    return exploded.groupBy(*keys, "word").agg(F.count(F.lit(1)).alias("cnt"),
-                                               *exact_mean_parts("daysonmarket", "days"))
+    return exploded.groupBy(*keys, "word").agg(F.count(F.lit(1)).alias("cnt"), F.sum("daysonmarket").alias("days"),
+                                               F.count("daysonmarket").alias("days_n"))
 
 
 def assemble_report(counts: DataFrame, keys: list[str], k: int = TOP_K) -> DataFrame:
-    """Report rows from (keys..., word, cnt, day-sum parts): the null-word row gives num_cars and
+    """Report rows from (keys..., word, cnt, days, days_n): the null-word row gives num_cars and
     the mean days; the k most counted words (ties by word) give top_words.
 
     The rank filter is planned as a group limit, applied before and after the shuffle, and the
@@ -95,11 +95,12 @@ def assemble_report(counts: DataFrame, keys: list[str], k: int = TOP_K) -> DataF
     order = Window.partitionBy("_g", *keys).orderBy(F.col("word").isNotNull(), F.col("cnt").desc(), F.col("word"))
     ranked = hashed.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= k + 1)
     marker = F.col("word").isNull()
-    parts = [F.max(F.when(marker, F.col(f"days_{s}"))).alias(f"days_{s}") for s in PART_SUFFIXES]
+    days = [F.max(F.when(marker, F.col(c))).alias(c) for c in ("days", "days_n")]
+    mean = F.when(F.col("days_n") > 0, rounded_ratio(F.col("days"), F.col("days_n")))
     grouped = ranked.groupBy("_g", *keys).agg(
-        F.max(F.when(marker, F.col("cnt"))).alias("num_cars"), *parts,
+        F.max(F.when(marker, F.col("cnt"))).alias("num_cars"), *days,
         F.array_sort(F.collect_list(F.when(~marker, F.struct("_rank", "word")))).alias("_top"))
-    return grouped.select(*keys, F.col("num_cars").cast("bigint"), finish_mean("days").alias("avg_daysonmarket"),
+    return grouped.select(*keys, F.col("num_cars").cast("bigint"), mean.alias("avg_daysonmarket"),
                           F.transform("_top", lambda s: s["word"]).alias("top_words"))
 
 

@@ -76,13 +76,16 @@ def value_bucket(value: Column, mantissa_bits: int = 6) -> Column:
     """An order-preserving bucket of a double: (sign, binary exponent, leading mantissa bits).
 
     Non-decreasing in the value, about 2^mantissa_bits buckets per doubling; zero has its own
-    bucket. Used to cut a sorted histogram into ranges without sampling.
+    bucket, and so have the infinities. Used to cut a sorted histogram into ranges without sampling.
     """
+    endless = F.lit(4096 << mantissa_bits)
     mag = F.abs(value)
     exp = F.floor(F.log2(mag))
     frac = F.floor((mag / F.pow(F.lit(2.0), exp) - F.lit(1.0)) * F.lit(float(1 << mantissa_bits)))
     key = (exp + F.lit(1100)) * F.lit(1 << mantissa_bits) + frac + F.lit(1)
     return (F.when(value == 0, F.lit(0))
+            .when(value == float("inf"), endless)
+            .when(value == float("-inf"), -endless)
             .when(value > 0, key)
             .otherwise(-key)).cast("bigint")
 
@@ -127,6 +130,7 @@ def histogram_quantiles(hist: DataFrame, column: str, weight: str, probs: list[f
     per_q = (hits.groupBy("_qi", "_f")
              .agg(F.max(F.when(F.col("_r") == F.col("_lo"), F.col(column))).alias("_xlo"),
                   F.max(F.when(F.col("_r") == F.col("_hi"), F.col(column))).alias("_xhi"))
-             .withColumn("_q", F.col("_xlo") + (F.col("_xhi") - F.col("_xlo")) * F.col("_f")))
+             .withColumn("_q", F.when((F.col("_f") == 0) | (F.col("_xlo") == F.col("_xhi")), F.col("_xlo"))
+                         .otherwise(F.col("_xlo") + (F.col("_xhi") - F.col("_xlo")) * F.col("_f"))))
     return per_q.agg(*[F.max(F.when(F.col("_qi") == i, F.col("_q"))).alias(f"q{i}")
                        for i in range(len(probs))])

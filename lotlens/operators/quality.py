@@ -6,7 +6,7 @@ are long tables with one row per figure, zero counts included.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from lotlens.operators.cleaning import RULES, complete, missing, rejection_step
 from lotlens.operators.ordering import histogram_quantiles
@@ -119,6 +119,25 @@ def price_outliers(cleaned: DataFrame, fences: DataFrame, column: str = "price")
     return joined.where(_outside(fences, column)).select(*cols)
 
 
+def _profile_conditions() -> dict[str, Column]:
+    """What each count of the quality profile counts."""
+    step = rejection_step()
+    names = {1: "rejected_incomplete", 2: "rejected_blank_name", 3: "rejected_price",
+             4: "rejected_year", 5: "kept"}
+    counts = {"rows": F.lit(True)}
+    counts.update({f"null_{c}": missing(c) for c in WORK_COLUMNS})
+    counts["incomplete"] = ~complete()
+    counts.update({n: step == s for s, n in names.items()})
+    return counts
+
+
+def profile_counts(raw: DataFrame, column: str = "price") -> DataFrame:
+    """The counts of the quality profile per kept price (null for rejected rows). They add up, so
+    they can also be kept by a stream."""
+    return raw.groupBy(F.when(rejection_step() == 5, F.col(column)).alias("kept_price")).agg(
+        *[F.count_if(cond).alias(name) for name, cond in _profile_conditions().items()])
+
+
 def quality_profile(raw: DataFrame, column: str = "price", k: float = IQR_K) -> DataFrame:
     """(metric, n, share): every figure of the cleaning step in one long table, from one scan.
 
@@ -131,20 +150,16 @@ def quality_profile(raw: DataFrame, column: str = "price", k: float = IQR_K) ->
     table, from which the fences and the outliers follow. That aggregate is checkpointed, so the
     listings are scanned exactly once.
     """
-    step = rejection_step()
-    names = {1: "rejected_incomplete", 2: "rejected_blank_name", 3: "rejected_price",
-             4: "rejected_year", 5: "kept"}
-    counts = {"rows": F.lit(True)}
-    counts.update({f"null_{c}": missing(c) for c in WORK_COLUMNS})
-    counts["incomplete"] = ~complete()
-    counts.update({n: step == s for s, n in names.items()})
-    per_price = raw.groupBy(F.when(step == 5, F.col(column)).alias("_kept_price")).agg(
-        *[F.count_if(cond).alias(name) for name, cond in counts.items()])
     # Read by the totals, the fences and the outlier count: written once, so the listings are
     # scanned once.
-    per_price = per_price.checkpoint(eager=True)
+    return profile_from_counts(profile_counts(raw, column).checkpoint(eager=True), column, k)
+
+
+def profile_from_counts(per_price: DataFrame, column: str = "price", k: float = IQR_K) -> DataFrame:
+    """The quality profile from the stored counts of :func:`profile_counts`."""
+    counts = [c for c in per_price.columns if c != "kept_price"]
     wide = per_price.agg(*[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts])
-    hist = per_price.where(F.col("_kept_price").isNotNull()).select(F.col("_kept_price").alias(column),
+    hist = per_price.where(F.col("kept_price").isNotNull()).select(F.col("kept_price").alias(column),
                                                                      F.col("kept").alias("n"))
     outliers = outliers_from_histogram(hist, fences_from_histogram(hist, column, "n", k), column)
     metrics = list(counts) + ["price_outliers"]

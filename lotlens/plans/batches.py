@@ -8,8 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from lotlens.functions.formatting import market_report_line, model_report_line
 from lotlens.operators import cleaning, models
-from lotlens.plans import oracle_sql as sql
+from lotlens.plans import oracle_sql as sql, reports
 from lotlens.plans.cleaning import cleaned_listings
 from lotlens.schema import MARKET_COLUMNS, MARKET_SCHEMA, MODEL_COLUMNS, MODEL_SCHEMA, WORK_COLUMNS, WORK_SCHEMA
 from lotlens.session import fresh_folder
@@ -90,8 +91,23 @@ def run_prepare_extracts(cleaned: DataFrame, model_out: str, market_out: str) ->
     market_dir = write_version(cleaned.select(*MARKET_COLUMNS), market_out, "csv", CSV_WRITE_OPTIONS)
     model = spark.read.options(**CSV_READ_OPTIONS).schema(MODEL_SCHEMA).csv(model_dir)
     market = spark.read.options(**CSV_READ_OPTIONS).schema(MARKET_SCHEMA).csv(market_dir)
-    return (model.select(F.lit("model").alias("extract")).unionByName(market.select(F.lit("market").alias("extract")))
-            .groupBy("extract").agg(F.count(F.lit(1)).alias("n_rows")))
+    return (model.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit("model").alias("extract"), "n_rows")
+            .unionByName(market.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit("market").alias("extract"), "n_rows")))
+
+
+def reports_from_extracts(spark: SparkSession, tables: str) -> DataFrame:
+    """(report, line): clean the listings once, write the cleaned table and both extracts, and run
+    each report on nothing but its own extract."""
+    root = fresh_folder(spark, "prepared")
+    write_version(cleaned_listings(spark, tables), f"{root}/cleaned", "csv", CSV_WRITE_OPTIONS)
+    run_prepare_extracts(read_latest(spark, f"{root}/cleaned", "csv", CSV_READ_OPTIONS, WORK_SCHEMA),
+                         f"{root}/model", f"{root}/market")
+    reports.run_model_report(spark, f"{root}/model", f"{root}/model-report", "extract")
+    reports.run_market_report(spark, f"{root}/market", f"{root}/market-report", "extract")
+    lines = [reports.write_lines(read_latest(spark, f"{root}/{name}-report").select(line), f"{root}/{name}-text")
+             .select(F.lit(name).alias("report"), "line")
+             for name, line in (("model", model_report_line()), ("market", market_report_line()))]
+    return lines[0].unionByName(lines[1])
 
 
 def prepare_extracts(spark: SparkSession, tables: str) -> DataFrame:

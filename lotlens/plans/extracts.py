@@ -7,17 +7,20 @@ fields, multi-line records, fixed positional schema; see ``operators.csv_records
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from lotlens.functions.parsing import parse_double, parse_int
+from lotlens.functions.parsing import parse_double, parse_finite_double, parse_int
 from lotlens.functions.text import ASCII_RULE, CONTENT_RULE, SPACE_RULE
 from lotlens.operators import lines as L
 from lotlens.operators import market, models
 from lotlens.operators.csv_records import typed_records, unparsed_fields
 from lotlens.plans import oracle_sql as sql
-from lotlens.schema import MARKET_COLUMNS, MARKET_HEADER, MODEL_COLUMNS, MODEL_HEADER
-from lotlens.sources.lines import read_extract_lines, read_lines as drop_headers
-from lotlens.sources.versions import write_version
+from lotlens.schema import MARKET_COLUMNS, MARKET_HEADER, MARKET_KEYS, MODEL_COLUMNS, MODEL_HEADER
+from lotlens.session import fresh_folder
+from lotlens.sources.lines import read_extract_lines, read_lines as drop_headers, read_text_lines
+from lotlens.sources.versions import read_latest, write_version
 
 _WS = sql.WS
 _INT = f"'{_WS}*[+-]?[0-9]+{_WS}*'"
@@ -94,6 +97,54 @@ SELECT * FROM (SELECT p[1] AS city, {_digits('p[2]')} AS daysonmarket, p[3] AS d
 WHERE daysonmarket IS NOT NULL AND price IS NOT NULL AND year IS NOT NULL""", sql.BAND_DOWN)
 
 
+def lenient_market_report(lines: DataFrame) -> DataFrame:
+    """The market report of extract lines under lenient rules (see :func:`market_report_from_lines`)."""
+    return market.market_report(L.valid_market_records(L.split_fields(lines)), edges="up", words=ASCII_RULE)
+
+
+def strict_market_report(lines: DataFrame) -> DataFrame:
+    """The market report of extract lines under strict rules (see :func:`market_report_strict_lines`)."""
+    fields = L.split_fields(drop_headers(lines, MARKET_HEADER), MARKET_COLUMNS, arity="exact", strip=False)
+    return market.market_report(L.valid_market_records(fields, digits_only=True), edges="down", words=CONTENT_RULE)
+
+
+def csv_market_report(lines: DataFrame) -> DataFrame:
+    """The market report of extract lines read as CSV (see :func:`market_report_typed_csv`)."""
+    recs = typed_records(lines, list(MARKET_COLUMNS), {**MARKET_TYPES, "price": parse_finite_double})
+    usable = F.col("daysonmarket").isNotNull() & F.col("year").isNotNull() & F.col("price").isNotNull()
+    # The records come out of a shuffle, so they are already spread over the task slots.
+    return market.market_report(recs.where(usable).drop("file_id"), words=SPACE_RULE, spread_input=False)
+
+
+MARKET_VERSIONS = {"script": lenient_market_report, "rdd": strict_market_report, "sql": csv_market_report}
+
+
+def run_market_version(spark: SparkSession, files: str, version: str, out: str) -> str:
+    """Write the full market report of the extract files under ``files`` to a new version of
+    ``out``; ``version`` names the rule set: 'script', 'rdd' or 'sql'."""
+    return write_version(MARKET_VERSIONS[version](read_text_lines(spark, files)), out)
+
+
+def compare_market_versions(spark: SparkSession, files: str) -> DataFrame:
+    """The market reports of all three rule sets on the same extract files, side by side.
+
+    One row per group that any of them has; the columns of a version that lacks the group are null.
+    ``agree`` tells whether all have it with equal counts and mean days (words follow other rules).
+    """
+    out = fresh_folder(spark, "market-versions")
+    figures = ("num_cars", "avg_daysonmarket", "top_words")
+    tagged = []
+    for version in MARKET_VERSIONS:
+        run_market_version(spark, files, version, f"{out}/{version}")
+        tagged.append(read_latest(spark, f"{out}/{version}").withColumn("_version", F.lit(version)))
+    # A report has a group once, so grouping aligns them without joins, null cities included.
+    side = functools.reduce(DataFrame.unionByName, tagged).groupBy(*MARKET_KEYS).agg(*[
+        F.max(F.when(F.col("_version") == v, F.col(c))).alias(f"{v}_{c}") for v in MARKET_VERSIONS for c in figures])
+    first, *others = MARKET_VERSIONS
+    same = [F.col(f"{first}_{c}") == F.col(f"{v}_{c}") for v in others for c in figures[:2]]
+    return side.withColumn("agree", F.coalesce(functools.reduce(lambda a, b: a & b, same), F.lit(False)))
+
+
 def market_lines(spark: SparkSession, tables: str) -> DataFrame:
     """Lines of the market extract."""
     return read_extract_lines(spark, tables, "market")
@@ -145,17 +196,13 @@ def model_report_from_lines(spark: SparkSession, tables: str) -> DataFrame:
 def market_report_from_lines(spark: SparkSession, tables: str) -> DataFrame:
     """Market report over stripped market lines with at least five bare-comma fields; 50000 is
     high and words are plain a-z runs."""
-    records = L.valid_market_records(L.split_fields(market_lines(spark, tables)))
-    return market.market_report(records, edges="up", words=ASCII_RULE)
+    return lenient_market_report(market_lines(spark, tables))
 
 
 def market_report_strict_lines(spark: SparkSession, tables: str) -> DataFrame:
     """Market report over unstripped market lines with exactly five bare-comma fields and
     unsigned day counts; 20000 is low."""
-    lines = drop_headers(market_lines(spark, tables), MARKET_HEADER)
-    fields = L.split_fields(lines, MARKET_COLUMNS, arity="exact", strip=False)
-    records = L.valid_market_records(fields, digits_only=True)
-    return market.market_report(records, edges="down", words=CONTENT_RULE)
+    return strict_market_report(market_lines(spark, tables))
 
 
 def run_line_quarantine(spark: SparkSession, tables: str, records_out: str, rejects_out: str) -> DataFrame:
@@ -172,7 +219,7 @@ def run_line_quarantine(spark: SparkSession, tables: str, records_out: str, reje
 # --- the extracts read as CSV with a fixed positional schema ----------------------------------
 
 MARKET_TYPES = {"daysonmarket": parse_int, "price": parse_double, "year": parse_int}
-MODEL_TYPES = {"price": parse_double, "year": parse_int}
+MODEL_TYPES = {"price": parse_finite_double, "year": parse_int}
 
 
 def read_typed_csv(spark: SparkSession, tables: str) -> DataFrame:
@@ -191,12 +238,8 @@ def model_report_typed_csv(spark: SparkSession, tables: str) -> DataFrame:
 
 def market_report_typed_csv(spark: SparkSession, tables: str) -> DataFrame:
     """Market report over the market extract parsed as CSV: records without days, year or a
-    price (or with a NaN price) are dropped; words split on the space character only."""
-    recs = typed_records(market_lines(spark, tables), list(MARKET_COLUMNS), MARKET_TYPES)
-    usable = (F.col("daysonmarket").isNotNull() & F.col("year").isNotNull() & F.col("price").isNotNull()
-              & ~F.isnan("price"))
-    # The records come out of a shuffle, so they are already spread over the task slots.
-    return market.market_report(recs.where(usable).drop("file_id"), words=SPACE_RULE, spread_input=False)
+    finite price are dropped; words split on the space character only."""
+    return csv_market_report(market_lines(spark, tables))
 
 
 def typed_csv_rejects(spark: SparkSession, tables: str) -> DataFrame:

@@ -8,13 +8,15 @@ an output path.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.types import StructType
 
 from lotlens.functions.formatting import market_report_line, model_report_line
-from lotlens.functions.text import ASCII_RULE, SPACE_RULE, ascii_words, content_words
+from lotlens.functions.text import ASCII_RULE, CONTENT_RULE, SPACE_RULE, WordRule, ascii_words, content_words
 from lotlens.operators import cleaning, market, models, words
 from lotlens.plans import oracle_sql as sql
 from lotlens.plans.cleaning import cleaned_listings
-from lotlens.schema import MARKET_KEYS
+from lotlens.schema import MARKET_KEYS, MARKET_SCHEMA, MODEL_SCHEMA
+from lotlens.sources.csv import CSV_READ_OPTIONS
 from lotlens.sources.tables import read_listings
 from lotlens.session import fresh_folder
 from lotlens.sources.versions import read_latest, write_version
@@ -111,10 +113,10 @@ def preview(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def model_report_text(spark: SparkSession, tables: str) -> DataFrame:
-    """The model report written as one formatted text line per make and model, read back."""
+    """The model report written as one formatted text line per make and model, and those lines."""
     out = fresh_folder(spark, "model-report-text")
-    run_model_report(spark, f"{tables.rstrip('/')}/listings.parquet", out, as_text=True)
-    return read_latest(spark, out, "text").select(F.col("value").alias("line"))
+    run_model_report(spark, f"{tables.rstrip('/')}/listings.parquet", f"{out}/rows")
+    return write_lines(read_latest(spark, f"{out}/rows").select(model_report_line()), f"{out}/text")
 
 
 # --- market report ----------------------------------------------------------------------------
@@ -147,10 +149,10 @@ def market_report_space_split(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def market_report_text(spark: SparkSession, tables: str) -> DataFrame:
-    """The market report written as one tab-separated text line per group, read back."""
+    """The market report written as one tab-separated text line per group, and those lines."""
     out = fresh_folder(spark, "market-report-text")
-    run_market_report(spark, f"{tables.rstrip('/')}/listings.parquet", out, as_text=True)
-    return read_latest(spark, out, "text").select(F.col("value").alias("line"))
+    run_market_report(spark, f"{tables.rstrip('/')}/listings.parquet", f"{out}/rows")
+    return write_lines(read_latest(spark, f"{out}/rows").select(market_report_line()), f"{out}/text")
 
 
 def band_stats(spark: SparkSession, tables: str) -> DataFrame:
@@ -212,21 +214,38 @@ def content_words_of_listings(spark: SparkSession, tables: str) -> DataFrame:
 
 # --- production jobs --------------------------------------------------------------------------
 
+def write_lines(lines: DataFrame, out: str) -> DataFrame:
+    """Write report lines as text and return them as they were: a line break inside a name splits
+    its line in the file, but not in the result."""
+    write_version(lines, out, "text")
+    return lines
+
+
+def report_input(spark: SparkSession, path: str, fmt: str, schema: StructType) -> DataFrame:
+    """What a report reads: raw listings ('parquet', or 'csv' for a raw scrape), which are cleaned
+    here, or an extract written by the extracts job ('extract'), which is clean already."""
+    if fmt == "extract":
+        return read_latest(spark, path, "csv", CSV_READ_OPTIONS, schema)
+    return cleaning.clean_listings(read_listings(spark, path, fmt))
+
+
 def run_model_report(spark: SparkSession, listings_path: str, output_path: str,
                      fmt: str = "parquet", as_text: bool = False) -> str:
-    """Clean the listings at ``listings_path`` and write the full model report (Parquet, or one
-    formatted text line per model) to a new version of ``output_path``; returns its folder."""
-    report = models.model_report(cleaning.clean_listings(read_listings(spark, listings_path, fmt)))
+    """Write the full model report (Parquet, or one formatted text line per model) of the listings
+    at ``listings_path`` (see :func:`report_input`) to a new version of ``output_path``; returns its folder."""
+    report = models.model_report(report_input(spark, listings_path, fmt, MODEL_SCHEMA))
     if as_text:
         return write_version(report.select(model_report_line()), output_path, "text")
     return write_version(report, output_path)
 
 
 def run_market_report(spark: SparkSession, listings_path: str, output_path: str,
-                      fmt: str = "parquet", as_text: bool = False) -> str:
-    """Clean the listings at ``listings_path`` and write the full market report (Parquet, or one
-    tab-separated text line per group) to a new version of ``output_path``; returns its folder."""
-    report = market.market_report(cleaning.clean_listings(read_listings(spark, listings_path, fmt)))
+                      fmt: str = "parquet", as_text: bool = False, edges: str = "middle",
+                      words: WordRule = CONTENT_RULE) -> str:
+    """Write the full market report (Parquet, or one tab-separated text line per group) of the
+    listings at ``listings_path`` (see :func:`report_input`) to a new version of ``output_path``;
+    returns its folder."""
+    report = market.market_report(report_input(spark, listings_path, fmt, MARKET_SCHEMA), edges, words)
     if as_text:
         return write_version(report.select(market_report_line()), output_path, "text")
     return write_version(report, output_path)

@@ -9,14 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lotlens.plans import oracle_sql as sql
 from lotlens.plans.batches import APPEND_BATCH_MODEL_REPORT_SQL, CLEAN_LISTING_BATCHES_SQL
-from lotlens.plans.cleaning import CLEANING_FUNNEL_SQL
+from lotlens.plans.cleaning import CLEANING_FUNNEL_SQL, LISTING_QUALITY_PROFILE_SQL
 from lotlens.schema import WORK_COLUMNS
 from lotlens.session import fresh_folder
 from lotlens.streaming import listings as S
 
 STREAM_CLEAN_LISTINGS_SQL = CLEAN_LISTING_BATCHES_SQL
-STREAM_CLEANING_FUNNEL_SQL = CLEANING_FUNNEL_SQL.replace(
-    "FROM listings", "FROM (SELECT * FROM listings UNION ALL SELECT * FROM listing_updates) u")
+_BOTH = "FROM (SELECT * FROM listings UNION ALL SELECT * FROM listing_updates) u"
+STREAM_CLEANING_FUNNEL_SQL = CLEANING_FUNNEL_SQL.replace("FROM listings", _BOTH)
+STREAM_QUALITY_PROFILE_SQL = LISTING_QUALITY_PROFILE_SQL.replace("FROM listings", _BOTH)
 STREAM_MODEL_REPORT_SQL = APPEND_BATCH_MODEL_REPORT_SQL
 STREAM_MARKET_REPORT_SQL = sql.market_report_from(CLEAN_LISTING_BATCHES_SQL)
 
@@ -41,6 +42,13 @@ def stream_cleaning_funnel(spark: SparkSession, tables: str) -> DataFrame:
     return S.read_funnel(spark, f"{root}/funnel")
 
 
+def stream_quality_profile(spark: SparkSession, tables: str) -> DataFrame:
+    """The quality profile over both deliveries, kept by a streaming job."""
+    root = fresh_folder(spark, "stream-quality")
+    S.run_to_end(S.start_quality_stream(spark, deliveries(tables), f"{root}/quality", f"{root}/checkpoint"))
+    return S.read_quality_profile(spark, f"{root}/quality")
+
+
 def stream_model_report(spark: SparkSession, tables: str) -> DataFrame:
     """The model report over both deliveries, kept by a streaming job."""
     root = fresh_folder(spark, "stream-model")

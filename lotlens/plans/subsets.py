@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
-from lotlens.operators import cleaning, market, models, sampling
+from lotlens.operators import market, models, sampling
+from lotlens.operators.ordering import hash_positions
 from lotlens.plans import oracle_sql as sql
 from lotlens.plans.cleaning import cleaned_listings
 from lotlens.schema import DEFAULT_SEED, MARKET_COLUMNS, MARKET_SCHEMA, MODEL_COLUMNS, SUBSET_PERCENTS, WORK_COLUMNS
@@ -87,9 +88,13 @@ def model_report_by_subset(spark: SparkSession, tables: str, seed: int = DEFAULT
     columns) and of the whole table (pct 100).
 
     Statistics are aggregated once per (smallest subset holding the row, make, model) and then
-    rolled up to the larger subsets, so rows are not copied once per subset.
+    rolled up to the larger subsets, so rows are not copied once per subset. Only the hashes of the
+    rows and the report's columns are shuffled, not the descriptions.
     """
-    shuffled = sampling.seeded_shuffle(cleaned_listings(spark, tables), seed, total_name="_n")
+    cleaned = cleaned_listings(spark, tables)
+    first, second = sampling.row_hashes(cleaned.columns, seed)
+    slim = cleaned.select(first.alias("_r1"), second.alias("_r2"), *MODEL_COLUMNS)
+    shuffled = hash_positions(slim, F.col("_r1"), F.col("_r2"), total_name="_n")
     tiered = shuffled.withColumn("_tier", sampling.subset_of(F.col("position"), F.col("_n"), ALL_PERCENTS))
     partials = models.model_partials(tiered.select("_tier", *MODEL_COLUMNS), by=("_tier",))
     ordered = sorted(ALL_PERCENTS)

@@ -20,9 +20,10 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lotlens.functions.numeric import exact_mean_parts
-from lotlens.operators import market, models
+from lotlens.operators import market, models, quality
 from lotlens.operators.cleaning import RULES, clean_listings, rejection_step
 from lotlens.schema import LISTING_SCHEMA, MARKET_KEYS, MODEL_KEYS, TOP_K, WORK_COLUMNS
+from lotlens.sources.versions import read_latest, write_version
 
 
 def listing_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
@@ -92,6 +93,23 @@ def start_market_report_stream(spark: SparkSession, source: str, report_out: str
     return _start(writer, available_now)
 
 
+def start_quality_stream(spark: SparkSession, source: str, profile_out: str, checkpoint: str,
+                         available_now: bool = True, files_per_batch: int = 1) -> StreamingQuery:
+    """Keep the quality profile of all rows read so far. Each batch updates the counts per kept
+    price and then writes the profile anew, so all prices are judged by the newest fences."""
+    append = _updates(f"{profile_out}/counts")
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        append(batch, batch_id)
+        counts = read_current(batch.sparkSession, f"{profile_out}/counts", ["kept_price"])
+        write_version(quality.profile_from_counts(counts.checkpoint(eager=True)), f"{profile_out}/profile")
+
+    counts = quality.profile_counts(listing_stream(spark, source, files_per_batch))
+    writer = (counts.writeStream.outputMode("update").foreachBatch(update)
+              .option("checkpointLocation", f"{checkpoint}/quality"))
+    return _start(writer, available_now)
+
+
 # --- readers of the maintained outputs --------------------------------------------------------
 
 def read_funnel(spark: SparkSession, funnel_out: str) -> DataFrame:
@@ -105,6 +123,11 @@ def read_funnel(spark: SparkSession, funnel_out: str) -> DataFrame:
                                           F.try_divide(F.col("n_rows"), F.col("_n")).cast("double").alias("share"))
 
 
+def read_quality_profile(spark: SparkSession, profile_out: str) -> DataFrame:
+    """The newest (metric, n, share) table."""
+    return read_latest(spark, f"{profile_out}/profile")
+
+
 def read_model_report(spark: SparkSession, report_out: str) -> DataFrame:
     """The model report from the newest per-year partials."""
     snap = read_current(spark, report_out, [*MODEL_KEYS, "year"])

@@ -68,11 +68,11 @@ TRICKY = [
 ]
 
 
-@pytest.mark.parametrize("block,group", [(2, 1), (2, 2), (3, 2), (1, 3), (1 << 16, 1 << 16)])
-def test_csv_records_match_python_csv(spark, block, group):
+@pytest.mark.parametrize("block", [1, 2, 3, 1 << 16])
+def test_csv_records_match_python_csv(spark, block):
     other = ["h", '"x', 'y",1', "z"]
     df = lines_df(spark, TRICKY, 1).unionByName(lines_df(spark, other, 2, 100))
-    got = typed_records(df, list(MARKET_COLUMNS), {}, block_lines=block, group_blocks=group)
+    got = typed_records(df, list(MARKET_COLUMNS), {}, block_lines=block)
     assert Counter(tuple(r) for r in got.collect()) == python_csv({1: TRICKY, 2: other})
 
 
@@ -84,8 +84,7 @@ def test_record_ends(spark):
 
 def test_typed_csv_matches_python_csv_on_tables(spark, sf001):
     lines = extracts.market_lines(spark, sf001)
-    got = Counter(tuple(r) for r in typed_records(lines, list(MARKET_COLUMNS), {}, block_lines=7,
-                                                  group_blocks=5).collect())
+    got = Counter(tuple(r) for r in typed_records(lines, list(MARKET_COLUMNS), {}, block_lines=7).collect())
     by_file = {}
     for r in sorted(lines.select("file_id", "line_no", "line").collect()):
         by_file.setdefault(r["file_id"], []).append(r["line"])
@@ -118,15 +117,15 @@ def test_csv_records_random_files_match_python_csv(spark):
     files = st.lists(st.lists(record, min_size=1, max_size=6).map("\n".join), min_size=1, max_size=3)
 
     @settings(max_examples=25, deadline=None, suppress_health_check=list(HealthCheck))
-    @given(files, st.sampled_from([1, 2, 5, 1 << 16]), st.sampled_from([1, 2, 3, 1 << 16]))
-    def check(texts, block, group):
+    @given(files, st.sampled_from([1, 2, 5, 1 << 16]))
+    def check(texts, block):
         rows, by_file = [], {}
         for fid, text in enumerate(texts):
             lines = (MARKET_HEADER + "\n" + text).split("\n")
             by_file[fid] = lines
             rows += [(fid * 1000 + i, "market", fid, i + 1, line) for i, line in enumerate(lines)]
         df = spark.createDataFrame(rows, "line_id long, feed string, file_id long, line_no int, line string")
-        got = typed_records(df, list(MARKET_COLUMNS), {}, block_lines=block, group_blocks=group)
+        got = typed_records(df, list(MARKET_COLUMNS), {}, block_lines=block)
         assert Counter(tuple(r) for r in got.collect()) == python_csv(by_file)
 
     check()

@@ -119,7 +119,8 @@ def test_rounded_mean_matches_decimal_arithmetic(spark):
         assert got[g] == float(exact.quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)), g
 
 
-@pytest.mark.parametrize("prices, mean", [([1e20, 1e20], 1e20), ([1e27], 1e27), ([1e33, 10.0], 5e32), ([10.0, 10.01], 10.01)])
+@pytest.mark.parametrize("prices, mean", [([1e20, 1e20], 1e20), ([1e27], 1e27), ([1e33, 10.0], 5e32), ([10.0, 10.01], 10.01),
+                                          ([10.0049999999], 10.0), ([0.0049999999, 0.0050000003], 0.01), ([27995.99, 27996.0], 27996.0)])
 def test_means_of_very_large_prices(spark, prices, mean):
     table = spark.createDataFrame([(p,) for p in prices], "price double")
     assert table.agg(rounded_mean("price")).first()[0] == pytest.approx(mean, rel=1e-12)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from lotlens.plans import batches, cleaning, extracts, reports, streams, subsets
+from lotlens.plans import batches, cleaning, extracts, history, reports, streams, subsets
 from table_comparison import compare_with_sql, data_dir
 
 PAIRS = {
@@ -58,6 +58,9 @@ PAIRS = {
     "clean_listing_batches": (batches.clean_listing_batches, batches.CLEAN_LISTING_BATCHES_SQL),
     "append_batch_model_report": (batches.append_batch_model_report, batches.APPEND_BATCH_MODEL_REPORT_SQL),
     "stream_model_report": (streams.stream_model_report, streams.STREAM_MODEL_REPORT_SQL),
+    "stream_quality_profile": (streams.stream_quality_profile, streams.STREAM_QUALITY_PROFILE_SQL),
+    "current_listings": (history.current_listings, history.CURRENT_LISTINGS_SQL),
+    "price_changes": (history.price_changes, history.PRICE_CHANGES_SQL),
     "stream_market_report": (streams.stream_market_report, streams.STREAM_MARKET_REPORT_SQL),
 }
 
@@ -71,7 +74,8 @@ def test_query_matches_duckdb_sql(spark, name):
 
 ODD = ["clean_listings", "cleaning_funnel", "null_counts", "model_report", "market_report",
        "market_report_all_words", "market_report_space_split", "iqr_fences", "split_fields",
-       "market_line_rejects", "market_report_strict_lines", "listing_quality_profile"]
+       "market_line_rejects", "market_report_strict_lines", "listing_quality_profile",
+       "current_listings", "price_changes", "stream_quality_profile"]
 
 
 @pytest.mark.parametrize("name", ODD)

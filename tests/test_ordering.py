@@ -75,3 +75,9 @@ def test_subsets_holding_edges(spark):
     got = {r["p"]: r["s"] for r in df.select("p", subsets_holding(F.col("p"), F.lit(7)).alias("s")).collect()}
     # 10 % of 7 rows holds none, 30 % holds 2, 50 % holds 3 and 70 % holds 4 rows.
     assert got == {1: [30, 50, 70], 2: [30, 50, 70], 3: [50, 70], 4: [70], 5: [], 6: [], 7: []}
+
+
+def test_quantiles_with_endless_values(spark):
+    df = spark.createDataFrame([(1.0,), (2.0,), (3.0,), (float("inf"),), (float("inf"),)], "x double")
+    row = exact_quantiles(df, "x", [0.25, 0.5, 0.75, 1.0]).first()
+    assert tuple(row) == (2.0, 3.0, float("inf"), float("inf"))
