@@ -1,10 +1,10 @@
 """Toxicity scores from the nearest labelled examples, by exact TF-IDF cosine.
 
-The terms are beginnings of words, so inflected and compounded forms share one. A greedy cover
-picks those that mark toxic examples; all other words together count as one more term, which every
-text has. The examples are kept in an inverted index of blocks, with the largest weight of each
-term in each block: a text visits blocks by falling upper bound and stops as soon as no block can
-hold a nearer example. The nearest ones vote with their similarity, and are returned as evidence.
+Every word of a text is a term. Its weight is TF-IDF times how much more often toxic examples hold it
+than chance explains, and never zero: words that mark toxicity decide between examples that share
+them, and all the other words find copies and related texts. Common words of the examples are rows of
+a matrix, all others have posting lists; together they give the cosine of a text to every example. The
+nearest ones vote with their similarity, and are returned as evidence.
 """
 
 from __future__ import annotations
@@ -12,7 +12,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -21,153 +20,128 @@ from pyspark.sql import functions as F
 
 from .hashing import hash_words, text_bytes, text_slices
 
-LENGTHS = (4, 5, 8)
-BLOCK = 64
-_LOWER = np.arange(256, dtype=np.uint64)
-_LOWER[65:91] += 32
+#: Words that this share of the examples hold are kept in the matrix.
+COMMON = 1 / 32
+#: Weight of a word that says nothing about toxicity, beside those that do.
+FLOOR = 0.02
+#: ASCII characters other than letters and digits separate words.
+_PLAIN = np.array([i if i > 127 or chr(i).isalnum() else 32 for i in range(256)], np.uint8)
 
 
-def word_beginnings(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Text number and term of the first 4, 5 and 8 bytes of each word that has as many."""
-    words = hash_words(texts, lower=True)
-    data = np.concatenate([text_bytes(texts)[0], np.zeros(max(LENGTHS), np.uint8)])
-    text, size = words.text_of, words.ends - words.starts
-    term, found = np.zeros(len(size), np.uint64), []
-    for k in range(max(LENGTHS)):
-        term |= _LOWER[data[words.starts + k]] << np.uint64(8 * k)
-        if k + 1 in LENGTHS:
-            long = size > k
-            found.append((text[long], term[long]))
-    return tuple(map(np.concatenate, zip(*found)))
+@dataclass
+class Terms:
+    """The different words of several texts: text number, hash and count of each, sorted by hash."""
+
+    text: np.ndarray
+    term: np.ndarray
+    times: np.ndarray
+
+    @classmethod
+    def of(cls, texts: pa.Array) -> Terms:
+        """Texts are taken a megabyte at a time, so long ones need little more memory than short ones."""
+        found, before = [(np.zeros(0, np.int32), np.zeros(0, np.uint64), np.zeros(0, np.int32))], 0
+        for part in text_slices([pa.RecordBatch.from_arrays([texts], ["text"])], "text", 1 << 20):
+            data, offsets = text_bytes(part.column("text"))
+            plain = pa.Array.from_buffers(pa.large_string(), part.num_rows, [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(_PLAIN[data])])
+            words = hash_words(plain, lower=True)
+            order = np.lexsort((words.text_of, words.hashes))
+            text, term = words.text_of[order], words.hashes[order]
+            new = np.flatnonzero(np.concatenate([[True], (term[1:] != term[:-1]) | (text[1:] != text[:-1])])[: len(term)])
+            found.append(((text[new] + before).astype(np.int32), term[new], np.diff(np.append(new, len(term))).astype(np.int32)))
+            before += part.num_rows
+        text, term, times = map(np.concatenate, zip(*found))
+        order = np.argsort(term, kind="stable")
+        return cls(text[order], term[order], times[order])
+
+
+def _ranges(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The numbers from each start to its end, one range after the other."""
+    sizes = ends - starts
+    return np.repeat(ends - np.cumsum(sizes), sizes) + np.arange(sizes.sum())
 
 
 @dataclass
 class ExampleIndex:
-    """Labelled examples as unit vectors over `terms` and, last, all other words."""
+    """Labelled examples as unit vectors over all their words.
+
+    Word i has the postings `lists[i]` to `lists[i + 1]` (example and weight), or the row `row[i]` of
+    `matrix` if that is not negative."""
 
     terms: np.ndarray
     idf: np.ndarray
-    vectors: np.ndarray
+    unseen: float
+    lists: np.ndarray
+    example: np.ndarray
+    weights: np.ndarray
+    row: np.ndarray
+    matrix: np.ndarray
     toxic: np.ndarray
     ids: np.ndarray
-    peaks: np.ndarray
-    prior: float
 
     @classmethod
-    def fit(cls, texts: pa.Array, toxic: np.ndarray, ids: np.ndarray, max_terms: int, cover: int = 2) -> ExampleIndex:
-        """Choose the terms and index the examples."""
-        text, term, times = _distinct_terms(texts)
-        terms = _marking_terms(term, text, toxic, max_terms, cover)
-        counts = _count_terms(text, term, terms, len(toxic), times)
-        idf = np.log1p(len(toxic) / np.maximum(1, (counts > 0).sum(0)))
-        vectors = _unit_vectors(counts, idf)
-        order = np.lexsort(vectors.T)
-        vectors, toxic, ids = vectors[order], toxic[order], ids[order]
-        starts = np.arange(0, len(ids), BLOCK)
-        peaks = np.maximum.reduceat(vectors, starts, axis=0) if len(ids) else np.zeros((0, len(terms) + 1))
-        return cls(terms, idf, vectors, toxic, ids, peaks, float(toxic.mean()) if len(toxic) else 0.0)
-
-    def nearest(self, vector: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Positions and cosines of the k nearest examples, nearest first, ties to the earlier one."""
-        used = np.flatnonzero(vector)
-        bounds = self.peaks[:, used] @ vector[used]
-        best, cosines = np.zeros(0, np.int64), np.zeros(0)
-        for block in np.argsort(-bounds, kind="stable"):
-            if len(best) == k and bounds[block] < cosines[-1] - 1e-12:
-                break
-            rows = np.arange(block * BLOCK, min(len(self.ids), (block + 1) * BLOCK))
-            best = np.concatenate([best, rows])
-            cosines = np.concatenate([cosines, self.vectors[rows[:, None], used] @ vector[used]])
-            order = np.lexsort((best, -cosines.round(12)))[:k]
-            best, cosines = best[order], cosines[order]
-        return best, cosines
-
-    def score(self, vector: np.ndarray, k: int) -> tuple[float, list[int]]:
-        """Similarity-weighted vote of the nearest examples, drawn to the prior, and their ids."""
-        near, cosines = self.nearest(vector, k)
-        weights = np.maximum(cosines, 0) ** 4
-        return float((weights @ self.toxic[near] + 0.1 * self.prior) / (weights.sum() + 0.1)), self.ids[near].tolist()
-
-
-def _distinct_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Text number, term and count of the different terms of each text, sorted by term. Texts are
-    taken a megabyte at a time, so long ones need little more memory than short ones."""
-    found, before = [(np.zeros(0, np.int32), np.zeros(0, np.uint64), np.zeros(0, np.int32))], 0
-    for part in text_slices([pa.RecordBatch.from_arrays([texts], ["text"])], "text", 1 << 20):
-        text, term = word_beginnings(part.column("text"))
-        order = np.lexsort((text, term))
-        text, term = text[order], term[order]
-        new = np.flatnonzero(np.concatenate([[True], (term[1:] != term[:-1]) | (text[1:] != text[:-1])])) if len(term) else []
-        times = np.diff(np.append(new, len(term)))
-        found.append(((text[new] + before).astype(np.int32), term[new], times.astype(np.int32)))
-        before += part.num_rows
-    text, term, times = map(np.concatenate, zip(*found))
-    order = np.argsort(term, kind="stable")
-    return text[order], term[order], times[order]
-
-
-def _marking_terms(term: np.ndarray, text: np.ndarray, toxic: np.ndarray, most: int, cover: int) -> np.ndarray:
-    """Terms that nearly only toxic examples hold, each new one for examples that still have few.
-
-    Covering examples (three terms each) instead of ranking terms keeps out words that are frequent
-    among toxic examples only because these repeat one another."""
-    terms, start = np.unique(term, return_index=True)
-    ends = np.append(start[1:], len(term))
-    marks = toxic[text] > 0
-    inside = np.add.reduceat(marks, start) if len(terms) else np.zeros(0, int)
-    share = inside / np.maximum(1, ends - start)
-    least = max(3, int(toxic.sum()) // 400)
-    open_ = [(-int(inside[i]), -i) for i in np.flatnonzero((inside >= least) & (share >= 0.95))]
-    missing = np.where(toxic > 0, cover, 0)
-    chosen = []
-    heapify(open_)
-    while open_ and len(chosen) < most:
-        _, i = heappop(open_)
-        i = -i
-        own = text[start[i] : ends[i]]
-        gain = int((missing[own] > 0).sum())
-        if gain < least:
-            continue
-        if open_ and gain < -open_[0][0]:
-            heappush(open_, (-gain, -i))
-            continue
-        chosen.append(terms[i])
-        missing[own] = np.maximum(0, missing[own] - 1)
-    return np.sort(np.array(chosen, np.uint64))
-
-
-def _count_terms(text: np.ndarray, term: np.ndarray, terms: np.ndarray, texts: int, times: np.ndarray | None = None) -> np.ndarray:
-    """How often each text has each of the given terms."""
-    counts = np.zeros((texts, len(terms)), np.int32)
-    if len(terms):
-        at = np.minimum(np.searchsorted(terms, term), len(terms) - 1)
-        hit = terms[at] == term
-        np.add.at(counts, (text[hit], at[hit]), 1 if times is None else times[hit])
-    return counts
-
-
-def _unit_vectors(counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
-    weights = np.where(counts > 0, 1 + np.log(np.maximum(counts, 1)), 0) * idf
-    weights = np.column_stack([weights, np.ones(len(counts))])
-    return weights / np.linalg.norm(weights, axis=1, keepdims=True)
+    def fit(cls, texts: pa.Array, toxic: np.ndarray, ids: np.ndarray) -> ExampleIndex:
+        """Weigh the words and index the examples."""
+        found, n = Terms.of(texts), len(toxic)
+        terms, at, held = np.unique(found.term, return_inverse=True, return_counts=True)
+        rate = toxic.mean() if n else 0.0
+        surplus = np.bincount(at, toxic[found.text], len(terms)) - held * rate
+        marking = np.maximum(0, surplus / np.sqrt(held * rate * (1 - rate) + 1) - 2) / 10
+        idf = np.log1p(n / held) * (FLOOR + marking)
+        weights = (1 + np.log(found.times)) * idf[at]
+        weights /= np.sqrt(np.bincount(found.text, weights**2, n))[found.text]
+        common = held > max(1, n * COMMON)
+        row = np.where(common, np.cumsum(common) - 1, -1).astype(np.int32)
+        matrix = np.zeros((int(common.sum()), n))
+        inside = common[at]
+        matrix[row[at[inside]], found.text[inside]] = weights[inside]
+        lists = np.concatenate([[0], np.cumsum(np.where(common, 0, held))])
+        return cls(terms, idf, float(np.log1p(n) * FLOOR), lists, found.text[~inside], weights[~inside], row, matrix, toxic, ids)
+
+    def cosines(self, found: Terms, texts: int) -> Iterator[np.ndarray]:
+        """The cosines of each text to all examples."""
+        at = np.minimum(np.searchsorted(self.terms, found.term), max(0, len(self.terms) - 1))
+        known = self.terms[at] == found.term if len(self.terms) else np.zeros(len(at), bool)
+        vector = np.full(len(at), self.unseen)
+        vector[known] = self.idf[at[known]]
+        vector *= 1 + np.log(found.times)
+        vector /= np.sqrt(np.bincount(found.text, vector**2, texts))[found.text]
+        order = np.flatnonzero(known)
+        order = order[np.argsort(found.text[order], kind="stable")]
+        text, at, vector = found.text[order], at[order], vector[order]
+        for start in range(0, texts, 256):
+            a, b = np.searchsorted(text, [start, start + 256])
+            own, word, weight = text[a:b] - start, at[a:b], vector[a:b]
+            common = self.row[word] >= 0
+            counts = np.zeros((min(256, texts - start), len(self.matrix)))
+            counts[own[common], self.row[word[common]]] = weight[common]
+            shared = counts @ self.matrix
+            own, word, weight = own[~common], word[~common], weight[~common]
+            first = np.searchsorted(own, np.arange(len(shared) + 1))
+            for total, c, d in zip(shared, first, first[1:]):
+                begins, ends = self.lists[word[c:d]], self.lists[word[c:d] + 1]
+                postings = _ranges(begins, ends)
+                yield total + np.bincount(self.example[postings], self.weights[postings] * np.repeat(weight[c:d], ends - begins), len(total))
+
+    def score(self, cosines: np.ndarray, k: int) -> tuple[float, list[int]]:
+        """Vote of the k nearest examples that share a word with a text, and their ids, nearest first
+        and ties to the earlier one. A copy outweighs all that are only related; without related
+        examples a text counts as clean."""
+        cosines = cosines.round(9)
+        near = np.flatnonzero(cosines >= (np.partition(cosines, -k)[-k] if len(cosines) > k else 0))
+        near = near[np.argsort(-cosines[near], kind="stable")][:k]
+        near = near[cosines[near] > 0]
+        weights = cosines[near] / (1.01 - np.minimum(cosines[near], 1))
+        return float(weights @ self.toxic[near] / (weights.sum() + 0.01)), self.ids[near].tolist()
 
 
 def _score(batches: Iterator[pa.RecordBatch], index: ExampleIndex, neighbours: int) -> Iterator[pa.RecordBatch]:
-    known: dict[bytes, tuple[float, list[int]]] = {}
     for part in text_slices(batches, "text"):
-        counts = _count_terms(*word_beginnings(part.column("text")), index.terms, part.num_rows)
-        scores = []
-        for row, vector in zip(counts, _unit_vectors(counts, index.idf)):
-            if (found := known.get(key := row.tobytes())) is None:
-                found = index.score(vector, neighbours)
-                if len(known) < 100_000:
-                    known[key] = found
-            scores.append(found)
-        score, evidence = zip(*scores)
+        cosines = index.cosines(Terms.of(part.column("text")), part.num_rows)
+        score, evidence = zip(*(index.score(c, neighbours) for c in cosines))
         yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(score, pa.float64()), pa.array(evidence, pa.list_(pa.int64()))], ["doc_id", "score", "evidence"])
 
 
-def fit_examples(docs: DataFrame, labels: DataFrame, max_examples: int = 2000, max_terms: int = 1000) -> ExampleIndex:
+def fit_examples(docs: DataFrame, labels: DataFrame, max_examples: int = 2000) -> ExampleIndex:
     """Index a bounded sample of labelled documents: up to `max_examples` of each label.
 
     Examples are drawn by a hash of doc_id, never from the held-out fifth (crc32 of the doc_id as
@@ -180,7 +154,7 @@ def fit_examples(docs: DataFrame, labels: DataFrame, max_examples: int = 2000, m
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).where("text is not null")
     table = texts.join(F.broadcast(drawn[0].unionByName(drawn[1])), "doc_id").dropDuplicates(["doc_id"]).toArrow().combine_chunks().sort_by("doc_id")
     text = table["text"].combine_chunks() if table.num_rows else pa.array([], pa.string())
-    return ExampleIndex.fit(text, table["toxic"].to_numpy().astype(np.int64), table["doc_id"].to_numpy(), max_terms)
+    return ExampleIndex.fit(text, table["toxic"].to_numpy().astype(np.int64), table["doc_id"].to_numpy())
 
 
 def held_out(column: str) -> Column:
@@ -190,7 +164,7 @@ def held_out(column: str) -> Column:
 
 def toxicity_scores(docs: DataFrame, index: ExampleIndex, neighbours: int = 15) -> DataFrame:
     """Score every text: doc_id, score (0 to 1; higher is likelier toxic) and evidence, the doc_ids
-    of the nearest examples. Null and blank texts get the score of a text without marked terms.
+    of the nearest examples. Null and blank texts have no evidence and the score 0.
     Every row gets a row, with a null doc_id too; other columns are ignored."""
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     return texts.mapInArrow(partial(_score, index=index, neighbours=neighbours), "doc_id long, score double, evidence array<long>")

@@ -129,6 +129,19 @@ def test_toxicity_on_rows_that_no_example_comes_from(spark):
     assert all((r.score >= 0.5) == (r.doc_id % 4 == 0 and r.doc_id < 900) for r in scored)
 
 
+def test_copy_of_a_toxic_example_without_marking_words(spark):
+    draw = random.Random(4)
+    texts = [" ".join(f"w{draw.randrange(300)}" for _ in range(40)) for _ in range(200)]
+    table = spark.createDataFrame([(i, t, int(i % 5 == 0)) for i, t in enumerate(texts)], "doc_id long, text string, toxic int")
+    index = toxicity.fit_examples(table, table)
+    toxic, clean = (next(i for i in index.ids.tolist() if (i % 5 == 0) == t) for t in (True, False))
+    copies = spark.createDataFrame([(1000, texts[toxic].upper()), (1001, texts[clean]), (1002, None)], "doc_id long, text string")
+    scores = {r.doc_id: (r.score, r.evidence[:1]) for r in toxicity.toxicity_scores(copies, index).collect()}
+    assert scores[1000][0] >= 0.5 and scores[1000][1] == [toxic]
+    assert scores[1001][0] < 0.5 and scores[1001][1] == [clean]
+    assert scores[1002] == (0.0, [])
+
+
 def test_edited_texts_and_fingerprints(spark):
     texts = {5: "abcdefghi" * 40, 3: "xyz" * 50, 1: None}
     found = {r.doc_id: r for r in fingerprints.fingerprint_edits(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()}
