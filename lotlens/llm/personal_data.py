@@ -66,7 +66,8 @@ def fixed_formats(text: str) -> list[tuple[int, int, int]]:
 
 
 def _in_context(text: str, base: list[tuple[int, int, int]]) -> list[tuple]:
-    """Seeds and identifier-like words with the word before them and how often it occurs here."""
+    """Seeds and identifier-like words with the word before them. The first one after a word has how
+    often that word occurs here, the others 0, so that sums count each use once."""
     found = [(k, a, b, text[a:b]) for k, a, b in base]
     taken = sorted((a, b) for _, a, b in base)
     at = 0
@@ -89,8 +90,9 @@ def _in_context(text: str, base: list[tuple[int, int, int]]) -> list[tuple]:
         before = _WORD.findall(text[max(0, a - 80) : a])
         if before:
             pattern = before[-1].lower().strip("\"'(")
-            seen.append((kind, a, b, word.lower(), pattern, max(1, words[pattern])))
-    return seen
+            seen.append((kind, a, b, word.lower(), pattern))
+    uses = {pattern: max(n, words[pattern]) for pattern, n in Counter(s[4] for s in seen).items()}
+    return [(*s, uses.pop(s[4], 0)) for s in seen]
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -110,7 +112,6 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _good_patterns(seen: DataFrame, rounds: int, support: int, confidence: float) -> DataFrame:
     """Patterns (pattern, kind) that mostly precede personal data, after scoring in turns."""
     edges = store(seen.groupBy("pattern", "instance").agg(F.max("kind").alias("kind"), F.count("*").alias("times"), F.sum("uses").alias("uses")), "contexts")
-    # one use of a pattern is counted once for each identifier beside it in the same text
     taught = edges.where("kind >= 0").groupBy("pattern").agg(F.mode("kind", True).alias("taught"), F.count("*").alias("seeds")).where(F.col("seeds") >= support)
     edges = edges.join(taught, "pattern")
     instances = edges.select("instance", (F.col("kind") >= 0).cast("double").alias("trust")).groupBy("instance").agg(F.max("trust").alias("trust"))

@@ -107,6 +107,14 @@ def test_personal_data_formats_and_learned_patterns(spark):
     assert found[32][0] == found[33][0] == found[34][0] == [] and found[35][0] == [(0, "c@d.e")]
 
 
+def test_contact_lists_do_not_spoil_a_pattern(spark):
+    # all addresses and codes are made up for this test
+    texts = [f"write mail: user{i}@mail.example.org now" for i in range(30)]
+    texts += [" ".join(f"mail: person{i}@mail.example.org" for i in range(200)), "then mail: ab-99812-x7 later"]
+    rows = personal_data.find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: [texts[r.doc_id][s.start : s.end] for s in r.learned] for r in rows if r.learned} == {31: ["ab-99812-x7"]}
+
+
 def test_neighbours_of_small_and_odd_vectors(spark):
     draw = np.random.default_rng(1)
     rows = [(i, draw.normal(size=8).tolist()) for i in range(60)]
