@@ -4,7 +4,7 @@ Matches of the formats are seeds. The word before a seed is a lexical pattern; S
 graph of patterns and the identifiers after them in turns: a pattern is as good as the identifiers
 that it precedes and as rarely as it precedes ordinary words, an identifier is as good as its best
 patterns together. What good patterns precede counts as personal data of their seeds' kind, even if
-it fits none of the formats.
+it fits none of the formats: groups of digits, and words with digits or with signs between letters.
 """
 
 from __future__ import annotations
@@ -27,8 +27,13 @@ IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _LOCAL_PART = frozenset(ascii_letters + digits + "._%+-")
+_SPACES = frozenset(" \t\n\v\f\r")
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
-_DIGIT_WORD = re.compile(r"[^\x20\x09-\x0D0-9]*[0-9][^\x20\x09-\x0D]*")
+#: A digit, or a sign before a letter as in name(at)host; not he's or so-called.
+_MARK = re.compile(r"[0-9]|[!-&(-,./:-@\[-`{-~](?=[^\W_])")
+_SIGN = re.compile(r"[^\W_][!-&(-,./:-@\[-`{-~]+[^\W_]")
+#: Groups of digits with single spaces or other signs between them.
+_GROUPS = re.compile(r"\(?[0-9]+(?:(?:\)\x20?|[\x20./-]\(?)[0-9]+){1,18}(?![^\x20\x09-\x0D.,;:!?\"')\]}>])")
 _LABEL = re.compile(r".*[=:](?=.)", re.S)
 _SPAN = "struct<kind: int, start: int, end: int>"
 _FOUND = f"row string, doc_id long, base array<{_SPAN}>, seen array<struct<kind: int, start: int, end: int, instance: string, pattern: string, uses: int>>"
@@ -65,21 +70,41 @@ def fixed_formats(text: str) -> list[tuple[int, int, int]]:
     return found
 
 
+def _marked_words(text: str) -> Iterator[tuple[int, int]]:
+    """Places of the words with a digit or a sign before a letter."""
+    end = 0
+    for m in _MARK.finditer(text):
+        start = m.start()
+        if start >= end:
+            while start > end and text[start - 1] not in _SPACES:
+                start -= 1
+            end = _WORD.match(text, start).end()
+            yield start, end
+
+
 def _in_context(text: str, base: list[tuple[int, int, int]]) -> list[tuple]:
     """Seeds and identifier-like words with the word before them. The first one after a word has how
     often that word occurs here, the others 0, so that sums count each use once."""
     found = [(k, a, b, text[a:b]) for k, a, b in base]
     taken = sorted((a, b) for _, a, b in base)
-    at = 0
-    for m in _DIGIT_WORD.finditer(text):
-        a, b = m.span()
-        if label := _LABEL.match(m[0]):
+    at = done = 0
+    for a, b in _marked_words(text):
+        if a < done:
+            continue
+        if label := _LABEL.match(text[a:b]):
             a += label.end()
-        word = text[a:b].strip(".,;:!?\"'()[]{}<>")
         while at < len(taken) and taken[at][1] <= a:
             at += 1
-        if len(word) < 6 or sum("0" <= c <= "9" for c in word) < 3 or (at < len(taken) and taken[at][0] < b):
+        free = taken[at][0] if at < len(taken) else len(text)
+        if free < b:
             continue
+        groups = _GROUPS.match(text, a, free)
+        if groups and groups.end() > b and 7 <= sum("0" <= c <= "9" for c in groups[0]) <= 19:
+            word, done = groups[0], groups.end()
+        else:
+            word = text[a:b].strip(".,;:!?\"'()[]{}<>")
+            if len(word) < 6 or (sum("0" <= c <= "9" for c in word) < 3 and not _SIGN.search(word)):
+                continue
         a = text.index(word, a)
         found.append((-1, a, a + len(word), word))
     if not found:

@@ -115,6 +115,16 @@ def test_contact_lists_do_not_spoil_a_pattern(spark):
     assert {r.doc_id: [texts[r.doc_id][s.start : s.end] for s in r.learned] for r in rows if r.learned} == {31: ["ab-99812-x7"]}
 
 
+def test_identifiers_in_other_spellings_after_a_learned_pattern(spark):
+    # all addresses and numbers are made up for this test
+    texts = [f"write email: user{i}@mail.example.org or phone: +1 555 010 {2000 + i} now" for i in range(30)]
+    others = ["jane(at)example.org", "jane@localhost", "555 010 2333", "(743) 555-3824"]
+    texts += [f"so {'phone' if '5' in other else 'email'}: {other}, thanks" for other in others] + ["and/or email: so-called, he's and/or they"]
+    rows = personal_data.find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    found = {r.doc_id: [(s.kind, texts[r.doc_id][s.start : s.end]) for s in r.learned] for r in rows if r.learned}
+    assert found == {30 + i: [(3 if "5" in other else 0, other)] for i, other in enumerate(others)}
+
+
 def test_neighbours_of_small_and_odd_vectors(spark):
     draw = np.random.default_rng(1)
     rows = [(i, draw.normal(size=8).tolist()) for i in range(60)]
