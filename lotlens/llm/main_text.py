@@ -2,7 +2,8 @@
 
 The density of a node is its characters outside links per tag outside links. The article is in the
 node whose children have the largest sum of densities, among nodes no thinner than the thinnest one
-between the densest node and the body. Elements that are never part of an article (menus, footers,
+between the densest node and the body. If blocks beside it are as dense, the article goes on in them.
+Elements that are never part of an article (menus, footers,
 adverts, forms, reader comments, ...) are taken out first.
 """
 
@@ -121,7 +122,25 @@ def densest(root: Node) -> Node:
     # a paragraph stands for the block that holds it, and a part of an article for the whole of it
     while best.parent and (best.name not in _BLOCKS or best.name in _INLINE_CLOSED_BY_BLOCK):
         best = best.parent
-    return next((n for n in _path(best) if n.name in ("article", "main")), best)
+    return next((n for n in _path(best) if n.name in ("article", "main")), None) or _with_dense_neighbours(best, body, threshold)
+
+
+def _with_dense_neighbours(best: Node, body: Node, threshold: float) -> Node:
+    """The highest node up to the body that has dense blocks beside the best one. Blocks of links and what
+    is thin before the first or after the last dense one are taken out; headings and paragraphs stay."""
+    top, levels, kept = best, [], 0
+    inside = set(map(id, _path(best)))
+    for node in takewhile(lambda n: n is not body.parent, _path(best.parent)):
+        children = [p for p in node.parts if isinstance(p, Node) and not p.apart]
+        dense = [k for k, c in enumerate(children) if id(c) in inside or (c.chars > c.link_chars and c.density >= threshold)]
+        levels.append((children, dense))
+        if len(dense) > 1:
+            top, kept = node, len(levels)
+    for children, dense in levels[:kept]:
+        for k, child in enumerate(children):
+            if k not in dense and child.name not in _INLINE_CLOSED_BY_BLOCK and not any(n.name == "h1" for n in _in_order(child)):
+                child.apart = not dense[0] < k < dense[-1] or 2 * child.link_chars > child.chars > 0 and child.name in _BLOCKS
+    return top
 
 
 def blocks(node: Node) -> list[str]:

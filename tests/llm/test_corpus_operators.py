@@ -176,3 +176,13 @@ def test_main_text_leaves_out_what_is_not_article():
     plain = "<body><div class=top><a href=x>Home</a></div><div><p>A long first paragraph.</p><p>And a second one.</p></div><article class='comment'><p>What a long and winding comment this is, by a reader.</p></article>"
     assert main_text.main_text(plain) == "A long first paragraph.\n\nAnd a second one."
     assert main_text.main_text(None) == main_text.main_text("") == main_text.main_text("<script>x</script>") == ""
+
+
+def test_main_text_in_several_plain_blocks():
+    texts = [f"Paragraph {i} of a long article that goes on in the next block." for i in range(6)]
+    first, second = ("".join(f"<p>{t}</p>" for t in part) for part in (texts[:3], texts[3:]))
+    for block in ("div", "section"):
+        links = "<ul><li><a href=x>More of the same</a><li><a href=y>And other things</a></ul>"
+        page = f"<body><div><a href=x>Home</a></div><div><h1>Title</h1><{block}>{first}</{block}>{links}<{block}>{second}</{block}></div><div>Imprint</div></body>"
+        assert main_text.main_text(page) == "\n\n".join(["Title", *texts])
+        assert main_text.main_text(f"<{block}>{first}</{block}><{block}>{second}</{block}>") == "\n\n".join(texts)
