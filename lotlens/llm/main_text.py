@@ -27,9 +27,13 @@ _APART = frozenset("nav footer aside form button select option menu dialog ifram
 _APART_NAMES = frozenset(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer menu modal nav navbar navigation newsletter notice notices pagination popup promo promoted recommended related replies share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Parts of names that only speak of such elements: has-sidebar, no-ads, post-with-comments.
+_SPEAKS_OF = frozenset("has have no not non with without hide hidden show open is enable enabled disable disabled".split())
 #: Elements that start a new block of text.
 _BLOCKS = frozenset("address article blockquote body center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 header hr html li main ol p pre section summary table tbody td tfoot th thead tr ul".split())
 _INLINE_CLOSED_BY_BLOCK = frozenset("p h1 h2 h3 h4 h5 h6".split())
+#: Share of a page's text above which an element is a wrapper.
+WRAPS = 4 / 5
 _SPACE = re.compile(r"\s+")
 
 
@@ -48,6 +52,32 @@ class Node:
         return (self.chars - self.link_chars) / max(1, self.tags - self.link_tags)
 
 
+def _is_mark(word: str, name: str) -> bool:
+    """Whether a class, id or role marks an element that is no part of an article. An article itself is
+    marked only by a whole name: class="comment", but not class="comment-12"."""
+    if name in ("article", "main"):
+        return word in _APART_NAMES
+    parts = set(re.split(r"[^a-z]+", word))
+    return not _APART_NAMES.isdisjoint(parts) and _SPEAKS_OF.isdisjoint(parts)
+
+
+def _keep_wrappers(root: Node) -> None:
+    """Keep forms and marked elements that hold most of the page's text outside links, unless an article
+    lies beside them: they wrap the page instead of being a part of it."""
+    nodes = [root]
+    for node in nodes:
+        nodes += [p for p in node.parts if isinstance(p, Node) and (not p.apart or p.name == "form" or p.name not in _APART)]
+    if any(n.name in ("article", "main") and not any(p.apart for p in _path(n)) for n in nodes):
+        return
+    for node in reversed(nodes):
+        node.chars += sum(len("".join(p.split())) for p in node.parts if isinstance(p, str))
+        if node.parent and node.name != "a":
+            node.parent.chars += node.chars
+    for node in nodes:
+        if node.apart and node.chars > WRAPS * root.chars:
+            node.apart = False
+
+
 def parse(html: str) -> Node:
     """A tree of the elements; missing and surplus end tags are tolerated."""
     root = here = Node("html", None)
@@ -74,11 +104,9 @@ def parse(html: str) -> Node:
                 here = node.parent
         if name in ("html", "body") and any(n.name == name for n in _path(here)):
             continue
-        # an article is apart only by a whole name: class="comment", but not class="comments-open"
-        between = r"\s+" if name in ("article", "main") else r"[^a-z]+"
-        marks = {w for names in _NAMES.findall(m[4]) for w in re.split(between, "".join(names).lower())} if m[4] else ()
+        marked = bool(m[4]) and name not in ("html", "body") and any(_is_mark(w, name) for names in _NAMES.findall(m[4]) for w in "".join(names).lower().split())
         header = name == "header" and not any(n.name in ("article", "main") for n in _path(here))
-        node = Node(name, here, name in _APART or header or (name not in ("html", "body") and not _APART_NAMES.isdisjoint(marks)))
+        node = Node(name, here, name in _APART or header or marked)
         here.parts.append(node)
         if name not in _VOID and not m[4].endswith("/"):
             here = node
@@ -102,6 +130,7 @@ def _in_order(root: Node) -> list[Node]:
 
 def densest(root: Node) -> Node:
     """The node that holds the main text."""
+    _keep_wrappers(root)
     nodes = _in_order(root)
     best, most = root, -1.0
     for node in reversed(nodes):

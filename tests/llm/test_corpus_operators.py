@@ -186,3 +186,11 @@ def test_main_text_in_several_plain_blocks():
         page = f"<body><div><a href=x>Home</a></div><div><h1>Title</h1><{block}>{first}</{block}>{links}<{block}>{second}</{block}></div><div>Imprint</div></body>"
         assert main_text.main_text(page) == "\n\n".join(["Title", *texts])
         assert main_text.main_text(f"<{block}>{first}</{block}><{block}>{second}</{block}>") == "\n\n".join(texts)
+
+
+def test_main_text_in_marked_wrappers():
+    text = "<p>A long first paragraph of the article.</p><p>And a second one, as long as the first.</p>"
+    wrappers = ["div class='content has-sidebar'", "div class='no-ads'", "div id='post-with-comments'", "form action=page.aspx", "div class='social'"]
+    for wrapper in wrappers:
+        page = f"<body><{wrapper}><div class='site-footer'>Imprint</div><div>{text}</div></{wrapper.split()[0]}><div class=comments>Nice.</div></body>"
+        assert main_text.main_text(page) == "A long first paragraph of the article.\n\nAnd a second one, as long as the first."
