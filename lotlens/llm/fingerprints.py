@@ -3,7 +3,9 @@
 The prefix sums of a text's characters, weighted with the powers of a base, give the hash of any
 span in constant time; two spans are equal if their hashes are, and binary search over them finds
 how far two texts agree. A fingerprint keeps the hashes of some prefixes and suffixes, at lengths
-that all texts share, so the same search works on fingerprints alone.
+that all texts share, so the same search works on fingerprints alone. It also keeps the hashes of short
+spans from the whole text, at places that their content picks: copies with edits near both ends pick
+the same ones.
 """
 
 from __future__ import annotations
@@ -23,6 +25,8 @@ PRIME = (1 << 31) - 1
 BASES = (1_103_515_245, 1_812_433_253 % PRIME)
 #: Lengths of hashed prefixes and suffixes: eight for each doubling, those within 1/16 of a text.
 GRID = np.unique(np.round(2 ** (np.arange(0, 8 * 40) / 8)).astype(np.int64))
+#: Characters in a sampled span, and how many spans a text has at least, if it is long enough.
+SPAN, SAMPLES = 16, 64
 _powers: list[np.ndarray] = [np.ones(1, np.uint64) for _ in range(4)]
 
 
@@ -61,23 +65,51 @@ class PrefixHashes:
             low, high = (middle, high) if same[0] else (low, middle - 1)
         return low
 
+    def samples(self) -> tuple[np.ndarray, np.ndarray]:
+        """Hashes of spans from the whole text, and how often each occurs."""
+        n = max(0, self.n + 1 - SPAN)
+        sums = self.sums[0]
+        hashes = (sums[SPAN:] + np.uint64(PRIME) - sums[: len(sums) - SPAN]) if n else np.zeros(0, np.uint64)
+        hashes = hashes % np.uint64(PRIME) * _power(2, n)[:n] % np.uint64(PRIME)
+        return np.unique(hashes[_sampled(hashes, self.n)], return_counts=True)
+
     def fingerprint(self) -> str:
-        """Length, hash of the whole, then hashes of prefixes and of suffixes, shortest first."""
+        """Length, hash of the whole, hashes of prefixes and of suffixes, shortest first, then hashes of
+        sampled spans and their counts."""
         grid = GRID[np.searchsorted(GRID, self.n / 16) : np.searchsorted(GRID, self.n, "right")]
         zero = np.zeros(len(grid), np.int64)
         whole = self.spans(np.array([0]), np.array([self.n]))
         hashes = [whole, self.spans(zero, grid), self.spans(self.n - grid, zero + self.n)]
         short = [(h ^ (h >> np.uint64(29))).astype("<u4").tobytes().hex() for h in hashes[1:]]
-        return f"{self.n:x}-{int(whole[0]):x}-{short[0]}-{short[1]}"
+        spans, counts = self.samples()
+        return f"{self.n:x}-{int(whole[0]):x}-{short[0]}-{short[1]}-{spans.astype('>u4').tobytes().hex()}-{'.'.join(f'{c:x}' for c in counts.tolist())}"
+
+
+def _sampled(hashes: np.ndarray, n: int) -> np.ndarray:
+    """Which spans a text of n characters samples: a longer text samples some of those of a shorter one."""
+    return hashes & np.uint64((1 << max(0, (n // SAMPLES).bit_length() - 1)) - 1) == 0
+
+
+def _common_spans(a: tuple[str, str], b: tuple[str, str], longest: int) -> float:
+    """Share of the sampled spans that two texts have in common, each as often as both hold it."""
+    found = []
+    for spans, counts in (a, b):
+        hashes = np.frombuffer(bytes.fromhex(spans), ">u4").astype(np.uint64)
+        kept = _sampled(hashes, longest)
+        found.append((hashes[kept], np.array([int(c, 16) for c in counts.split(".") if c], np.int64)[kept]))
+    _, here, there = np.intersect1d(found[0][0], found[1][0], assume_unique=True, return_indices=True)
+    return float(np.minimum(found[0][1][here], found[1][1][there]).sum() / max(1, *(c.sum() for _, c in found)))
 
 
 def likeness(a: str, b: str) -> float:
-    """Share of the longer text that a common prefix and a common suffix cover, from fingerprints.
+    """Share of the longer text that both have in common, from fingerprints.
 
-    1 for equal texts; otherwise rounded down to hashed lengths, and 0 below 1/16 of a text."""
+    1 for equal texts; otherwise the larger of two shares: what a common prefix and a common suffix
+    cover, rounded down to hashed lengths and 0 below 1/16 of a text, and the common sampled spans."""
     if a == b:
         return 1.0
     (n, _, *of_a), (m, _, *of_b) = a.split("-"), b.split("-")
+    of_a, spans_a, of_b, spans_b = of_a[:2], of_a[2:], of_b[:2], of_b[2:]
     n, m = int(n, 16), int(m, 16)
     first = [int(np.searchsorted(GRID, x / 16)) for x in (n, m)]
     start = max(first)
@@ -90,7 +122,7 @@ def likeness(a: str, b: str) -> float:
             same = x[8 * middle - 8 : 8 * middle] == y[8 * middle - 8 : 8 * middle]
             low, high = (middle, high) if same else (low, middle - 1)
         covered += int(GRID[start + low - 1]) if low else 0
-    return min(covered, min(n, m)) / max(n, m, 1)
+    return max(min(covered, min(n, m)) / max(n, m, 1), _common_spans(spans_a, spans_b, max(n, m)))
 
 
 def _firsts(batches: Iterator[pa.RecordBatch], bounds: np.ndarray) -> Iterator[pa.RecordBatch]:

@@ -170,6 +170,17 @@ def test_edited_texts_and_fingerprints(spark):
     assert a.common_extension(b, 0, 0) == 13 and a.common_extension(a, 5, 5) == 14
 
 
+def test_fingerprints_of_copies_with_edits_near_both_ends():
+    draw = random.Random(6)
+    mark = lambda words: fingerprints.PrefixHashes(" ".join(words)).fingerprint()
+    for n in (60, 700, 5000):
+        words = [f"w{draw.randrange(10**6)}" for _ in range(n)]
+        copy = ["new", *words[1:-1], "end"]
+        assert fingerprints.likeness(mark(words), mark(copy)) > 0.8
+        assert fingerprints.likeness(mark(words), mark([f"w{draw.randrange(10**6)}" for _ in words])) < 0.1
+    assert fingerprints.likeness(mark(["a" * 10**5]), mark(["b"])) == 0 == fingerprints.likeness(mark([]), mark(["b"]))
+
+
 def test_main_text_leaves_out_what_is_not_article():
     page = "<html><body><nav><a href=x>Home</a></nav><div class='ad'>Buy</div><article><h1>Title &amp; more</h1><p>First   one.<p>Second<br>two.</article><div id=comments><p>Nice text indeed, thanks a lot</div><footer>me</footer>"
     assert main_text.main_text(page) == "Title & more\n\nFirst one.\n\nSecond two."
