@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from .storage import store
+from .storage import shuffle_partitions, store
 
 _BLOCK = "file string, block long, tokens long, n_ends long, last_in_block long, ends binary"
 _COUNT = "file string, document long, start long, n_tokens long"
@@ -36,12 +36,20 @@ def write_token_files(tokens: DataFrame, path: str, separator: int, width: int =
 
 
 def _find(batches: Iterator[pa.RecordBatch], separator: int, width: int, block: int) -> Iterator[pa.RecordBatch]:
-    """Places of the separators in each block, from the block's start."""
+    """Places of the separators in each block, from the block's start. Rows without `content` name a
+    block of a file, and only that part of the file is read."""
     for batch in batches:
-        for file, content in zip(batch.column("path").to_pylist(), batch.column("content")):
-            ids = np.frombuffer(content.as_buffer(), f"<u{width}")
+        contents = batch.column("content") if "content" in batch.schema.names else None
+        for i, file in enumerate(batch.column("path").to_pylist()):
+            if contents is None:
+                first = batch.column("block")[i].as_py()
+                with open(file.removeprefix("file:"), "rb") as source:
+                    source.seek(first * block * width)
+                    ids = np.frombuffer(source.read(block * width), f"<u{width}")
+            else:
+                first, ids = 0, np.frombuffer(contents[i].as_buffer(), f"<u{width}")
             rows = []
-            for k, at in enumerate(range(0, len(ids), block)):
+            for k, at in enumerate(range(0, len(ids), block), first):
                 part = ids[at : at + block]
                 ends = np.flatnonzero(part == separator)
                 rows.append((file, k, len(part), len(ends), int(ends[-1]) if len(ends) else None, ends.astype("<u4").tobytes()))
@@ -66,9 +74,17 @@ def count_tokens(spark: SparkSession, path: str, separator: int, width: int = 4,
 
     Returns file, document (from 0 in each file), start (tokens before it in the file) and n_tokens
     without the separator. Tokens after the last separator are one more document; an empty file has
-    none. One task reads a file, so a corpus should lie in files of up to some hundred MB."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path).select("path", "content")
-    found = store(files.mapInArrow(partial(_find, separator=separator, width=width, block=block), _BLOCK), "blocks")
+    none. Files in a folder that all executors share are read in blocks, by many tasks; one in another
+    store is read whole by one task, and can have 2 GB at most."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    local = F.col("path").startswith("file:")
+    last = F.expr(f"(length - 1) div {block * width}")
+    blocks = files.where(local & (F.col("length") > 0)).select("path", F.explode(F.sequence(F.lit(0).cast("long"), last)).alias("block"))
+    find = partial(_find, separator=separator, width=width, block=block)
+    found = blocks.repartition(shuffle_partitions(spark), "path", "block").mapInArrow(find, _BLOCK)
+    if not files.where(~local).select("path").isEmpty():
+        found = found.unionByName(files.where(~local).select("path", "content").mapInArrow(find, _BLOCK))
+    found = store(found, "blocks")
     # one small row for each block of a million tokens
     summary = found.select("file", "block", "tokens", "n_ends", "last_in_block")
     order = Window.partitionBy("file").orderBy("block")

@@ -95,6 +95,15 @@ def test_token_files_across_blocks(spark, tmp_path):
     assert [r.n_tokens for r in found] == sizes
 
 
+def test_token_file_above_two_gigabytes(spark, tmp_path):
+    with open(tmp_path / "ids", "wb") as file:  # a sparse file: the gap reads as zeros
+        file.write(np.array([5, 5, 9], "<u4").tobytes())
+        file.seek((1 << 31) + 4)
+        file.write(np.array([9, 5, 5], "<u4").tobytes())
+    rows = token_files.count_tokens(spark, str(tmp_path / "ids"), 9, block=1 << 24).orderBy("start").collect()
+    assert [(r.start, r.n_tokens) for r in rows] == [(0, 2), (3, (1 << 29) - 2), ((1 << 29) + 2, 2)]
+
+
 def test_personal_data_formats_and_learned_patterns(spark):
     # all addresses and numbers are made up for this test
     texts = [f"text {i} reach: user{i}@mail.example.org now" for i in range(30)]
