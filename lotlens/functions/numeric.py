@@ -5,8 +5,8 @@ from an exact sum and a count. Each finite value enters the sum as three longs:
 its fraction in micro-units (6 decimal places) and, if it has further digits, what is left in
 pico-units (12 places). ``v - floor(v)`` is exact in binary floating point; what is left counts as
 digits only if it exceeds the distance between neighbouring doubles, so 27995.99 is summed as
-exactly that. Values of 2^33 and more are summed as doubles, which no rounding to a few places can
-notice. Long sums stay in generated code and need no decimal object per row. The rounded mean then
+exactly that. Values of 2^33 and more are summed as decimals of 6 places, which is all that doubles of
+that size hold, and only those of 10^21 and more as doubles. Long sums stay in generated code and need no decimal object per row. The rounded mean then
 follows with integer arithmetic:
 ``round(s / n, k) = sign(s) * floor((2 * |s| * 10^k + n) / (2 * n)) / 10^k``.
 """
@@ -19,7 +19,9 @@ MICRO = 10 ** 6
 PICO = 10 ** 12
 # Values below this magnitude split exactly into integer part and micro-units.
 SPLIT_LIMIT = float(2 ** 33)
-PART_SUFFIXES = ("int", "micro", "pico", "big", "n", "bad", "fsum")
+# Values below this magnitude are summed as decimals; up to 10^10 of them fit.
+DECIMAL_LIMIT = 1e21
+PART_SUFFIXES = ("int", "micro", "pico", "big", "huge", "n", "bad", "fsum")
 
 
 def _finite(c: Column) -> Column:
@@ -29,6 +31,7 @@ def _finite(c: Column) -> Column:
 def _part_aggregates(c: Column) -> list[Column]:
     finite = _finite(c)
     small = finite & (F.abs(c) < F.lit(SPLIT_LIMIT))
+    huge = finite & (F.abs(c) >= F.lit(DECIMAL_LIMIT))
     whole = F.floor(c)
     fraction = (c - whole) * F.lit(float(MICRO))
     micro = F.round(fraction)
@@ -41,7 +44,8 @@ def _part_aggregates(c: Column) -> list[Column]:
         F.sum(F.when(small, whole.cast("long"))),
         F.sum(F.when(small, micro.cast("long"))),
         F.sum(F.when(small, pico)),
-        F.sum(F.when(finite & ~small, c.cast("double"))),
+        F.sum(F.when(finite & ~small & ~huge, c).cast("decimal(28,6)")),
+        F.sum(F.when(huge, c.cast("double"))),
         F.count_if(finite),
         F.count_if(special),
         F.sum(F.when(special, c)),
@@ -56,15 +60,22 @@ def rounded_ratio(total: Column, n: Column, scale: int = 2) -> Column:
     return F.when(total < 0, -q).otherwise(q).cast("double") / F.lit(float(factor))
 
 
-def _finish(int_sum: Column, micro_sum: Column, pico_sum: Column, big_sum: Column, n: Column, bad: Column,
-            fsum: Column, scale: int) -> Column:
+def _finish(int_sum: Column, micro_sum: Column, pico_sum: Column, big_sum: Column, huge_sum: Column, n: Column,
+            bad: Column, fsum: Column, scale: int) -> Column:
     # The exact sum in pico-units, as an integral decimal.
     whole, micro, pico = (F.coalesce(s, F.lit(0)).cast("decimal(20,0)") for s in (int_sum, micro_sum, pico_sum))
     total = (whole * F.lit(PICO) + micro * F.lit(MICRO) + pico).cast("decimal(38,0)")
     exact = rounded_ratio(total, n.cast("decimal(20,0)") * F.lit(PICO), scale)
-    with_big = F.round((big_sum + total.cast("double") / F.lit(float(PICO))) / n, scale)
+    # A sum below 10^22 and a mean below 10^15 leave room for the exact ratio.
+    fits = (F.abs(big_sum.cast("double")) < F.lit(1e22)) & (F.abs(big_sum.cast("double")) < n * F.lit(1e15))
+    big = F.when(fits, big_sum).cast("decimal(29,6)")
+    big_total = ((big * F.lit(MICRO)).cast("decimal(38,0)") * F.lit(MICRO)).cast("decimal(38,0)") + total
+    exact_big = rounded_ratio(big_total, n.cast("decimal(20,0)") * F.lit(PICO), scale)
+    rest = F.coalesce(big_sum.cast("double"), F.lit(0.0)) + total.cast("double") / F.lit(float(PICO))
+    with_big = F.round((F.coalesce(huge_sum, F.lit(0.0)) + rest) / n, scale)
     return (F.when(F.coalesce(bad, F.lit(0)) > 0, fsum / F.lit(1.0))
-            .when(big_sum.isNotNull(), with_big)
+            .when(huge_sum.isNull() & fits, exact_big)
+            .when(huge_sum.isNotNull() | big_sum.isNotNull(), with_big)
             .when(n > 0, exact)
             .otherwise(F.lit(None).cast("double")))
 

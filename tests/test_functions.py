@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -129,3 +130,13 @@ def test_means_of_very_large_prices(spark, prices, mean):
 def test_very_large_prices_print_in_plain_digits(spark):
     row = spark.createDataFrame([(1e20, 12500000.0)], "a double, b double").select(plain_double("a"), plain_double("b")).first()
     assert tuple(row) == ("100000000000000000000.0", "12500000.0")
+
+
+def test_rounded_mean_of_many_large_values(spark):
+    values = [2.0 ** 33 * (1 + i % 97) + i % 100 / 100 for i in range(20_000)] + [0.005]
+    mean = sum(Decimal(repr(v)) for v in values) / len(values)
+    table = spark.createDataFrame([(v,) for v in values], "x double")
+    for partitions in (1, 13):
+        got = table.repartition(partitions).agg(rounded_mean("x")).first()[0]
+        assert got == float(mean.quantize(Decimal("0.01"), ROUND_HALF_UP))
+    assert one_col(spark, [1e300, 1e300, 1e10], "double").agg(rounded_mean("x")).first()[0] == pytest.approx(2e300 / 3)
