@@ -40,8 +40,7 @@ class WordSplitter:
         # letters and digits younger than the tokenizer's Unicode tables, which it takes for signs
         known = regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)])))
         ends = {end for _, (_, end) in self.by_tokenizer("," + ",".join(known))}
-        young = "".join(c for i, c in enumerate(known) if 2 * i + 1 not in ends)
-        self.young = re.compile(f"[{re.escape(young)}]") if young else None
+        self.young = frozenset(c for i, c in enumerate(known) if 2 * i + 1 not in ends)
 
     def words(self, text: str) -> list[str]:
         """The words of a text, white space included; joined, they are the text."""
@@ -51,7 +50,7 @@ class WordSplitter:
         return self._plain(text)
 
     def _plain(self, text: str) -> list[str]:
-        if self.young is not None and not text.isascii() and self.young.search(text):
+        if not text.isascii() and not self.young.isdisjoint(text):
             return [text[a:b] for _, (a, b) in self.by_tokenizer(text)]
         return self.pattern.findall(text)
 
