@@ -1,9 +1,10 @@
 """Byte-pair encoding through a table of distinct words.
 
-Texts are split into words, and slices of the input number their own words. Each word is then encoded
-once for the whole corpus, however often it occurs, and its ids return to the places it was split
-from. A join of the ids with the pieces of the vocabulary gives what every word decodes to. Only the
-distinct words of each slice travel, so a word that makes up a third of all texts costs one row a slice.
+Texts are split into words, and slices of the input number their distinct words. These go to parts of
+the corpus-wide word table, where each word is encoded once, however often it occurs; its ids return
+to the slices and are joined with the places the word was split from. Decoding joins the ids with the
+pieces of the vocabulary. Only the distinct words of a slice travel, packed by part, so a word that
+makes up a third of all texts costs one entry a slice.
 """
 
 from __future__ import annotations
@@ -13,20 +14,24 @@ import re
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache, partial
+from itertools import groupby
+from operator import itemgetter
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 import regex
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from zstandard import ZstdCompressor, ZstdDecompressor
 
 from .byte_pairs import PATTERN
 from .hashing import text_slices
-from .storage import shuffle_partitions, store
+from .storage import rows_by_part, shuffle_partitions, store
 
-_SLICE = "docs array<bigint>, sizes array<int>, numbers binary, words array<string>"
-_ENCODED = "doc_id long, ids binary, decoded binary"
+_SLICE = "home long, part int, docs array<bigint>, sizes binary, numbers binary, lengths binary, content binary"
 
 
 class WordSplitter:
@@ -69,9 +74,25 @@ def _splitter(path: str) -> WordSplitter:
     return WordSplitter(_tokenizer(path))
 
 
-def _split(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.RecordBatch]:
-    """One row for each slice of texts: the word numbers of all texts in a row, and the words."""
+def _squeeze(values: np.ndarray) -> bytes:
+    """32-bit values as few bytes: bytes of equal weight together, compressed."""
+    return ZstdCompressor().compress(np.ascontiguousarray(values, "<u4").view(np.uint8).reshape(-1, 4).T.tobytes())
+
+
+def _expand(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(ZstdDecompressor().decompress(data), np.uint8).reshape(4, -1).T).view("<u4").ravel().astype(np.int64)
+
+
+def _rows(columns: list[list]) -> pa.RecordBatch:
+    types = [pa.int64(), pa.int32(), pa.list_(pa.int64()), *[pa.binary()] * 4]
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["home", "part", "docs", "sizes", "numbers", "lengths", "content"])
+
+
+def _split(batches: Iterator[pa.RecordBatch], path: str, parts: int) -> Iterator[pa.RecordBatch]:
+    """For each slice of texts, one row with the word numbers of all texts and the part that each
+    word went to (part -1), and one row of distinct words for each part."""
     words_of = _splitter(path).words
+    home = TaskContext.get().partitionId() << 32
     for part in text_slices(batches, "text", 32 << 20):
         known: defaultdict[str, int] = defaultdict()
         known.default_factory = known.__len__
@@ -79,68 +100,83 @@ def _split(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.RecordBa
         for text in part.column("text"):
             words = words_of(text.as_py() or "")
             numbers.append(np.fromiter(map(known.__getitem__, words), np.int32, len(words)))
-        packed = np.concatenate(numbers).view(np.uint8).reshape(-1, 4).T.tobytes()
-        row = [part.column("doc_id").to_pylist()], [[len(n) for n in numbers]], [pa.compress(packed, "zstd", asbytes=True)], [list(known)]
-        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(row, [pa.list_(pa.int64()), pa.list_(pa.int32()), pa.binary(), pa.list_(pa.string())])], ["docs", "sizes", "numbers", "words"])
-
-
-def _encode_words(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.RecordBatch]:
+        number = np.concatenate(numbers)
+        # frequent words get small numbers, which pack well
+        by_count = np.argsort(-np.bincount(number, minlength=len(known)), kind="stable")
+        rank = np.empty(len(known), np.int64)
+        rank[by_count] = np.arange(len(known))
+        found = list(known)
+        words = [found[i].encode() for i in by_count.tolist()]
+        to = np.fromiter((crc32(w) % parts for w in words), np.int64, len(words))
+        order = np.argsort(to, kind="stable")
+        ends = np.searchsorted(to[order], np.arange(parts + 1))
+        home += 1
+        rows = [(home, -1, part.column("doc_id").to_pylist(), _squeeze(np.array([len(n) for n in numbers])), _squeeze(rank[number]), None, _squeeze(to))]
+        for p in np.flatnonzero(np.diff(ends)).tolist():
+            own = [words[i] for i in order[ends[p] : ends[p + 1]].tolist()]
+            rows.append((home, p, None, None, None, _squeeze(np.array([len(w) for w in own])), ZstdCompressor().compress(b"".join(own))))
+        yield _rows(list(zip(*rows)))
+
+
+def _encode_parts(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.RecordBatch]:
+    """Encode the distinct words of each part once, and send every slice the ids of its words."""
     tokenizer = _tokenizer(path)
-    for batch in batches:
-        found = tokenizer.encode_batch(batch.column("word").to_pylist(), add_special_tokens=False)
-        yield pa.RecordBatch.from_arrays([batch.column("word"), pa.array([e.ids for e in found], pa.list_(pa.int32()))], ["word", "ids"])
+    for part, rows in rows_by_part(batches):
+        ids_of: dict[bytes, bytes] = {}
+        for row in rows:
+            ends = np.cumsum(_expand(row["lengths"])).tolist()
+            data = ZstdDecompressor().decompress(row["content"])
+            words = [data[a:b] for a, b in zip([0, *ends], ends)]
+            new = [w for w in words if w not in ids_of]
+            found = tokenizer.encode_batch([w.decode() for w in new], add_special_tokens=False)
+            ids_of.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, found))
+            ids = [ids_of[w] for w in words]
+            yield _rows([[row["home"]], [part], [None], [None], [None], [_squeeze(np.array([len(i) // 4 for i in ids]))], [_squeeze(np.frombuffer(b"".join(ids), "<u4"))]])
 
 
-def vocabulary(spark: SparkSession, tokenizer_path: str) -> DataFrame:
-    """The byte string that each id of a byte-level vocabulary stands for: id, piece. One row an id."""
-    tokenizer = _tokenizer(tokenizer_path)
+@lru_cache(2)
+def _pieces(path: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The vocabulary as a table from id to piece: start and length in one run of bytes."""
+    tokenizer = _tokenizer(path)
     # byte-level vocabularies write printable Latin-1 bytes as themselves, and the others from U+0100 on
     plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     byte_of = {chr(b): b for b in plain} | {chr(0x100 + i): b for i, b in enumerate(b for b in range(256) if b not in plain)}
     special = {i: str(t).encode() for i, t in tokenizer.get_added_tokens_decoder().items()}
-    rows = {i: bytes(byte_of[c] for c in token) for token, i in tokenizer.get_vocab(with_added_tokens=False).items() if i not in special}
-    return spark.createDataFrame(sorted((rows | special).items()), "id int, piece binary")
-
-
-def encode_distinct_words(words: DataFrame, tokenizer_path: str) -> DataFrame:
-    """Encode the column `word` of a table, each distinct word once: word, ids, and decoded, the bytes
-    that the ids stand for."""
-    # read twice, as ids and as pieces: encoded once
-    ids = store(words.select("word").distinct().mapInArrow(partial(_encode_words, path=tokenizer_path), "word string, ids array<int>"), "word-ids")
-    # as many rows as the vocabulary has ids, whatever the number of words
-    pieces = F.broadcast(vocabulary(words.sparkSession, tokenizer_path))
-    spelled = ids.select("word", F.posexplode("ids").alias("at", "id")).join(pieces, "id")
-    decoded = F.unhex(F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("at", F.hex("piece").alias("piece")))), lambda p: p.piece), ""))
-    return ids.join(spelled.groupBy("word").agg(decoded.alias("decoded")), "word")
-
-
-def _gather(values: list, numbers: np.ndarray, kind: type) -> tuple[np.ndarray, np.ndarray]:
-    """The values (runs of `kind`) of all numbers in a row, and where each of them ends."""
-    sizes = np.array([len(v) for v in values], np.int64)
-    ends = np.cumsum(sizes)
-    flat = np.concatenate([np.frombuffer(v, kind) if isinstance(v, bytes) else np.asarray(v, kind) for v in values]) if values else np.zeros(0, kind)
-    lengths = sizes[numbers]
-    last = np.cumsum(lengths)
-    return flat[np.repeat(ends[numbers] - last, lengths) + np.arange(last[-1] if len(last) else 0)], last
-
-
-def _join_back(slices: pa.Table, words: pa.Table) -> pa.Table:
-    """Put the ids of a slice's words where the words were."""
-    out = []
-    words = words.sort_by("number")
-    ids, decoded = words.column("ids").to_pylist(), words.column("decoded").to_pylist()
-    for row in slices.to_pylist():
-        sizes = np.array(row["sizes"], np.int64)
-        packed = pa.decompress(row["numbers"], 4 * int(sizes.sum()), "zstd", asbytes=True)
-        numbers = np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(4, -1).T).view(np.int32).ravel()
-        bounds = np.concatenate([[0], np.cumsum(sizes)])
-        columns = [pa.array(row["docs"], pa.int64())]
-        for values, kind in ((ids, np.dtype("<u4")), (decoded, np.uint8)):
-            flat, ends = _gather(values, numbers, kind)
-            at = np.concatenate([[0], ends])[bounds]
-            columns.append(pa.array([flat[a:b].tobytes() for a, b in zip(at[:-1], at[1:])], pa.binary()))
-        out.append(pa.Table.from_arrays(columns, ["doc_id", "ids", "decoded"]))
-    return pa.concat_tables(out) if out else pa.table({"doc_id": pa.array([], pa.int64()), "ids": pa.array([], pa.binary()), "decoded": pa.array([], pa.binary())})
+    piece = {i: bytes(byte_of[c] for c in token) for token, i in tokenizer.get_vocab(with_added_tokens=False).items() if i not in special} | special
+    pieces = [piece.get(i, b"") for i in range(max(piece) + 1)]
+    lengths = np.array([len(p) for p in pieces], np.int64)
+    return np.cumsum(lengths) - lengths, lengths, np.frombuffer(b"".join(pieces), np.uint8)
+
+
+def _runs(flat: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The runs flat[start : start + length] in a row."""
+    ends = np.cumsum(lengths)
+    return flat[np.repeat(starts - ends + lengths, lengths) + np.arange(ends[-1] if len(ends) else 0)]
+
+
+def _join_back(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.RecordBatch]:
+    """Put the ids of a slice's words where the words were, and join the ids with their pieces."""
+    starts_of, lengths_of, data = _pieces(path)
+    for _, rows in groupby((row for batch in batches for row in batch.to_pylist()), key=itemgetter("home")):
+        texts, *found = rows  # in the order of their parts: the texts, with part -1, come first
+        order = np.argsort(_expand(texts["content"]), kind="stable")
+        ids = np.concatenate([_expand(r["content"]) for r in found] or [np.zeros(0, np.int64)]).astype("<u4")
+        sizes = np.concatenate([_expand(r["lengths"]) for r in found] or [np.zeros(0, np.int64)])
+        starts, lengths = np.zeros(len(order), np.int64), np.zeros(len(order), np.int64)
+        starts[order], lengths[order] = np.cumsum(sizes) - sizes, sizes
+        ends = np.cumsum(_expand(texts["sizes"]))
+        numbers = _expand(texts["numbers"])
+        docs, encoded, decoded, held = [], [], [], 0
+        for doc, a, b in zip(texts["docs"], [0, *ends.tolist()], ends.tolist()):
+            own = _runs(ids, starts[numbers[a:b]], lengths[numbers[a:b]])
+            docs.append(doc)
+            encoded.append(own.tobytes())
+            decoded.append(_runs(data, starts_of[own], lengths_of[own]).tobytes())
+            held += len(decoded[-1])
+            if held > 4 << 20:
+                yield pa.RecordBatch.from_arrays([pa.array(docs, pa.int64()), pa.array(encoded, pa.binary()), pa.array(decoded, pa.binary())], ["doc_id", "ids", "decoded"])
+                docs, encoded, decoded, held = [], [], [], 0
+        yield pa.RecordBatch.from_arrays([pa.array(docs, pa.int64()), pa.array(encoded, pa.binary()), pa.array(decoded, pa.binary())], ["doc_id", "ids", "decoded"])
 
 
 def encode_by_words(docs: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -153,11 +189,13 @@ def encode_by_words(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     or repeated doc_id too; other columns are ignored.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    slices = texts.mapInArrow(partial(_split, path=tokenizer_path), _SLICE)
-    slices = store(slices.select(F.monotonically_increasing_id().alias("slice"), "*"), "word-numbers")
-    words = slices.select(F.col("slice").alias("home"), F.posexplode("words").alias("number", "word"))
-    found = words.join(encode_distinct_words(words, tokenizer_path), "word").select("home", "number", "ids", "decoded")
-    return slices.drop("words").groupBy("slice").cogroup(found.groupBy("home")).applyInArrow(_join_back, _ENCODED)
+    spark = docs.sparkSession
+    parts = shuffle_partitions(spark)
+    slices = store(texts.mapInArrow(partial(_split, path=tokenizer_path, parts=parts), _SLICE), "word-numbers")
+    words = slices.where("part >= 0").repartition(parts, "part").sortWithinPartitions("part")
+    found = slices.where("part < 0").unionByName(words.mapInArrow(partial(_encode_parts, path=tokenizer_path), _SLICE))
+    together = found.repartition(parts, "home").sortWithinPartitions("home", "part")
+    return together.mapInArrow(partial(_join_back, path=tokenizer_path), "doc_id long, ids binary, decoded binary")
 
 
 def document_word_tokens(spark: SparkSession, tables: str, tokenizer_path: str | None = None) -> DataFrame:
