@@ -188,7 +188,7 @@ def _mark(table: np.ndarray, slots: np.ndarray, step: int) -> bool:
     return len(slots) > 0
 
 
-def frequent_phrases(docs: DataFrame, least: int = 30, shards: int = 3, slot_bits: int = 24) -> tuple[DataFrame, DataFrame]:
+def frequent_phrases(docs: DataFrame, least: int = 30, shards: int = 2, slot_bits: int = 24) -> tuple[DataFrame, DataFrame]:
     """Count all words, and the phrases of up to four words that occur at least `least` times.
 
     Counts are per language (null: `und`). Texts are cut into pieces at `.,;:!?` and line ends, pieces
