@@ -71,6 +71,13 @@ def _parser() -> argparse.ArgumentParser:
     u.add_argument("--delivery", required=True)
     u.add_argument("--table", required=True)
 
+    n = sub.add_parser("intake", help="take in a delivery: rejects apart, listings and model report brought up to date")
+    n.add_argument("--delivery", required=True)
+    n.add_argument("--out", required=True, help="folder of the outputs rejects, listings and model_report")
+
+    w = sub.add_parser("latest", help="print the folder that holds the newest version of an output")
+    w.add_argument("--out", required=True)
+
     q = sub.add_parser("quarantine", help="split market extract lines into records and rejected lines")
     q.add_argument("--tables", required=True, help="folder holding extract_lines.parquet")
     q.add_argument("--records-out", required=True)
@@ -123,6 +130,12 @@ def main(argv: list[str] | None = None) -> int:
     elif args.job == "update-listings":
         from lotlens.plans.history import run_update_listings
         print(run_update_listings(spark, args.delivery, args.table))
+    elif args.job == "intake":
+        from lotlens.plans.intake import run_delivery_intake
+        run_delivery_intake(spark, args.delivery, args.out).orderBy("make_name", "model_name").show(100, truncate=False)
+    elif args.job == "latest":
+        from lotlens.sources.versions import latest_version
+        print(latest_version(spark, args.out) or f"nothing written under {args.out}")
     elif args.job == "quarantine":
         extracts.run_line_quarantine(spark, args.tables, args.records_out, args.rejects_out).show()
     return 0

@@ -26,7 +26,12 @@ def plain_double(value: Column | str) -> Column:
     trimmed = F.regexp_replace(as_dec, r"0+$", "")
     plain = F.when(trimmed.endswith("."), F.concat(trimmed, F.lit("0"))).otherwise(trimmed)
     large = F.abs(v).between(1e15, 1.8e308)
-    return F.when(large, F.format_string("%.1f", v.cast("double"))).otherwise(F.coalesce(plain, v.cast("string")))
+    # below a thousandth a double is written as 1.25E-20: move its digits behind the zeros
+    text, power = v.cast("double").cast("string"), r"^(-?)(\d)\.(\d+)E-(\d+)$"
+    sign, first, rest, zeros = (F.regexp_extract(text, power, i) for i in range(1, 5))
+    small = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), zeros.try_cast("int") - 1), first, F.regexp_replace(rest, "^0$", ""))
+    return (F.when(large, F.format_string("%.1f", v.cast("double"))).when(text.rlike(power), small)
+            .otherwise(F.coalesce(plain, v.cast("string"))))
 
 
 def model_report_line() -> Column:

@@ -86,7 +86,11 @@ def rejection_step(lo: int = YEAR_MIN, hi: int = YEAR_MAX) -> Column:
             .otherwise(5))
 
 
+def passes_rules(lo: int = YEAR_MIN, hi: int = YEAR_MAX) -> Column:
+    """True for rows that no rule rejects."""
+    return complete() & named() & positive_price() & year_in_range(lo, hi)
+
+
 def clean_listings(df: DataFrame, lo: int = YEAR_MIN, hi: int = YEAR_MAX) -> DataFrame:
     """The cleaned listing table: the seven columns of the rows that pass every rule."""
-    cond = complete() & named() & positive_price() & year_in_range(lo, hi)
-    return df.select(*WORK_COLUMNS).where(cond)
+    return df.select(*WORK_COLUMNS).where(passes_rules(lo, hi))

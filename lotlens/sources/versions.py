@@ -1,8 +1,10 @@
 """Outputs that replace earlier output without deleting it.
 
-Each run writes a new folder ``<out>/v=<version>`` and then appends its version to
-``<out>/_versions``. Readers take the newest recorded version, so a run that fails half way
-never exposes partial files, and no job ever removes a folder it did not create.
+Each run writes a new folder ``<out>/_data/<version>`` and then appends its version to
+``<out>/_versions``. :func:`read_latest` reads the newest recorded version, so a run that fails half
+way never exposes partial files, and no job ever removes a folder it did not create. Spark skips
+folders that start with an underscore: reading ``<out>`` itself finds no files, rather than the rows
+of several runs.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ def write_version(df: DataFrame, out: str, fmt: str = "parquet", options: dict |
     """Write ``df`` as a new version of output ``out``; returns the folder written."""
     spark = df.sparkSession
     version = new_version()
-    folder = f"{out.rstrip('/')}/v={version}"
+    folder = f"{out.rstrip('/')}/_data/{version}"
     writer = df.write.format(fmt).options(**(options or {})).mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from lotlens.plans import batches, cleaning, extracts, history, reports, streams, subsets
+from lotlens.plans import batches, cleaning, extracts, history, intake, market_analysis, reports, streams, subsets
 from table_comparison import compare_with_sql, data_dir
 
 PAIRS = {
@@ -61,6 +61,10 @@ PAIRS = {
     "stream_quality_profile": (streams.stream_quality_profile, streams.STREAM_QUALITY_PROFILE_SQL),
     "current_listings": (history.current_listings, history.CURRENT_LISTINGS_SQL),
     "price_changes": (history.price_changes, history.PRICE_CHANGES_SQL),
+    "delivery_intake": (intake.delivery_intake, intake.DELIVERY_INTAKE_SQL),
+    "stock_over_time": (market_analysis.stock_over_time, market_analysis.STOCK_OVER_TIME_SQL),
+    "time_to_sale": (market_analysis.time_to_sale, market_analysis.TIME_TO_SALE_SQL),
+    "dealer_report": (market_analysis.dealer_report, market_analysis.DEALER_REPORT_SQL),
     "stream_market_report": (streams.stream_market_report, streams.STREAM_MARKET_REPORT_SQL),
 }
 
@@ -75,6 +79,7 @@ def test_query_matches_duckdb_sql(spark, name):
 ODD = ["clean_listings", "cleaning_funnel", "null_counts", "model_report", "market_report",
        "market_report_all_words", "market_report_space_split", "iqr_fences", "split_fields",
        "market_line_rejects", "market_report_strict_lines", "listing_quality_profile",
+       "delivery_intake", "stock_over_time", "time_to_sale", "dealer_report",
        "current_listings", "price_changes", "stream_quality_profile"]
 
 
