@@ -218,25 +218,29 @@ def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 75, order
 
     Returns one row for each row of `docs` that has a doc_id: doc_id, n_shingles and component_id,
     the smallest doc_id that links reach. A null or blank text has no shingles and no links. Rows
-    that repeat a doc_id each get a row. Other columns are ignored.
+    that repeat a doc_id each get a row; what one of them is linked to, all are. Other columns are
+    ignored.
     """
     spark = docs.sparkSession
-    # a slice of texts sends a row to each hash range, and a range one to each part of the sets
+    # a slice of texts sends a row to each hash range, and a range one to each part of the sets; the
+    # fewer ranges there are, the more shingles of a text share one mention of their set
     parts = shuffle_partitions(spark)
-    ranges = 2 * parts
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).where("doc_id is not null")
-    split = texts.mapInArrow(partial(_split, width=width, ranges=ranges, parts=parts), _PACKED)
-    counted = split.repartition(shuffle_partitions(spark), "part").sortWithinPartitions("part").mapInArrow(partial(_count, parts=parts), _PACKED)
+    split = texts.mapInArrow(partial(_split, width=width, ranges=parts, parts=parts), _PACKED)
+    counted = split.repartition(parts, "part").sortWithinPartitions("part").mapInArrow(partial(_count, parts=parts), _PACKED)
     counted = store(counted, "shingles")
     members = counted.where("kind = 0").select("docs", "sets", "sizes").mapInArrow(_members, "doc_id long, key long, n_shingles long")
-    shared = counted.where("kind = 1").repartition(shuffle_partitions(spark), "part").sortWithinPartitions("part")
+    shared = counted.where("kind = 1").repartition(parts, "part").sortWithinPartitions("part")
     sets = store(shared.mapInArrow(partial(_prefixes, percent=percent, orders=orders), "key long, n int, shared int, bundles array<struct<owners: long, times: int>>, heads array<array<struct<bundle: long, before: int>>>"), "sets")
-    label = connected_components(similar_sets(sets, percent, orders)).withColumnRenamed("node", "key")
-    members = members.join(label, "key", "left").withColumn("component", F.coalesce("component", "key"))
-    smallest = members.where("n_shingles > 0").groupBy("component").agg(F.min("doc_id").alias("smallest"))
-    found = members.join(smallest, "component", "left")
-    own = F.when(F.col("n_shingles") > 0, F.col("smallest")).otherwise(F.col("doc_id"))
-    return found.select("doc_id", "n_shingles", own.alias("component_id"))
+    links = similar_sets(sets, percent, orders)
+    # a set stands for its smallest document, so the smallest node of a component is what is wanted
+    first = members.where("n_shingles > 0").groupBy("key").agg(F.min("doc_id").alias("first"))
+    for end in ("a", "b"):
+        links = links.join(first.withColumnRenamed("key", end), end).drop(end).withColumnRenamed("first", f"{end}_doc")
+    groups = connected_components(links.select(F.col("a_doc").alias("a"), F.col("b_doc").alias("b"))).withColumnRenamed("node", "first")
+    groups = first.join(groups, "first", "left").select("key", F.coalesce("component", "first").alias("component"))
+    found = members.join(groups, "key", "left")
+    return found.select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
 
 
 def one_of_each_group(docs: DataFrame, **options) -> DataFrame:
