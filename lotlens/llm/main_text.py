@@ -10,6 +10,7 @@ adverts, forms, reader comments, ...) are taken out first.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 from itertools import takewhile
@@ -18,44 +19,51 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg)\b[^>]*(?:/>|>.*?(?:</\1\s*>|\Z))|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S | re.I)
+_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg)\b[^>]*(?:/>|>.*?(?:</\1\s*>|\Z))|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*+(?:\"[^\"]*\"|'[^']*')|[^<>])*+)>", re.S | re.I)
 _NAMES = re.compile(r"""\b(?:class|id|role|aria-label)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that are never part of an article.
 _APART = frozenset("nav footer aside form button select option menu dialog iframe object head title canvas".split())
 #: Words in class, id or role names that mark such elements.
 _APART_NAMES = frozenset(
-    "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer menu modal nav navbar navigation newsletter notice notices pagination popup promo promoted recommended related replies share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
+    "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies discussion disqus footer menu modal nav navbar navigation newsletter notice notices pagination popup promo promoted recommended related replies responses reviews share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
 #: Parts of names that only speak of such elements: has-sidebar, no-ads, post-with-comments.
 _SPEAKS_OF = frozenset("has have no not non with without hide hidden show open is enable enabled disable disabled".split())
 #: Elements that start a new block of text.
 _BLOCKS = frozenset("address article blockquote body center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 header hr html li main ol p pre section summary table tbody td tfoot th thead tr ul".split())
 _INLINE_CLOSED_BY_BLOCK = frozenset("p h1 h2 h3 h4 h5 h6".split())
+#: Elements that hold menus, adverts and the like within an article.
+_CONTAINERS = frozenset("div section ul ol dl table figure details".split())
 #: Share of a page's text above which an element is a wrapper.
 WRAPS = 4 / 5
+#: Share of the text around it below which a single article is a teaser.
+TEASER = 1 / 3
 _SPACE = re.compile(r"\s+")
 
 
 class Node:
     """An element with its children, and texts between them."""
 
-    __slots__ = ("name", "parent", "parts", "apart", "chars", "link_chars", "tags", "link_tags")
+    __slots__ = ("name", "parent", "parts", "apart", "chars", "link_chars", "tags", "link_tags", "block", "in_article")
 
     def __init__(self, name: str, parent: Node | None, apart: bool = False) -> None:
         self.name, self.parent, self.apart = name, parent, apart
         self.parts: list[Node | str] = []
         self.chars = self.link_chars = self.tags = self.link_tags = 0
+        #: The nearest block, itself included, and whether an article or main element is around it.
+        self.block: Node = self if parent is None or name in _BLOCKS else parent.block
+        self.in_article: bool = parent is not None and (parent.in_article or parent.name in ("article", "main"))
 
     @property
     def density(self) -> float:
         return (self.chars - self.link_chars) / max(1, self.tags - self.link_tags)
 
 
-def _is_mark(word: str, name: str) -> bool:
-    """Whether a class, id or role marks an element that is no part of an article. An article itself is
-    marked only by a whole name: class="comment", but not class="comment-12"."""
-    if name in ("article", "main"):
+def _is_mark(word: str, name: str, in_article: bool) -> bool:
+    """Whether a class, id or role marks an element that is no part of an article. An article itself, and
+    its headings and text, are marked only by a whole name: class="promo", but not class="promo-code-story"."""
+    if name in ("article", "main") or (in_article and name not in _CONTAINERS):
         return word in _APART_NAMES
     parts = set(re.split(r"[^a-z]+", word))
     return not _APART_NAMES.isdisjoint(parts) and _SPEAKS_OF.isdisjoint(parts)
@@ -81,7 +89,16 @@ def _keep_wrappers(root: Node) -> None:
 def parse(html: str) -> Node:
     """A tree of the elements; missing and surplus end tags are tolerated."""
     root = here = Node("html", None)
+    opened = Counter()  # open elements by name, so that a stray end tag costs nothing
     end = 0
+
+    def close(last: Node) -> Node:
+        node = here
+        while node is not last.parent:
+            opened[node.name] -= 1
+            node = node.parent
+        return node
+
     for m in _TOKEN.finditer(html):
         if m.start() > end:
             here.parts.append(html[end : m.start()])
@@ -90,26 +107,25 @@ def parse(html: str) -> Node:
             continue
         name = m[3].lower()
         if m[2]:
-            node = here
-            while node.parent and node.name != name:
-                node = node.parent
-            if node.parent:
-                here = node.parent
+            if opened[name]:
+                node = here
+                while node.name != name:
+                    node = node.parent
+                here = close(node)
             continue
         if name in _BLOCKS:
-            node = here
-            while node.parent and node.name not in _BLOCKS:
-                node = node.parent
-            if node.name in _INLINE_CLOSED_BY_BLOCK or (node.name == name and name in ("li", "dd", "dt", "tr", "td", "th")):
-                here = node.parent
-        if name in ("html", "body") and any(n.name == name for n in _path(here)):
+            node = here.block
+            if node.parent and (node.name in _INLINE_CLOSED_BY_BLOCK or (node.name == name and name in ("li", "dd", "dt", "tr", "td", "th"))):
+                here = close(node)
+        if name == "html" or (name == "body" and opened[name]):
             continue
-        marked = bool(m[4]) and name not in ("html", "body") and any(_is_mark(w, name) for names in _NAMES.findall(m[4]) for w in "".join(names).lower().split())
-        header = name == "header" and not any(n.name in ("article", "main") for n in _path(here))
-        node = Node(name, here, name in _APART or header or marked)
+        in_article = here.in_article or here.name in ("article", "main")
+        marked = bool(m[4]) and name != "body" and any(_is_mark(w, name, in_article) for names in _NAMES.findall(m[4]) for w in "".join(names).lower().split())
+        node = Node(name, here, name in _APART or (name == "header" and not in_article) or marked)
         here.parts.append(node)
         if name not in _VOID and not m[4].endswith("/"):
             here = node
+            opened[name] += 1
     here.parts.append(html[end:])
     return root
 
@@ -151,7 +167,14 @@ def densest(root: Node) -> Node:
     # a paragraph stands for the block that holds it, and a part of an article for the whole of it
     while best.parent and (best.name not in _BLOCKS or best.name in _INLINE_CLOSED_BY_BLOCK):
         best = best.parent
-    return next((n for n in _path(best) if n.name in ("article", "main")), None) or _with_dense_neighbours(best, body, threshold)
+    around = next((n for n in _path(best) if n.name in ("article", "main")), None)
+    return around or _only_article(best) or _with_dense_neighbours(best, body, threshold)
+
+
+def _only_article(best: Node) -> Node | None:
+    """The one article below the best node, if it is no mere teaser beside the main text."""
+    found = [n for n in _in_order(best) if n.name in ("article", "main") and not n.in_article]
+    return found[0] if len(found) == 1 and found[0].chars - found[0].link_chars >= TEASER * (best.chars - best.link_chars) else None
 
 
 def _with_dense_neighbours(best: Node, body: Node, threshold: float) -> Node:
