@@ -34,6 +34,7 @@ _MARK = re.compile(r"[0-9]|[!-&(-,./:-@\[-`{-~](?=[^\W_])")
 _SIGN = re.compile(r"[^\W_][!-&(-,./:-@\[-`{-~]+[^\W_]")
 #: Groups of digits with single spaces or other signs between them.
 _GROUPS = re.compile(r"\(?[0-9]+(?:(?:\)\x20?|[\x20./-]\(?)[0-9]+){1,18}(?![^\x20\x09-\x0D.,;:!?\"')\]}>])")
+_LETTER = re.compile(r"[^\W_]")
 _LABEL = re.compile(r".*[=:](?=.)", re.S)
 _SPAN = "struct<kind: int, start: int, end: int>"
 _FOUND = f"row string, doc_id long, base array<{_SPAN}>, seen array<struct<kind: int, start: int, end: int, instance: string, pattern: string, uses: int>>"
@@ -82,6 +83,11 @@ def _marked_words(text: str) -> Iterator[tuple[int, int]]:
             yield start, end
 
 
+def _plain(word: str) -> str:
+    """A word in lower case, without the quotes and brackets around it."""
+    return word.lower().lstrip("\"'([{<").rstrip("\"'(")
+
+
 def _in_context(text: str, base: list[tuple[int, int, int]]) -> list[tuple]:
     """Seeds and identifier-like words with the word before them. The first one after a word has how
     often that word occurs here, the others 0, so that sums count each use once."""
@@ -109,12 +115,12 @@ def _in_context(text: str, base: list[tuple[int, int, int]]) -> list[tuple]:
         found.append((-1, a, a + len(word), word))
     if not found:
         return []
-    words = Counter(w.lower() for w in _WORD.findall(text))
+    words = Counter(_plain(w) for w in _WORD.findall(text))
     seen = []
     for kind, a, b, word in found:
-        before = _WORD.findall(text[max(0, a - 80) : a])
-        if before:
-            pattern = before[-1].lower().strip("\"'(")
+        # quotes and signs that stand alone are no context: the word before them is
+        pattern = next((_plain(w) for w in reversed(_WORD.findall(text[max(0, a - 80) : a])) if _LETTER.search(w)), None)
+        if pattern:
             seen.append((kind, a, b, word.lower(), pattern))
     uses = {pattern: max(n, words[pattern]) for pattern, n in Counter(s[4] for s in seen).items()}
     return [(*s, uses.pop(s[4], 0)) for s in seen]
