@@ -176,3 +176,13 @@ def planes(values: np.ndarray) -> bytes:
 
 def from_planes(data: bytes) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
+
+
+def squeeze(values: np.ndarray) -> bytes:
+    """32-bit values as few bytes: bytes of equal weight together, compressed."""
+    return ZstdCompressor().compress(np.ascontiguousarray(values, "<u4").view(np.uint8).reshape(-1, 4).T.tobytes())
+
+
+def expand(data: bytes) -> np.ndarray:
+    """The values that `squeeze` was given."""
+    return np.ascontiguousarray(np.frombuffer(ZstdDecompressor().decompress(data), np.uint8).reshape(4, -1).T).view("<u4").ravel().astype(np.int64)

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from zstandard import ZstdCompressor, ZstdDecompressor
 
-from .hashing import mix, pack, text_bytes, text_slices, unpack
+from .hashing import expand, mix, pack, squeeze, text_bytes, text_slices, unpack
 from .storage import rows_by_part, shuffle_partitions, store
 
 LONGEST = 4
@@ -68,28 +68,35 @@ def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[str], np.ndarr
     if not len(starts):
         return np.zeros(0, np.int32), np.zeros(0, bool), [], np.zeros(0, np.int64)
     text = np.searchsorted(offsets, starts, "right") - 1
-    piece = np.cumsum(_ENDS_PIECE[data])[starts]
-    breaks = np.ones(len(starts), bool)
-    breaks[1:] = (piece[1:] != piece[:-1]) | (text[1:] != text[:-1])
+    breaks = np.ones(len(starts) + 1, bool)
+    breaks[1:-1] = text[1:] != text[:-1]
+    breaks[np.searchsorted(starts, np.flatnonzero(_ENDS_PIECE[data]))] = True
     # an array that holds the words and the gaps between them in turn; every second value is a word
     bounds = np.stack([starts, ends], 1).ravel()
     turns = pa.Array.from_buffers(pa.large_string(), len(bounds) - 1, [None, pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(data)])
+    del inside, cut
     coded = turns.take(pa.array(np.arange(0, len(bounds), 2))).dictionary_encode()
-    return coded.indices.to_numpy(), breaks, coded.dictionary.to_pylist(), text
+    return coded.indices.to_numpy(), breaks[:-1], coded.dictionary.to_pylist(), text
 
 
 def _cut(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
     """Number the words of each slice of texts, apart for each language, and deal the slices to shards."""
     shard = TaskContext.get().partitionId()
-    for part in text_slices(batches, "text", 32 << 20):
+    for part in text_slices(batches, "text", 16 << 20):
         number, breaks, words, text = _words(part.column("text"))
         lang = part.column("lang").dictionary_encode()
         langs = lang.dictionary.to_pylist()
         both, found = pd.factorize(lang.indices.to_numpy()[text].astype(np.int64) * max(1, len(words)) + number)
+        # frequent words get small numbers, which pack well
+        counts = np.bincount(both, minlength=len(found))
+        by_count = np.argsort(-counts, kind="stable")
+        rank = np.empty(len(found), np.int64)
+        rank[by_count] = np.arange(len(found))
+        found = found[by_count]
         of_lang = [langs[i] for i in (found // max(1, len(words))).tolist()]
         own = [words[i] for i in (found % max(1, len(words))).tolist()]
         keys = [int.from_bytes(blake2b(f"{len(a)}:{a}{w}".encode(), digest_size=8).digest(), "little", signed=True) for a, w in zip(of_lang, own)]
-        row = shard % shards, of_lang, own, keys, np.bincount(both, minlength=len(own)), pack(both), np.packbits(breaks).tobytes()
+        row = shard % shards, of_lang, own, keys, counts[by_count], squeeze(rank[both]), np.packbits(breaks).tobytes()
         types = [pa.int32(), pa.list_(pa.string()), pa.list_(pa.string()), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary(), pa.binary()]
         yield pa.RecordBatch.from_arrays([pa.array([c], t) for c, t in zip(row, types)], ["shard", "langs", "words", "keys", "counts", "numbers", "breaks"])
         shard += 1
@@ -130,7 +137,7 @@ def _scan(batches: Iterator[pa.RecordBatch], step: int, shards: int, parts: int,
     tables = since.value
     away = np.uint64(64 - int(len(tables[1])).bit_length() + 1)
     for row in (row for batch in batches for row in batch.to_pylist()):
-        numbers = unpack(row["numbers"])
+        numbers = expand(row["numbers"])
         word = np.array(row["keys"], np.int64).view(np.uint64)[numbers]
         whole = np.unpackbits(np.frombuffer(row["breaks"], np.uint8), count=len(word)) == 0
         key, joined, out = word, np.ones(len(word), bool), []

@@ -28,7 +28,7 @@ from tokenizers import Tokenizer
 from zstandard import ZstdCompressor, ZstdDecompressor
 
 from .byte_pairs import PATTERN
-from .hashing import text_slices
+from .hashing import expand, squeeze, text_slices
 from .storage import rows_by_part, shuffle_partitions, store
 
 _SLICE = "home long, part int, docs array<bigint>, sizes binary, numbers binary, lengths binary, content binary"
@@ -74,15 +74,6 @@ def _splitter(path: str) -> WordSplitter:
     return WordSplitter(_tokenizer(path))
 
 
-def _squeeze(values: np.ndarray) -> bytes:
-    """32-bit values as few bytes: bytes of equal weight together, compressed."""
-    return ZstdCompressor().compress(np.ascontiguousarray(values, "<u4").view(np.uint8).reshape(-1, 4).T.tobytes())
-
-
-def _expand(data: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(ZstdDecompressor().decompress(data), np.uint8).reshape(4, -1).T).view("<u4").ravel().astype(np.int64)
-
-
 def _rows(columns: list[list]) -> pa.RecordBatch:
     types = [pa.int64(), pa.int32(), pa.list_(pa.int64()), *[pa.binary()] * 4]
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["home", "part", "docs", "sizes", "numbers", "lengths", "content"])
@@ -111,10 +102,10 @@ def _split(batches: Iterator[pa.RecordBatch], path: str, parts: int) -> Iterator
         order = np.argsort(to, kind="stable")
         ends = np.searchsorted(to[order], np.arange(parts + 1))
         home += 1
-        rows = [(home, -1, part.column("doc_id").to_pylist(), _squeeze(np.array([len(n) for n in numbers])), _squeeze(rank[number]), None, _squeeze(to))]
+        rows = [(home, -1, part.column("doc_id").to_pylist(), squeeze(np.array([len(n) for n in numbers])), squeeze(rank[number]), None, squeeze(to))]
         for p in np.flatnonzero(np.diff(ends)).tolist():
             own = [words[i] for i in order[ends[p] : ends[p + 1]].tolist()]
-            rows.append((home, p, None, None, None, _squeeze(np.array([len(w) for w in own])), ZstdCompressor().compress(b"".join(own))))
+            rows.append((home, p, None, None, None, squeeze(np.array([len(w) for w in own])), ZstdCompressor().compress(b"".join(own))))
         yield _rows(list(zip(*rows)))
 
 
@@ -124,14 +115,14 @@ def _encode_parts(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.R
     for part, rows in rows_by_part(batches):
         ids_of: dict[bytes, bytes] = {}
         for row in rows:
-            ends = np.cumsum(_expand(row["lengths"])).tolist()
+            ends = np.cumsum(expand(row["lengths"])).tolist()
             data = ZstdDecompressor().decompress(row["content"])
             words = [data[a:b] for a, b in zip([0, *ends], ends)]
             new = [w for w in words if w not in ids_of]
             found = tokenizer.encode_batch([w.decode() for w in new], add_special_tokens=False)
             ids_of.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, found))
             ids = [ids_of[w] for w in words]
-            yield _rows([[row["home"]], [part], [None], [None], [None], [_squeeze(np.array([len(i) // 4 for i in ids]))], [_squeeze(np.frombuffer(b"".join(ids), "<u4"))]])
+            yield _rows([[row["home"]], [part], [None], [None], [None], [squeeze(np.array([len(i) // 4 for i in ids]))], [squeeze(np.frombuffer(b"".join(ids), "<u4"))]])
 
 
 @lru_cache(2)
@@ -159,13 +150,13 @@ def _join_back(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.Reco
     starts_of, lengths_of, data = _pieces(path)
     for _, rows in groupby((row for batch in batches for row in batch.to_pylist()), key=itemgetter("home")):
         texts, *found = rows  # in the order of their parts: the texts, with part -1, come first
-        order = np.argsort(_expand(texts["content"]), kind="stable")
-        ids = np.concatenate([_expand(r["content"]) for r in found] or [np.zeros(0, np.int64)]).astype("<u4")
-        sizes = np.concatenate([_expand(r["lengths"]) for r in found] or [np.zeros(0, np.int64)])
+        order = np.argsort(expand(texts["content"]), kind="stable")
+        ids = np.concatenate([expand(r["content"]) for r in found] or [np.zeros(0, np.int64)]).astype("<u4")
+        sizes = np.concatenate([expand(r["lengths"]) for r in found] or [np.zeros(0, np.int64)])
         starts, lengths = np.zeros(len(order), np.int64), np.zeros(len(order), np.int64)
         starts[order], lengths[order] = np.cumsum(sizes) - sizes, sizes
-        ends = np.cumsum(_expand(texts["sizes"]))
-        numbers = _expand(texts["numbers"])
+        ends = np.cumsum(expand(texts["sizes"]))
+        numbers = expand(texts["numbers"])
         docs, encoded, decoded, held = [], [], [], 0
         for doc, a, b in zip(texts["docs"], [0, *ends.tolist()], ends.tolist()):
             own = _runs(ids, starts[numbers[a:b]], lengths[numbers[a:b]])
