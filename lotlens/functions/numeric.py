@@ -21,34 +21,28 @@ PICO = 10 ** 12
 SPLIT_LIMIT = float(2 ** 33)
 # Values below this magnitude are summed as decimals; up to 10^10 of them fit.
 DECIMAL_LIMIT = 1e21
-PART_SUFFIXES = ("int", "micro", "pico", "big", "huge", "n", "bad", "fsum")
-
-
-def _finite(c: Column) -> Column:
-    return c.isNotNull() & ~F.isnan(c) & (F.abs(c) < F.lit(float("inf")))
+PART_SUFFIXES = ("int", "micro", "pico", "big", "huge", "n")
 
 
 def _part_aggregates(c: Column) -> list[Column]:
-    finite = _finite(c)
-    small = finite & (F.abs(c) < F.lit(SPLIT_LIMIT))
-    huge = finite & (F.abs(c) >= F.lit(DECIMAL_LIMIT))
+    size = F.abs(c)
+    small = size < F.lit(SPLIT_LIMIT)
     whole = F.floor(c)
     fraction = (c - whole) * F.lit(float(MICRO))
-    micro = F.round(fraction)
+    # rint is a single instruction, while round builds a decimal object for every row.
+    micro = F.rint(fraction)
     left = fraction - micro
     # Twice the gap between doubles near c, in micro-units: less than that is no digit of c.
-    noise = (F.abs(c) + F.lit(1.0)) * F.lit(2.0 ** -51 * MICRO)
-    pico = F.round(F.when(F.abs(left) > noise, left).otherwise(F.lit(0.0)) * F.lit(float(MICRO))).cast("long")
-    special = c.isNotNull() & ~finite
+    noise = (size + F.lit(1.0)) * F.lit(2.0 ** -51 * MICRO)
+    pico = F.rint(F.when(F.abs(left) > noise, left).otherwise(F.lit(0.0)) * F.lit(float(MICRO))).cast("long")
     return [
         F.sum(F.when(small, whole.cast("long"))),
         F.sum(F.when(small, micro.cast("long"))),
         F.sum(F.when(small, pico)),
-        F.sum(F.when(finite & ~small & ~huge, c).cast("decimal(28,6)")),
-        F.sum(F.when(huge, c.cast("double"))),
-        F.count_if(finite),
-        F.count_if(special),
-        F.sum(F.when(special, c)),
+        F.sum(F.when(~small & (size < F.lit(DECIMAL_LIMIT)), c).cast("decimal(28,6)")),
+        # NaN compares as greater than every number, so this sum holds it, as it does infinities.
+        F.sum(F.when(size >= F.lit(DECIMAL_LIMIT), c.cast("double"))),
+        F.count_if(size < F.lit(float("inf"))),
     ]
 
 
@@ -61,7 +55,7 @@ def rounded_ratio(total: Column, n: Column, scale: int = 2) -> Column:
 
 
 def _finish(int_sum: Column, micro_sum: Column, pico_sum: Column, big_sum: Column, huge_sum: Column, n: Column,
-            bad: Column, fsum: Column, scale: int) -> Column:
+            scale: int) -> Column:
     # The exact sum in pico-units, as an integral decimal.
     whole, micro, pico = (F.coalesce(s, F.lit(0)).cast("decimal(20,0)") for s in (int_sum, micro_sum, pico_sum))
     total = (whole * F.lit(PICO) + micro * F.lit(MICRO) + pico).cast("decimal(38,0)")
@@ -73,7 +67,7 @@ def _finish(int_sum: Column, micro_sum: Column, pico_sum: Column, big_sum: Colum
     exact_big = rounded_ratio(big_total, n.cast("decimal(20,0)") * F.lit(PICO), scale)
     rest = F.coalesce(big_sum.cast("double"), F.lit(0.0)) + total.cast("double") / F.lit(float(PICO))
     with_big = F.round((F.coalesce(huge_sum, F.lit(0.0)) + rest) / n, scale)
-    return (F.when(F.coalesce(bad, F.lit(0)) > 0, fsum / F.lit(1.0))
+    return (F.when(F.isnan(huge_sum) | (F.abs(huge_sum) == F.lit(float("inf"))), huge_sum)
             .when(huge_sum.isNull() & fits, exact_big)
             .when(huge_sum.isNotNull() | big_sum.isNotNull(), with_big)
             .when(n > 0, exact)
