@@ -104,12 +104,19 @@ def _outside(fences: DataFrame, column: str):
     return (F.col(column) < F.col("lower_fence")) | (F.col(column) > F.col("upper_fence"))
 
 
-def outlier_summary(cleaned: DataFrame, fences: DataFrame, column: str = "price") -> DataFrame:
-    """(n_rows, n_outliers, share): values strictly outside the fences; nothing is removed."""
+def outlier_summary(cleaned: DataFrame, fences: DataFrame, column: str = "price",
+                    with_fences: bool = False) -> DataFrame:
+    """(n_rows, n_outliers, share): values strictly outside the fences; nothing is removed.
+
+    ``with_fences`` adds lower_fence and upper_fence, the very ones the rows were counted against:
+    a sketch merged a second time may yield others. They are null for an empty table."""
     joined = cleaned.select(column).crossJoin(F.broadcast(fences.select("lower_fence", "upper_fence")))
-    return (joined.agg(F.count(F.lit(1)).alias("n_rows"),
-                       F.count_if(_outside(fences, column)).alias("n_outliers"))
-            .withColumn("share", F.try_divide(F.col("n_outliers"), F.col("n_rows")).cast("double")))
+    used = [F.first(c).alias(c) for c in ("lower_fence", "upper_fence")] if with_fences else []
+    counts = joined.agg(F.count(F.lit(1)).alias("n_rows"),
+                        F.count_if(_outside(fences, column)).alias("n_outliers"), *used)
+    return counts.select("n_rows", "n_outliers",
+                         F.try_divide(F.col("n_outliers"), F.col("n_rows")).cast("double").alias("share"),
+                         *(["lower_fence", "upper_fence"] if with_fences else []))
 
 
 def price_outliers(cleaned: DataFrame, fences: DataFrame, column: str = "price") -> DataFrame:

@@ -126,9 +126,7 @@ def outlier_summary(spark: SparkSession, tables: str) -> DataFrame:
 def approx_outlier_summary(spark: SparkSession, tables: str) -> DataFrame:
     """Outlier counts against sketch-based fences; the fences are reported with the counts."""
     cleaned = cleaned_listings(spark, tables)
-    fences = quality.approx_iqr_fences(cleaned)
-    summary = quality.outlier_summary(cleaned, fences)
-    return summary.crossJoin(fences.select("lower_fence", "upper_fence"))
+    return quality.outlier_summary(cleaned, quality.approx_iqr_fences(cleaned), with_fences=True)
 
 
 def price_outliers(spark: SparkSession, tables: str) -> DataFrame:

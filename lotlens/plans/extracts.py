@@ -119,10 +119,10 @@ def csv_market_report(lines: DataFrame) -> DataFrame:
 MARKET_VERSIONS = {"script": lenient_market_report, "rdd": strict_market_report, "sql": csv_market_report}
 
 
-def run_market_version(spark: SparkSession, files: str, version: str, out: str) -> str:
-    """Write the full market report of the extract files under ``files`` to a new version of
-    ``out``; ``version`` names the rule set: 'script', 'rdd' or 'sql'."""
-    return write_version(MARKET_VERSIONS[version](read_text_lines(spark, files)), out)
+def run_market_version(lines: DataFrame, version: str, out: str) -> str:
+    """Write the full market report of extract lines to a new version of ``out``; ``version``
+    names the rule set: 'script', 'rdd' or 'sql'."""
+    return write_version(MARKET_VERSIONS[version](lines), out)
 
 
 def compare_market_versions(spark: SparkSession, files: str) -> DataFrame:
@@ -133,9 +133,10 @@ def compare_market_versions(spark: SparkSession, files: str) -> DataFrame:
     """
     out = fresh_folder(spark, "market-versions")
     figures = ("num_cars", "avg_daysonmarket", "top_words")
-    tagged = []
+    # The numbered lines are stored once, so the files are read once for all versions.
+    lines, tagged = read_text_lines(spark, files), []
     for version in MARKET_VERSIONS:
-        run_market_version(spark, files, version, f"{out}/{version}")
+        run_market_version(lines, version, f"{out}/{version}")
         tagged.append(read_latest(spark, f"{out}/{version}").withColumn("_version", F.lit(version)))
     # A report has a group once, so grouping aligns them without joins, null cities included.
     side = functools.reduce(DataFrame.unionByName, tagged).groupBy(*MARKET_KEYS).agg(*[

@@ -8,7 +8,9 @@ losing or repeating rows:
 * running aggregates live in the state store; each micro-batch appends only the groups it
   changed, tagged with its batch id, and readers take the newest value of every group. Work
   per batch is proportional to the batch, not to the whole state, and a retried batch appends
-  the same values under the same id, which changes nothing for readers.
+  the same values under the same id, which changes nothing for readers;
+* every ``COMPACT_EVERY`` batches a new version of the output starts with the newest values alone,
+  so reading costs as much after a year as after a day.
 
 Late rows (old ``received_at`` or ``listed_date``) count like any other row: nothing is
 windowed by time, so no watermark drops them.
@@ -23,7 +25,10 @@ from lotlens.functions.numeric import exact_mean_parts
 from lotlens.operators import market, models, quality
 from lotlens.operators.cleaning import RULES, clean_listings, rejection_step
 from lotlens.schema import LISTING_SCHEMA, MARKET_KEYS, MODEL_KEYS, TOP_K, WORK_COLUMNS
-from lotlens.sources.versions import read_latest, write_version
+from lotlens.sources.versions import latest_version, read_latest, write_version
+
+# Batches of updates after which the newest values are written as a new version.
+COMPACT_EVERY = 50
 
 
 def listing_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
@@ -36,19 +41,32 @@ def _start(writer, available_now: bool) -> StreamingQuery:
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
-def _updates(out: str):
-    """foreachBatch function appending a batch's changed aggregate rows, tagged with its id."""
+def _newest(updates: DataFrame, keys: list[str]) -> DataFrame:
+    """The newest row of every group."""
+    values = [c for c in updates.columns if c not in keys]
+    return updates.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v")).select(*keys, "_v.*")
+
+
+def _updates(out: str, keys: list[str]):
+    """foreachBatch function appending a batch's changed aggregate rows, tagged with its id, to the
+    newest version of ``out``. Every ``COMPACT_EVERY`` batches a new version starts with the newest
+    row of every group; a retry of that batch starts another one with the same rows."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(out)
+        rows = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        folder = latest_version(batch.sparkSession, out)
+        if folder is None:
+            write_version(rows, out)
+        elif batch_id % COMPACT_EVERY == 0:
+            earlier = _newest(batch.sparkSession.read.parquet(folder), keys)
+            write_version(earlier.unionByName(rows), out)
+        else:
+            rows.write.mode("append").parquet(folder)
     return write
 
 
 def read_current(spark: SparkSession, out: str, keys: list[str]) -> DataFrame:
-    """The newest value of every group from the rows appended by :func:`_updates`."""
-    updates = spark.read.parquet(out)
-    values = [c for c in updates.columns if c not in keys and c != "batch_id"]
-    latest = updates.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
-    return latest.select(*keys, "_v.*")
+    """The newest value of every group from the rows kept by :func:`_updates`."""
+    return _newest(read_latest(spark, out), keys).drop("batch_id")
 
 
 def start_clean_stream(spark: SparkSession, source: str, table_out: str, checkpoint: str,
@@ -65,7 +83,7 @@ def start_funnel_stream(spark: SparkSession, source: str, funnel_out: str, check
     """Keep running counts of rows leaving at each cleaning step."""
     steps = listing_stream(spark, source, files_per_batch).select(rejection_step().alias("step"))
     counts = steps.groupBy("step").agg(F.count(F.lit(1)).alias("n_rows"))
-    writer = (counts.writeStream.outputMode("update").foreachBatch(_updates(funnel_out))
+    writer = (counts.writeStream.outputMode("update").foreachBatch(_updates(funnel_out, ["step"]))
               .option("checkpointLocation", f"{checkpoint}/funnel"))
     return _start(writer, available_now)
 
@@ -77,7 +95,7 @@ def start_model_report_stream(spark: SparkSession, source: str, report_out: str,
     partials = cleaned.groupBy(*MODEL_KEYS, "year").agg(
         F.count(F.lit(1)).alias("num_cars"), F.min("price").alias("min_price"),
         F.max("price").alias("max_price"), *exact_mean_parts("price", "price"))
-    writer = (partials.writeStream.outputMode("update").foreachBatch(_updates(report_out))
+    writer = (partials.writeStream.outputMode("update").foreachBatch(_updates(report_out, [*MODEL_KEYS, "year"]))
               .option("checkpointLocation", f"{checkpoint}/model"))
     return _start(writer, available_now)
 
@@ -88,7 +106,7 @@ def start_market_report_stream(spark: SparkSession, source: str, report_out: str
     holding its listing count and day sums (the batch report's own aggregation)."""
     cleaned = clean_listings(listing_stream(spark, source, files_per_batch))
     counts = market.word_and_group_counts(market.with_band(cleaned), list(MARKET_KEYS))
-    writer = (counts.writeStream.outputMode("update").foreachBatch(_updates(report_out))
+    writer = (counts.writeStream.outputMode("update").foreachBatch(_updates(report_out, [*MARKET_KEYS, "word"]))
               .option("checkpointLocation", f"{checkpoint}/market"))
     return _start(writer, available_now)
 
@@ -97,7 +115,7 @@ def start_quality_stream(spark: SparkSession, source: str, profile_out: str, che
                          available_now: bool = True, files_per_batch: int = 1) -> StreamingQuery:
     """Keep the quality profile of all rows read so far. Each batch updates the counts per kept
     price and then writes the profile anew, so all prices are judged by the newest fences."""
-    append = _updates(f"{profile_out}/counts")
+    append = _updates(f"{profile_out}/counts", ["kept_price"])
 
     def update(batch: DataFrame, batch_id: int) -> None:
         append(batch, batch_id)

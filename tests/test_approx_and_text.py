@@ -53,3 +53,9 @@ def test_market_report_text_matches_python_formatting(spark, sf001):
                                  repr(r["avg_daysonmarket"]), ",".join(r["top_words"])]) for r in rows)
     got = sorted(r["line"] for r in reports.market_report_text(spark, sf001).collect())
     assert got == expected
+
+
+def test_approx_summary_of_an_empty_table(spark, sf001):
+    none = cleaning.cleaned_listings(spark, sf001).limit(0)
+    got = quality.outlier_summary(none, quality.approx_iqr_fences(none), with_fences=True).first()
+    assert tuple(got) == (0, 0, None, None, None)

@@ -5,8 +5,8 @@ from __future__ import annotations
 import shutil
 
 from lotlens.operators import market, models, quality
-from lotlens.plans import batches
-from lotlens.schema import WORK_COLUMNS
+from lotlens.plans import batches, cleaning, reports
+from lotlens.schema import MODEL_KEYS, WORK_COLUMNS
 from lotlens.streaming import listings as S
 
 
@@ -34,3 +34,39 @@ def test_restart_between_deliveries(spark, sf001, tmp_path):
         sorted(map(tuple, models.model_report(expected).collect()))
     assert sorted(map(tuple, S.read_market_report(spark, str(out / "market")).collect())) == \
         sorted(map(tuple, market.market_report(expected).collect()))
+
+
+def test_updates_are_compacted_between_deliveries(spark, sf001, tmp_path, monkeypatch):
+    monkeypatch.setattr(S, "COMPACT_EVERY", 2)
+    landing, out = tmp_path / "landing", str(tmp_path / "out")
+    landing.mkdir()
+    parts = tmp_path / "parts"
+    spark.read.parquet(f"{sf001}/listings.parquet").repartition(5).write.parquet(str(parts))
+    files = sorted(parts.glob("part-*.parquet"))
+    jobs = [(S.start_model_report_stream, f"{out}/model"), (S.start_quality_stream, f"{out}/quality")]
+    for arrived in (files[:3], files[3:]):
+        for file in arrived:
+            shutil.copy(file, landing / file.name)
+        for start, dest in jobs:
+            S.run_to_end(start(spark, str(landing), dest, f"{out}/checkpoint"))
+    listings = cleaning.raw_listings(spark, sf001)
+    assert sorted(map(tuple, S.read_model_report(spark, f"{out}/model").collect())) == \
+        sorted(map(tuple, reports.model_report(spark, sf001).collect()))
+    assert sorted(map(tuple, S.read_quality_profile(spark, f"{out}/quality").collect())) == \
+        sorted(map(tuple, quality.quality_profile(listings).collect()))
+    # Five batches start versions at the first, third and fifth; the newest holds few repeated groups.
+    versions = sorted((tmp_path / "out" / "model" / "_data").iterdir())
+    assert len(versions) == 3
+    keys = [*MODEL_KEYS, "year"]
+    newest = spark.read.parquet(str(versions[-1]))
+    groups = newest.select(*keys).distinct().count()
+    assert groups <= newest.count() <= groups + newest.where("batch_id = 4").count()
+
+
+def test_a_repeated_batch_changes_nothing(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(S, "COMPACT_EVERY", 2)
+    out, table = str(tmp_path / "counts"), lambda *rows: spark.createDataFrame(rows, "step int, n_rows long")
+    write = S._updates(out, ["step"])
+    for batch_id, rows in [(0, [(1, 5), (None, 1)]), (0, [(1, 5), (None, 1)]), (1, [(1, 7)]), (2, [(2, 1)]), (2, [(2, 1)]), (3, [(1, 9)])]:
+        write(table(*rows), batch_id)
+    assert {tuple(r) for r in S.read_current(spark, out, ["step"]).collect()} == {(1, 9), (2, 1), (None, 1)}
