@@ -159,7 +159,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, radi
     blocks = 1 + rows.count() // block
     rows = rows.select("vec_id", "vector", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("long").alias("block"), F.lit(0).alias("is_query"))
     queries = queries.select("vec_id", "vector", F.explode(F.expr(f"sequence(0L, {blocks - 1}L)")).alias("block"), F.lit(1).alias("is_query"))
-    dealt = rows.unionByName(queries).repartition("block").sortWithinPartitions("block", "is_query")
+    # More partitions than blocks, so that few tasks get two of them.
+    dealt = rows.unionByName(queries).repartition(4 * blocks, "block").sortWithinPartitions("block", "is_query")
     found = dealt.mapInArrow(partial(_search, codes=codes, radius=radius, reach=reach, k=k), _RESULT)
     order = Window.partitionBy("query_id").orderBy("score", "vec_id")
     ranked = found.distinct().withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
