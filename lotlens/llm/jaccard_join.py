@@ -248,7 +248,7 @@ def one_of_each_group(docs: DataFrame, **options) -> DataFrame:
     doc_id stay. Of rows that repeat a doc_id, all or none stay."""
     groups = jaccard_components(docs, **options)
     dropped = groups.where("doc_id != component_id").select(F.col("doc_id").alias("_dropped")).distinct()
-    return docs.join(dropped, docs["doc_id"].cast("long") == F.col("_dropped"), "left_anti")
+    return docs.join(dropped, docs["doc_id"].cast("long") == dropped["_dropped"], "left_anti")
 
 
 def similar_documents(spark: SparkSession, tables: str) -> DataFrame:

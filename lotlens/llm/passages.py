@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .hashing import from_planes, hash_words, pack, planes, text_slices, unpack, window_hashes
-from .storage import rows_by_part, shuffle_partitions
+from .storage import rows_by_part, shuffle_partitions, unused_name
 
 WINDOW_BASE = 0x0F1E2D3C4B5A6978
 _PACKED = "part int, docs binary, places binary, hashes binary"
@@ -130,7 +130,7 @@ def _cut(text: str | None, places: np.ndarray, window: int) -> tuple[str | None,
     return b"".join(kept).decode(), n, n - int(covered.sum())
 
 
-def _apply(key: tuple, texts: pa.Table, repeats: pa.Table, window: int) -> pa.Table:
+def _apply(key: tuple, texts: pa.Table, repeats: pa.Table, window: int, part: str) -> pa.Table:
     docs, places = np.zeros(0, np.int64), np.zeros(0, np.int64)
     if repeats.num_rows:
         docs = np.concatenate([unpack(x) for x in repeats["docs"].to_pylist()])
@@ -142,7 +142,7 @@ def _apply(key: tuple, texts: pa.Table, repeats: pa.Table, window: int) -> pa.Ta
     low, high = np.searchsorted(docs, wanted), np.searchsorted(docs, wanted, "right")
     out = [_cut(t.as_py(), places[a:b] if i is not None else places[:0], window) for i, t, a, b in zip(ids, texts["text"], low.tolist(), high.tolist())]
     kept, n, left = zip(*out) if out else ((), (), ())
-    columns = {name: texts[name] for name in texts.column_names if name not in ("part", "text")}
+    columns = {name: texts[name] for name in texts.column_names if name not in (part, "text")}
     columns |= {"text": pa.array(kept, pa.string()), "n_words": pa.array(n, pa.int64()), "n_kept": pa.array(left, pa.int64())}
     return pa.table(columns)
 
@@ -163,10 +163,11 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, keep: tuple[str,
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), *keep)
     windows = texts.select("doc_id", "text").where("doc_id is not null").mapInArrow(partial(_windows, window=window, parts=parts), _PACKED)
     repeats = windows.repartition(partitions, "part").sortWithinPartitions("part").mapInArrow(partial(_repeats, parts=parts), _PACKED)
-    texts = texts.withColumn("part", F.coalesce(F.pmod("doc_id", F.lit(parts)), F.pmod(F.xxhash64("text"), F.lit(parts))).cast("int"))
+    part = unused_name(texts, "part")
+    texts = texts.withColumn(part, F.coalesce(F.pmod("doc_id", F.lit(parts)), F.pmod(F.xxhash64("text"), F.lit(parts))).cast("int"))
     schema = ", ".join(["doc_id long", *(f"`{name}` {texts.schema[name].dataType.simpleString()}" for name in keep), "text string", "n_words long", "n_kept long"])
-    cut = texts.groupBy("part").cogroup(repeats.select("part", "docs", "places").groupBy("part"))
-    return cut.applyInArrow(lambda key, a, b: _apply(key, a, b, window), schema)
+    cut = texts.groupBy(part).cogroup(repeats.select("part", "docs", "places").groupBy("part"))
+    return cut.applyInArrow(lambda key, a, b: _apply(key, a, b, window, part), schema)
 
 
 def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:

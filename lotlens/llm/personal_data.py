@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from functools import partial
 from string import ascii_letters, digits
 from uuid import uuid4
 
@@ -19,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .storage import store
+from .storage import store, unused_name
 
 KINDS = ("email", "ip", "card", "phone")
 EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
@@ -172,10 +173,10 @@ def find_personal_data(docs: DataFrame, rounds: int = 3, support: int = 5, confi
     return found.select("row", "doc_id", "base").join(learned, "row", "left").select("doc_id", "base", F.coalesce("learned", none).alias("learned"))
 
 
-def _mask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _mask(batches: Iterator[pa.RecordBatch], spans_column: str) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         out = []
-        for text, spans in zip(batch.column("text"), batch.column("_personal_data").to_pylist()):
+        for text, spans in zip(batch.column("text"), batch.column(spans_column).to_pylist()):
             text, end, kept = text.as_py(), 0, []
             for span in sorted(spans or [], key=lambda s: (s["start"], -s["end"])):
                 if span["start"] >= end and span["end"] <= len(text):
@@ -189,10 +190,11 @@ def _mask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def mask_personal_data(docs: DataFrame) -> DataFrame:
     """Replace personal data in `text` by its kind in angle brackets. All rows and columns stay; rows
     that repeat a doc_id are masked at the places found in any of them, rows without one stay."""
-    spans = find_personal_data(docs).where("doc_id is not null").select(F.col("doc_id").alias("_masked_id"), F.explode(F.concat("base", "learned")).alias("s"))
-    spans = spans.groupBy("_masked_id").agg(F.collect_set("s").alias("_personal_data"))
-    joined = docs.join(spans, docs["doc_id"].cast("long") == spans["_masked_id"], "left").drop("_masked_id")
-    return joined.mapInArrow(_mask, joined.schema).select(*docs.columns)
+    masked, places = unused_name(docs, "masked_id"), unused_name(docs, "personal_data")
+    spans = find_personal_data(docs).where("doc_id is not null").select(F.col("doc_id").alias(masked), F.explode(F.concat("base", "learned")).alias("s"))
+    spans = spans.groupBy(masked).agg(F.collect_set("s").alias(places))
+    joined = docs.join(spans, docs["doc_id"].cast("long") == spans[masked], "left").drop(masked)
+    return joined.mapInArrow(partial(_mask, spans_column=places), joined.schema).select(*docs.columns)
 
 
 def _listed(spans: str) -> Column:

@@ -23,6 +23,14 @@ def store(table: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(table.schema).parquet(path)
 
 
+def unused_name(table: DataFrame, name: str) -> str:
+    """A name like `name` that no column of the table has."""
+    taken = {column.lower() for column in table.columns}
+    while name in taken:
+        name = f"_{name}"
+    return name
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
