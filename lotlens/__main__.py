@@ -126,7 +126,8 @@ def main(argv: list[str] | None = None) -> int:
         for query in started:
             S.run_to_end(query)
     elif args.job == "market-version":
-        print(extracts.run_market_version(spark, args.files, args.version, args.out))
+        from lotlens.sources.lines import read_text_lines
+        print(extracts.run_market_version(read_text_lines(spark, args.files), args.version, args.out))
     elif args.job == "update-listings":
         from lotlens.plans.history import run_update_listings
         print(run_update_listings(spark, args.delivery, args.table))

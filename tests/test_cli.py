@@ -24,3 +24,10 @@ def test_cli_jobs(spark, sf001, tmp_path):
     assert main(["quarantine", "--tables", sf001, "--records-out", str(tmp_path / "rec"),
                  "--rejects-out", str(tmp_path / "rej")]) == 0
     assert read_latest(spark, str(tmp_path / "rec")).count() > 0
+
+
+def test_cli_market_version(spark, tmp_path):
+    # Made-up extract with one listing.
+    (tmp_path / "lines").write_text("city,daysonmarket,description,price,year\nRome,4,red car,9000,2019\n")
+    assert main(["market-version", "--files", str(tmp_path / "lines"), "--version", "script", "--out", str(tmp_path / "out")]) == 0
+    assert [(r.city, r.num_cars) for r in read_latest(spark, str(tmp_path / "out")).collect()] == [("Rome", 1)]
