@@ -60,7 +60,7 @@ def _parser() -> argparse.ArgumentParser:
     st.add_argument("--out", required=True)
     st.add_argument("--checkpoint", required=True)
     st.add_argument("--continuous", action="store_true", help="keep running instead of stopping when caught up")
-    st.add_argument("--files-per-batch", type=int, default=1, help="delivery files read per micro-batch")
+    st.add_argument("--files-per-batch", type=int, help="delivery files read per micro-batch (default: as many as hold 512 MB)")
 
     v = sub.add_parser("market-version", help="write the market report of extract text files under one rule set")
     v.add_argument("--files", required=True, help="folder of market extract text files")

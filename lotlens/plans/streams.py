@@ -1,6 +1,7 @@
 """The streaming jobs run over the two deliveries of a table folder until both are read.
 
-Each call uses a new folder under the checkpoint root for its outputs and checkpoints.
+Deliveries are read by size, so one of many small files takes few batches. Each call uses a new
+folder under the checkpoint root for its outputs and checkpoints.
 """
 
 from __future__ import annotations
@@ -59,5 +60,5 @@ def stream_model_report(spark: SparkSession, tables: str) -> DataFrame:
 def stream_market_report(spark: SparkSession, tables: str) -> DataFrame:
     """The market report over both deliveries, kept by a streaming job."""
     root = fresh_folder(spark, "stream-market")
-    S.run_to_end(S.start_market_report_stream(spark, deliveries(tables), f"{root}/report", f"{root}/checkpoint"))
+    S.run_to_end(S.start_market_report_stream(spark, deliveries(tables), f"{root}/report", f"{root}/checkpoint", files_per_batch=None))
     return S.read_market_report(spark, f"{root}/report")

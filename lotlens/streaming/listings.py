@@ -5,19 +5,26 @@ streaming query with its own checkpoint, so a stopped job resumes where it left
 losing or repeating rows:
 
 * cleaned rows go to a Parquet file sink (exactly once through the sink's commit log);
-* running aggregates live in the state store; each micro-batch appends only the groups it
-  changed, tagged with its batch id, and readers take the newest value of every group. Work
-  per batch is proportional to the batch, not to the whole state, and a retried batch appends
-  the same values under the same id, which changes nothing for readers;
-* every ``COMPACT_EVERY`` batches a new version of the output starts with the newest values alone,
+* a report is kept as partial results that add up: each micro-batch is aggregated like a table and
+  appends what it adds, tagged with its batch id and the attempt, and readers add up the newest
+  attempt of every batch. Work per batch is proportional to the batch, nothing is held in memory
+  between batches, and a retried batch counts once;
+* the few counts of the cleaning funnel are appended as running totals, of which readers take the newest;
+* every ``COMPACT_EVERY`` batches a new version of the output starts with one row for each group,
   so reading costs as much after a year as after a day.
 
+A micro-batch has a fixed cost, so deliveries of many small files are read by size, up to
+``BATCH_BYTES`` at a time, unless a number of files is given.
+
 Late rows (old ``received_at`` or ``listed_date``) count like any other row: nothing is
 windowed by time, so no watermark drops them.
 """
 
 from __future__ import annotations
 
+import time
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -29,12 +36,15 @@ from lotlens.sources.versions import latest_version, read_latest, write_version
 
 # Batches of updates after which the newest values are written as a new version.
 COMPACT_EVERY = 50
+# Bytes of delivery files read by one micro-batch when no number of files is given.
+BATCH_BYTES = 512 << 20
 
 
-def listing_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
-    """The seven working columns of listing deliveries arriving under ``source``."""
-    return (spark.readStream.schema(LISTING_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
-            .parquet(source).select(*WORK_COLUMNS))
+def listing_stream(spark: SparkSession, source: str, files_per_batch: int | None = 1) -> DataFrame:
+    """The seven working columns of listing deliveries arriving under ``source``, read
+    ``files_per_batch`` files at a time (None: as many as hold ``BATCH_BYTES``, at least one)."""
+    bound = ("maxBytesPerTrigger", BATCH_BYTES) if files_per_batch is None else ("maxFilesPerTrigger", files_per_batch)
+    return spark.readStream.schema(LISTING_SCHEMA).option(*bound).parquet(source).select(*WORK_COLUMNS)
 
 
 def _start(writer, available_now: bool) -> StreamingQuery:
@@ -69,8 +79,52 @@ def read_current(spark: SparkSession, out: str, keys: list[str]) -> DataFrame:
     return _newest(read_latest(spark, out), keys).drop("batch_id")
 
 
+def _newest_attempts(added: DataFrame) -> DataFrame:
+    """The rows of the newest attempt of every batch."""
+    attempts = added.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
+    return added.join(F.broadcast(attempts), ["batch_id", "attempt"]).drop("batch_id", "attempt")
+
+
+def _additions(out: str, merge: Callable[[DataFrame], DataFrame]):
+    """Function appending what a batch adds to the newest version of ``out``. ``merge`` adds up the
+    rows of each group; every ``COMPACT_EVERY`` batches a new version starts with its result."""
+    def write(added: DataFrame, batch_id: int) -> None:
+        def tagged(rows: DataFrame, number: int) -> DataFrame:
+            return rows.withColumns({"batch_id": F.lit(number).cast("bigint"), "attempt": F.lit(attempt).cast("bigint")})
+
+        spark, attempt = added.sparkSession, time.time_ns()
+        rows, folder = tagged(added, batch_id), latest_version(spark, out)
+        if folder is None:
+            write_version(rows, out)
+        elif batch_id % COMPACT_EVERY == 0:
+            earlier = spark.read.parquet(folder).where(F.col("batch_id") < batch_id)
+            write_version(tagged(merge(_newest_attempts(earlier)), batch_id - 1).unionByName(rows), out)
+        else:
+            rows.write.mode("append").parquet(folder)
+    return write
+
+
+def read_additions(spark: SparkSession, out: str) -> DataFrame:
+    """What all batches kept by :func:`_additions` add, each batch once; groups may repeat."""
+    return _newest_attempts(read_latest(spark, out))
+
+
+def _merge_models(added: DataFrame) -> DataFrame:
+    """One row per (make, model, year)."""
+    return models.merge_model_partials(added.withColumn("years", F.array("year")), by=("year",)).drop("years")
+
+
+def _merge_sums(*keys: str) -> Callable[[DataFrame], DataFrame]:
+    """Function adding up all other columns of each group."""
+    return lambda added: added.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in added.columns if c not in keys])
+
+
+_merge_words = _merge_sums(*MARKET_KEYS, "word")
+_merge_prices = _merge_sums("kept_price")
+
+
 def start_clean_stream(spark: SparkSession, source: str, table_out: str, checkpoint: str,
-                       available_now: bool = True, files_per_batch: int = 1) -> StreamingQuery:
+                       available_now: bool = True, files_per_batch: int | None = 1) -> StreamingQuery:
     """Append the cleaned rows of every arriving delivery to the Parquet table ``table_out``."""
     cleaned = clean_listings(listing_stream(spark, source, files_per_batch))
     writer = (cleaned.writeStream.format("parquet").option("path", table_out)
@@ -78,6 +132,11 @@ def start_clean_stream(spark: SparkSession, source: str, table_out: str, checkpo
     return _start(writer, available_now)
 
 
+def _start_batches(listings: DataFrame, update: Callable[[DataFrame, int], None], checkpoint: str,
+                   available_now: bool) -> StreamingQuery:
+    return _start(listings.writeStream.foreachBatch(update).option("checkpointLocation", checkpoint), available_now)
+
+
 def start_funnel_stream(spark: SparkSession, source: str, funnel_out: str, checkpoint: str,
                         available_now: bool = True, files_per_batch: int = 1) -> StreamingQuery:
     """Keep running counts of rows leaving at each cleaning step."""
@@ -101,14 +160,16 @@ def start_model_report_stream(spark: SparkSession, source: str, report_out: str,
 
 
 def start_market_report_stream(spark: SparkSession, source: str, report_out: str, checkpoint: str,
-                               available_now: bool = True, files_per_batch: int = 1) -> StreamingQuery:
-    """Keep per (city, year, band, word) counts in the state store, the null word of a group
-    holding its listing count and day sums (the batch report's own aggregation)."""
+                               available_now: bool = True, files_per_batch: int | None = 1) -> StreamingQuery:
+    """Keep per (city, year, band, word) counts, the null word of a group holding its listing
+    count and day sums (the batch report's own aggregation)."""
+    append = _additions(report_out, _merge_words)
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        append(market.word_and_group_counts(market.with_band(batch), list(MARKET_KEYS)), batch_id)
+
     cleaned = clean_listings(listing_stream(spark, source, files_per_batch))
-    counts = market.word_and_group_counts(market.with_band(cleaned), list(MARKET_KEYS))
-    writer = (counts.writeStream.outputMode("update").foreachBatch(_updates(report_out, [*MARKET_KEYS, "word"]))
-              .option("checkpointLocation", f"{checkpoint}/market"))
-    return _start(writer, available_now)
+    return _start_batches(cleaned, update, f"{checkpoint}/market", available_now)
 
 
 def start_quality_stream(spark: SparkSession, source: str, profile_out: str, checkpoint: str,
@@ -154,9 +215,8 @@ def read_model_report(spark: SparkSession, report_out: str) -> DataFrame:
 
 
 def read_market_report(spark: SparkSession, report_out: str, k: int = TOP_K) -> DataFrame:
-    """The market report from the newest statistics and word counts."""
-    snap = read_current(spark, report_out, [*MARKET_KEYS, "word"])
-    return market.assemble_report(snap, list(MARKET_KEYS), k)
+    """The market report from the statistics and word counts of all batches."""
+    return market.assemble_report(_merge_words(read_additions(spark, report_out)), list(MARKET_KEYS), k)
 
 
 def run_to_end(query: StreamingQuery) -> None:

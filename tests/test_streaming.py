@@ -6,7 +6,7 @@ import shutil
 
 from lotlens.operators import market, models, quality
 from lotlens.plans import batches, cleaning, reports
-from lotlens.schema import MODEL_KEYS, WORK_COLUMNS
+from lotlens.schema import MODEL_KEYS, WORK_COLUMNS, WORK_SCHEMA
 from lotlens.streaming import listings as S
 
 
@@ -70,3 +70,29 @@ def test_a_repeated_batch_changes_nothing(spark, tmp_path, monkeypatch):
     for batch_id, rows in [(0, [(1, 5), (None, 1)]), (0, [(1, 5), (None, 1)]), (1, [(1, 7)]), (2, [(2, 1)]), (2, [(2, 1)]), (3, [(1, 9)])]:
         write(table(*rows), batch_id)
     assert {tuple(r) for r in S.read_current(spark, out, ["step"]).collect()} == {(1, 9), (2, 1), (None, 1)}
+
+
+def test_a_delivery_of_small_files_is_read_by_size(spark, tmp_path, monkeypatch):
+    source, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    # Made-up listings, each in a file of its own.
+    rows = [("Ford", "Focus", 100.0 * i, 2010 + i % 2, "Rome", i, "clean car") for i in range(1, 7)]
+    spark.createDataFrame(rows, WORK_SCHEMA).repartition(6).write.parquet(source)
+    files = len(list((tmp_path / "landing").glob("part-*.parquet")))
+    assert files > 2
+    for limit, batches_read in ((1 << 20, 1), (1, files)):
+        monkeypatch.setattr(S, "BATCH_BYTES", limit)
+        query = S.start_model_report_stream(spark, source, f"{out}/{limit}", f"{out}/checkpoint{limit}", files_per_batch=None)
+        S.run_to_end(query)
+        assert query.lastProgress["batchId"] == batches_read - 1
+        assert [tuple(r) for r in S.read_model_report(spark, f"{out}/{limit}").collect()] == \
+            [("Ford", "Focus", 6, 100.0, 600.0, 350.0, [2010, 2011])]
+
+
+def test_additions_of_a_repeated_batch_count_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(S, "COMPACT_EVERY", 2)
+    out, merge = str(tmp_path / "counts"), S._merge_sums("word")
+    write = S._additions(out, merge)
+    for batch_id, rows in [(0, [("a", 5), (None, 1)]), (0, [("a", 5), (None, 1)]), (1, [("a", 7)]), (1, [("a", 7)]),
+                           (2, [("b", 1)]), (2, [("b", 1)]), (3, [("a", 9)])]:
+        write(spark.createDataFrame(rows, "word string, cnt long"), batch_id)
+    assert {tuple(r) for r in merge(S.read_additions(spark, out)).collect()} == {("a", 21), ("b", 1), (None, 1)}
