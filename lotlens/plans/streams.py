@@ -53,7 +53,7 @@ def stream_quality_profile(spark: SparkSession, tables: str) -> DataFrame:
 def stream_model_report(spark: SparkSession, tables: str) -> DataFrame:
     """The model report over both deliveries, kept by a streaming job."""
     root = fresh_folder(spark, "stream-model")
-    S.run_to_end(S.start_model_report_stream(spark, deliveries(tables), f"{root}/report", f"{root}/checkpoint"))
+    S.run_to_end(S.start_model_report_stream(spark, deliveries(tables), f"{root}/report", f"{root}/checkpoint", files_per_batch=None))
     return S.read_model_report(spark, f"{root}/report")
 
 

@@ -148,15 +148,17 @@ def start_funnel_stream(spark: SparkSession, source: str, funnel_out: str, check
 
 
 def start_model_report_stream(spark: SparkSession, source: str, report_out: str, checkpoint: str,
-                              available_now: bool = True, files_per_batch: int = 1) -> StreamingQuery:
-    """Keep per (make, model, year) partials of the model report in the state store."""
+                              available_now: bool = True, files_per_batch: int | None = 1) -> StreamingQuery:
+    """Keep per (make, model, year) partials of the model report."""
+    append = _additions(report_out, _merge_models)
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        append(batch.groupBy(*MODEL_KEYS, "year").agg(
+            F.count(F.lit(1)).alias("num_cars"), F.min("price").alias("min_price"),
+            F.max("price").alias("max_price"), *exact_mean_parts("price", "price")), batch_id)
+
     cleaned = clean_listings(listing_stream(spark, source, files_per_batch))
-    partials = cleaned.groupBy(*MODEL_KEYS, "year").agg(
-        F.count(F.lit(1)).alias("num_cars"), F.min("price").alias("min_price"),
-        F.max("price").alias("max_price"), *exact_mean_parts("price", "price"))
-    writer = (partials.writeStream.outputMode("update").foreachBatch(_updates(report_out, [*MODEL_KEYS, "year"]))
-              .option("checkpointLocation", f"{checkpoint}/model"))
-    return _start(writer, available_now)
+    return _start_batches(cleaned, update, f"{checkpoint}/model", available_now)
 
 
 def start_market_report_stream(spark: SparkSession, source: str, report_out: str, checkpoint: str,
@@ -208,9 +210,8 @@ def read_quality_profile(spark: SparkSession, profile_out: str) -> DataFrame:
 
 
 def read_model_report(spark: SparkSession, report_out: str) -> DataFrame:
-    """The model report from the newest per-year partials."""
-    snap = read_current(spark, report_out, [*MODEL_KEYS, "year"])
-    years = snap.withColumn("years", F.array("year")).drop("year")
+    """The model report from the per-year partials of all batches."""
+    years = read_additions(spark, report_out).withColumn("years", F.array("year")).drop("year")
     return models.finish_model_report(models.merge_model_partials(years))
 
 
