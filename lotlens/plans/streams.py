@@ -46,7 +46,7 @@ def stream_cleaning_funnel(spark: SparkSession, tables: str) -> DataFrame:
 def stream_quality_profile(spark: SparkSession, tables: str) -> DataFrame:
     """The quality profile over both deliveries, kept by a streaming job."""
     root = fresh_folder(spark, "stream-quality")
-    S.run_to_end(S.start_quality_stream(spark, deliveries(tables), f"{root}/quality", f"{root}/checkpoint"))
+    S.run_to_end(S.start_quality_stream(spark, deliveries(tables), f"{root}/quality", f"{root}/checkpoint", files_per_batch=None))
     return S.read_quality_profile(spark, f"{root}/quality")
 
 

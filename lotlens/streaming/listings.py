@@ -175,20 +175,17 @@ def start_market_report_stream(spark: SparkSession, source: str, report_out: str
 
 
 def start_quality_stream(spark: SparkSession, source: str, profile_out: str, checkpoint: str,
-                         available_now: bool = True, files_per_batch: int = 1) -> StreamingQuery:
-    """Keep the quality profile of all rows read so far. Each batch updates the counts per kept
+                         available_now: bool = True, files_per_batch: int | None = 1) -> StreamingQuery:
+    """Keep the quality profile of all rows read so far. Each batch adds its counts per kept
     price and then writes the profile anew, so all prices are judged by the newest fences."""
-    append = _updates(f"{profile_out}/counts", ["kept_price"])
+    append = _additions(f"{profile_out}/counts", _merge_prices)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        append(batch, batch_id)
-        counts = read_current(batch.sparkSession, f"{profile_out}/counts", ["kept_price"])
+        append(quality.profile_counts(batch), batch_id)
+        counts = _merge_prices(read_additions(batch.sparkSession, f"{profile_out}/counts"))
         write_version(quality.profile_from_counts(counts.checkpoint(eager=True)), f"{profile_out}/profile")
 
-    counts = quality.profile_counts(listing_stream(spark, source, files_per_batch))
-    writer = (counts.writeStream.outputMode("update").foreachBatch(update)
-              .option("checkpointLocation", f"{checkpoint}/quality"))
-    return _start(writer, available_now)
+    return _start_batches(listing_stream(spark, source, files_per_batch), update, f"{checkpoint}/quality", available_now)
 
 
 # --- readers of the maintained outputs --------------------------------------------------------
