@@ -31,8 +31,8 @@ def deliveries(tables: str) -> str:
 def stream_clean_listings(spark: SparkSession, tables: str) -> DataFrame:
     """Cleaned rows of both deliveries, appended by a streaming job (with its running funnel)."""
     root = fresh_folder(spark, "stream-clean")
-    S.run_to_end(S.start_clean_stream(spark, deliveries(tables), f"{root}/cleaned", f"{root}/checkpoint"))
-    S.run_to_end(S.start_funnel_stream(spark, deliveries(tables), f"{root}/funnel", f"{root}/checkpoint"))
+    S.run_to_end(S.start_clean_stream(spark, deliveries(tables), f"{root}/cleaned", f"{root}/checkpoint", files_per_batch=None))
+    S.run_to_end(S.start_funnel_stream(spark, deliveries(tables), f"{root}/funnel", f"{root}/checkpoint", files_per_batch=None))
     return spark.read.parquet(f"{root}/cleaned").select(*WORK_COLUMNS)
 
 

@@ -30,7 +30,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lotlens.functions.numeric import exact_mean_parts
 from lotlens.operators import market, models, quality
-from lotlens.operators.cleaning import RULES, clean_listings, rejection_step
+from lotlens.operators.cleaning import RULES, clean_listings
 from lotlens.schema import LISTING_SCHEMA, MARKET_KEYS, MODEL_KEYS, TOP_K, WORK_COLUMNS
 from lotlens.sources.versions import latest_version, read_latest, write_version
 
@@ -138,13 +138,20 @@ def _start_batches(listings: DataFrame, update: Callable[[DataFrame, int], None]
 
 
 def start_funnel_stream(spark: SparkSession, source: str, funnel_out: str, checkpoint: str,
-                        available_now: bool = True, files_per_batch: int = 1) -> StreamingQuery:
+                        available_now: bool = True, files_per_batch: int | None = 1) -> StreamingQuery:
     """Keep running counts of rows leaving at each cleaning step."""
-    steps = listing_stream(spark, source, files_per_batch).select(rejection_step().alias("step"))
-    counts = steps.groupBy("step").agg(F.count(F.lit(1)).alias("n_rows"))
-    writer = (counts.writeStream.outputMode("update").foreachBatch(_updates(funnel_out, ["step"]))
-              .option("checkpointLocation", f"{checkpoint}/funnel"))
-    return _start(writer, available_now)
+    append = _updates(funnel_out, ["step"])
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        counts = quality.cleaning_funnel(batch).select("step", "n_rows")
+        folder = latest_version(batch.sparkSession, funnel_out)
+        if folder is not None:
+            earlier = batch.sparkSession.read.parquet(folder).where(F.col("batch_id") < batch_id)
+            counts = counts.unionByName(_newest(earlier.coalesce(1), ["step"]).drop("batch_id"))
+        # A few rows, so one task adds them up.
+        append(counts.coalesce(1).groupBy("step").agg(F.sum("n_rows").alias("n_rows")), batch_id)
+
+    return _start_batches(listing_stream(spark, source, files_per_batch), update, f"{checkpoint}/funnel", available_now)
 
 
 def start_model_report_stream(spark: SparkSession, source: str, report_out: str, checkpoint: str,

@@ -96,3 +96,17 @@ def test_additions_of_a_repeated_batch_count_once(spark, tmp_path, monkeypatch):
                            (2, [("b", 1)]), (2, [("b", 1)]), (3, [("a", 9)])]:
         write(spark.createDataFrame(rows, "word string, cnt long"), batch_id)
     assert {tuple(r) for r in merge(S.read_additions(spark, out)).collect()} == {("a", 21), ("b", 1), (None, 1)}
+
+
+def test_cleaned_rows_and_funnel_of_small_files_take_one_batch(spark, tmp_path):
+    source, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    # Made-up listings, each in a file of its own; the last one has no price.
+    rows = [("Ford", "Focus", 100.0 if i < 4 else None, 2010, "Rome", i, "clean car") for i in range(1, 5)]
+    spark.createDataFrame(rows, WORK_SCHEMA).repartition(4).write.parquet(source)
+    for start in (S.start_clean_stream, S.start_funnel_stream):
+        query = start(spark, source, f"{out}/{start.__name__}", f"{out}/checkpoint", files_per_batch=None)
+        S.run_to_end(query)
+        assert query.lastProgress["batchId"] == 0
+    assert sorted(map(tuple, spark.read.parquet(f"{out}/start_clean_stream").collect())) == rows[:3]
+    assert {r["rule"]: r["n_rows"] for r in S.read_funnel(spark, f"{out}/start_funnel_stream").collect()} == \
+        {"incomplete": 1, "blank_name": 0, "bad_price": 0, "bad_year": 0, "kept": 3}
