@@ -16,6 +16,9 @@ from lotlens.functions.text import CONTENT_RULE, WordRule
 from lotlens.operators.partitioning import spread
 from lotlens.schema import MARKET_COLUMNS, MARKET_KEYS, TOP_K
 
+# Listings from which on a group is counted by many tasks (see :func:`large_groups`).
+LARGE_GROUP = 20_000
+
 REPORT_COLUMNS = ("city", "year", "price_band", "num_cars", "avg_daysonmarket", "top_words")
 
 
@@ -104,11 +107,34 @@ def assemble_report(counts: DataFrame, keys: list[str], k: int = TOP_K) -> DataF
                           F.transform("_top", lambda s: s["word"]).alias("top_words"))
 
 
+def large_groups(df: DataFrame, edges: str = "middle", size: int = LARGE_GROUP) -> DataFrame:
+    """The (city, year, band) groups of more than ``size`` listings; there are few of them, since
+    each takes so many rows."""
+    counts = with_band(df, edges).groupBy(*MARKET_KEYS).agg(F.count(F.lit(1)).alias("_n"))
+    return counts.where(F.col("_n") > size).select(*MARKET_KEYS)
+
+
 def market_report(df: DataFrame, edges: str = "middle", words: WordRule = CONTENT_RULE,
-                  k: int = TOP_K, by: tuple[str, ...] = (), spread_input: bool = True) -> DataFrame:
+                  k: int = TOP_K, by: tuple[str, ...] = (), spread_input: bool = True,
+                  large: DataFrame | None = None) -> DataFrame:
     """Per (by..., city, year, band): num_cars, avg_daysonmarket (2 places) and the k most
-    frequent description words (count descending, then word ascending; empty if none)."""
+    frequent description words (count descending, then word ascending; empty if none).
+
+    By default the words of all groups are counted by many tasks, which shuffles a row for each word
+    of a group. With ``large`` (from :func:`large_groups`), only large groups are. The listings of any
+    other group are brought together first, which shuffles each text once and no words.
+    """
     keys = [*by, *MARKET_KEYS]
-    counts = word_and_group_counts(with_band(df, edges), keys, words, spread_input)
-    report = assemble_report(counts, keys, k)
+    banded = with_band(df, edges)
+    if large is None:
+        report = assemble_report(word_and_group_counts(banded, keys, words, spread_input), keys, k)
+    else:
+        listings, large = banded.select(*keys, "daysonmarket", "description"), F.broadcast(large)
+        # Texts grow when cut into words, hence more partitions, and a fixed number, so that small ones stay apart.
+        partitions = 4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        small = listings.join(large, list(MARKET_KEYS), "left_anti").select(*keys, "daysonmarket", "description")
+        rest = listings.join(large, list(MARKET_KEYS), "left_semi")
+        reports = [assemble_report(word_and_group_counts(part, keys, words, spread_input=False), keys, k)
+                   for part in (small.repartition(partitions, *keys), rest)]
+        report = reports[0].unionByName(reports[1])
     return report.select(*by, *MARKET_KEYS, "num_cars", "avg_daysonmarket", "top_words")

@@ -79,7 +79,8 @@ def market_report_by_subset(spark: SparkSession, tables: str, seed: int = DEFAUL
     run_benchmark_subsets(extract, out, seed)
     subsets = read_benchmark_subsets(spark, out).select(*MARKET_COLUMNS, "pct")
     everything = extract.withColumn("pct", F.lit(100))
-    report = market.market_report(subsets.unionByName(everything), by=("pct",))
+    # No group of a subset is larger than that of the whole extract.
+    report = market.market_report(subsets.unionByName(everything), by=("pct",), large=market.large_groups(extract))
     return report.select(F.col("pct").cast("int"), *[c for c in report.columns if c != "pct"])
 
 

@@ -95,6 +95,14 @@ def test_market_report_by_subset_whole_equals_report(spark, sf001):
     assert sorted(map(tuple, rep.collect())) == sorted(map(tuple, reports.market_report(spark, sf001).collect()))
 
 
+def test_market_report_by_subset_shuffles_words_of_large_groups_only(spark, sf001, capsys):
+    subsets.market_report_by_subset(spark, sf001).explain()
+    shuffles = [line for line in capsys.readouterr().out.splitlines() if "Exchange hashpartitioning(pct" in line]
+    by_word = [line for line in shuffles if "word#" in line]
+    # The listings of small groups are dealt out by group; only the other branch deals out words.
+    assert len(by_word) == 1 and len(shuffles) == 2
+
+
 def test_sample_survives_moving_the_table(spark, sf001, tmp_path):
     import shutil
     moved = tmp_path / "elsewhere"

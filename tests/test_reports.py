@@ -114,3 +114,15 @@ def test_model_report_group_without_prices(spark):
     rows = [("Fiat", "Uno", None, 2001), ("Fiat", "Uno", None, None), ("Fiat", "Punto", 5.0, 2003)]
     report = {r["model_name"]: tuple(r)[2:] for r in models.model_report(spark.createDataFrame(rows, MODEL_SCHEMA)).collect()}
     assert report == {"Uno": (2, None, None, None, [2001]), "Punto": (1, 5.0, 5.0, 5.0, [2003])}
+
+
+def test_market_report_is_the_same_for_any_bound_of_large_groups(spark):
+    # Made-up listings: four in Rome, one in Bari, one in Pisa without a usable word.
+    rows = [("Rome", i, f"clean car {'red ' * i}", 100.0, 2019) for i in range(4)]
+    df = spark.createDataFrame([*rows, ("Bari", 3, "old old van", 100.0, 2019), ("Pisa", 1, "!", 100.0, 2019)], MARKET_SCHEMA)
+    usual = sorted(map(tuple, market.market_report(df).collect()))
+    assert [r[0] for r in usual] == ["Bari", "Pisa", "Rome"]
+    assert [r["city"] for r in market.large_groups(df, size=3).collect()] == ["Rome"]
+    for size in (0, 3, 4):
+        report = market.market_report(df, large=market.large_groups(df, size=size))
+        assert sorted(map(tuple, report.collect())) == usual
