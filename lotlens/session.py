@@ -8,16 +8,13 @@ from pyspark.errors import PySparkNotImplementedError
 from pyspark.sql import SparkSession
 
 # Settings every job assumes: adaptive execution (coalesces small shuffles, splits skewed
-# partitions), UTC time, no web UI, and streaming state kept in RocksDB (off the JVM heap), since
-# the market report's state holds every (group, word) pair.
+# partitions), UTC time and no web UI.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
-    "spark.sql.streaming.stateStore.providerClass":
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
