@@ -79,13 +79,15 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values
 
 
+#: Bytes whose running sums are in memory at once while words are hashed.
+_BLOCK = 1 << 18
 _powers: dict[str, np.ndarray] = {}
 
 
 def _word_powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """The first n powers of the word base and of its inverse, modulo 2**64."""
     if "up" not in _powers or len(_powers["up"]) < n:
-        size = max(n, 1 << 16)
+        size = max(n, _BLOCK + 1)
         for name, base in (("up", _WORD_BASE), ("down", pow(_WORD_BASE, -1, 1 << 64))):
             steps = np.full(size, base, np.uint64)
             steps[0] = 1
@@ -94,7 +96,9 @@ def _word_powers(n: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def hash_words(texts: pa.Array, lower: bool = False) -> Words:
-    """Find and hash the words of every text; `lower` folds A-Z only."""
+    """Find and hash the words of every text; `lower` folds A-Z only.
+
+    Hashing takes 24 bytes of memory for each byte of text, so it goes over the words block by block."""
     data, offsets = text_bytes(texts)
     n = len(data)
     if not n:
@@ -107,12 +111,19 @@ def hash_words(texts: pa.Array, lower: bool = False) -> Words:
     starts = np.flatnonzero(inside & (~before | cut[:-1]))
     after = np.concatenate([inside[1:], [False]])
     ends = np.flatnonzero(inside & (~after | cut[1:])) + 1
-    up, down = _word_powers(n + 1)
-    sums = np.zeros(n + 1, np.uint64)
-    np.cumsum((_LOWER[data] if lower else data) * up[:n], out=sums[1:])
-    hashes = (sums[ends] - sums[starts]) * down[starts]
-    hashes += (ends - starts).astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93)
-    return Words(mix(hashes), starts, ends, np.searchsorted(starts, offsets))
+    hashes, at = np.empty(len(starts), np.uint64), 0
+    while at < len(starts):
+        begin = int(starts[at])
+        end = max(at + 1, int(np.searchsorted(ends, begin + _BLOCK, "right")))
+        block = data[begin : int(ends[end - 1])]
+        first, last = starts[at:end] - begin, ends[at:end] - begin
+        up, down = _word_powers(len(block) + 1)
+        sums = np.zeros(len(block) + 1, np.uint64)
+        np.cumsum((_LOWER[block] if lower else block) * up[: len(block)], out=sums[1:])
+        own = (sums[last] - sums[first]) * down[first]
+        hashes[at:end] = mix(own + (last - first).astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93))
+        at = end
+    return Words(hashes, starts, ends, np.searchsorted(starts, offsets))
 
 
 def times(values: np.ndarray, factor: int) -> np.ndarray:

@@ -64,10 +64,22 @@ def _shingles(part: pa.RecordBatch, width: int) -> tuple[np.ndarray, np.ndarray]
     return text[new], value[new]
 
 
+def _shingles_in_turn(part: pa.RecordBatch, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """What `_shingles` returns, found in a megabyte of text after the other: finding them takes many
+    times the memory that they take themselves."""
+    found, before = [], 0
+    for few in text_slices([part], "text", 1 << 20):
+        text, value = _shingles(few, width)
+        found.append((text + before, value))
+        before += few.num_rows
+    text, value = map(np.concatenate, zip(*found))
+    return text, value
+
+
 def _split(batches: Iterator[pa.RecordBatch], width: int, ranges: int, parts: int) -> Iterator[pa.RecordBatch]:
     """Per slice of texts: one row of (document, set, size), and the shingles by hash range."""
     for part in text_slices(batches, "text"):
-        text, value = _shingles(part, width)
+        text, value = _shingles_in_turn(part, width)
         size = np.bincount(text, minlength=part.num_rows)
         first = np.concatenate([[0], np.cumsum(size)])
         sums = np.concatenate([[0], np.cumsum(mix(value), dtype=np.uint64)]).astype(np.uint64)
